@@ -42,8 +42,12 @@ def iso_utc(ts: Column, zone_suffix: str = "+00:00") -> Column:
     return F.when(ts.isNotNull(), F.concat(base, frac, F.lit(zone_suffix)))
 
 
+ISO_TIME = (r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
+            r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?)?"
+            r"\s*(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)?\s*$")
+
+
 def parse_time(text: Column) -> Column:
     """Parse ISO-8601 text to a UTC timestamp; text with an offset is converted, text without one
-    is read as UTC.  Unparsable, empty or null text gives null."""
-    t = F.trim(text)
-    return F.when(t != "", F.try_to_timestamp(t))
+    is read as UTC, microseconds are kept.  Unparsable, empty or null text gives null."""
+    return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(F.trim(text)))

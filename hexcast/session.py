@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All period arithmetic and ISO text is defined in UTC."""
+    """All period arithmetic and ISO text is defined in UTC.  JSON objects with a repeated key
+    keep the last value (as JSON readers commonly do) instead of failing the job."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
 def shared_dir(spark: SparkSession) -> str:
