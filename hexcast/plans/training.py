@@ -83,7 +83,8 @@ RUN_SCHEMA = ("run_id string, model string, status string, train_date date, para
 def train_elastic_net(spark: SparkSession, rows: DataFrame, ledger_path: str, run_dir: str,
                       train_date, force: bool = False, alpha: float = 0.3,
                       l1_ratio: float = 0.1, seed: int = DEFAULT_SEED,
-                      run_time: dt.datetime | None = None) -> dict:
+                      run_time: dt.datetime | None = None,
+                      key: Sequence[str] = ("hexagon", "service_type", "period_start")) -> dict:
     """Train the demand elastic net on lag rows, guarded by the ledger, and record the run.
 
     Skipped (metrics None) when ``train_date`` is already in the ledger and not forced.  Else a
@@ -97,7 +98,7 @@ def train_elastic_net(spark: SparkSession, rows: DataFrame, ledger_path: str, ru
     if not force and lg.is_trained(ledger, day):
         return {"status": "skipped", "hexagons": None, "series": None, "rows": None,
                 "mae": None, "rmse": None}
-    split = ft.holdout_split(rows, seed).checkpoint(eager=True)
+    split = ft.holdout_split(rows, seed, key=key).checkpoint(eager=True)
     profile = ft.training_set_profile(split).first()
     if profile.rows == 0:
         raise ValueError("no training rows")
@@ -109,11 +110,11 @@ def train_elastic_net(spark: SparkSession, rows: DataFrame, ledger_path: str, ru
     run_id = uuid.uuid4().hex
     model_uri = f"{run_dir}/models/{run_id}"
     model.save(model_uri)
-    (scored.withColumn("_h", F.xxhash64(F.lit(seed), "hexagon", "service_type", "period_start"))
-     .orderBy("_h", "hexagon", "service_type", "period_start").limit(100)
+    (scored.withColumn("_h", F.xxhash64(F.lit(seed), *key))
+     .orderBy("_h", *key).limit(100)
      .select("actual", "predicted", "error")
      .coalesce(1).write.mode("overwrite").option("header", True).csv(f"{run_dir}/predictions/{run_id}"))
-    (linear.prediction_sample(scored, 10, seed)
+    (linear.prediction_sample(scored, 10, seed, key)
      .coalesce(1).write.mode("overwrite").json(f"{run_dir}/samples/{run_id}"))
     result = {"status": "trained", "hexagons": profile.hexagons, "series": profile.series,
               "rows": profile.rows, "mae": metrics.mae, "rmse": metrics.rmse}
