@@ -64,3 +64,16 @@ def stream_forecast_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_workspace(spark, "forecast-refresh")
     return jobs.stream_forecast_refresh(spark, stream_table(spark, tables_dir, "snapshots"),
                                         f"{work}/store", f"{work}/forecasts", f"{work}/checkpoint")
+
+
+STREAM_PERIOD_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch_us(event_time) / 450000000) * 450) AS period_start, hexagon, service,
+       count(DISTINCT CASE WHEN kind = 'requests' THEN member END) AS requests,
+       count(DISTINCT CASE WHEN kind = 'accepts' THEN member END) AS accepts,
+       count(DISTINCT CASE WHEN kind = 'ride_requests' THEN member END) AS ride_requests,
+       count(DISTINCT CASE WHEN kind = 'get_prices' THEN member END) AS get_prices
+FROM counter_members WHERE kind IN ('requests', 'accepts', 'ride_requests', 'get_prices')
+GROUP BY ALL
+"""
+
+STREAM_INCREMENTAL_EXPORT_SQL = 'SELECT seq, "from" FROM surge_log'
