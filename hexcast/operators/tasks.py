@@ -106,17 +106,23 @@ def period_counter_keys(tasks: DataFrame) -> DataFrame:
         F.concat(F.lit("surge:period:mru:hexagons:"), F.col("period_key"), F.lit(":type")).alias("active_key"))
 
 
+def _floor_div(micros: Column, step: int) -> Column:
+    """Exact floor division of microseconds by a step (integer arithmetic, negatives included)."""
+    s = F.lit(step).cast("bigint")
+    return ((micros - F.pmod(micros, s)) / s).cast("bigint")
+
+
 def _bins(start: Column, end: Column, seconds: int = BIN_SECONDS) -> Column:
     """Grid bins (by index) overlapped by ``[start, end)``; an empty period overlaps none."""
     step = seconds * 1_000_000
-    first = F.floor(F.unix_micros(start) / F.lit(step))
-    last = F.floor((F.unix_micros(end) - F.lit(1)) / F.lit(step))
+    first = _floor_div(F.unix_micros(start), step)
+    last = _floor_div(F.unix_micros(end) - F.lit(1), step)
     return F.when(F.unix_micros(end) > F.unix_micros(start), F.sequence(first, last)).otherwise(
         F.array().cast("array<bigint>"))
 
 
 def _bin_of(ts: Column, seconds: int = BIN_SECONDS) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000))
+    return _floor_div(F.unix_micros(ts), seconds * 1_000_000)
 
 
 def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame) -> DataFrame:

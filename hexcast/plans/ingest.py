@@ -97,7 +97,7 @@ def sync_tasks(spark: SparkSession, messages: DataFrame, members: DataFrame, cat
     decoded = decoded.checkpoint(eager=True)
     (decoded.where(~F.col("valid")).select("msg_id", F.col("raw_body").alias("body"))
      .write.mode("append").parquet(rejects_path))
-    tasks = dedupe_tasks(decoded.where("valid").select("msg_id", *tk.TASK_COLUMNS))
+    tasks = dedupe_tasks(decoded.where("valid").select("msg_id", *tk.TASK_COLUMNS)).checkpoint(eager=True)
     new = task_snapshots(tasks, members, catalog)
     return snap.append_to_store(spark, store_path, new)
 

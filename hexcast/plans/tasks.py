@@ -25,16 +25,22 @@ def period_counter_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tk.period_counter_keys(tk.valid_tasks(read_table(spark, tables_dir, "task_messages")))
 
 
+def decoded_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid decoded tasks, materialised once in the shared checkpoint folder because the joins
+    below read them more than once."""
+    return tk.valid_tasks(read_table(spark, tables_dir, "task_messages")).checkpoint(eager=True)
+
+
 def task_counter_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct-member counts of each valid task's cell, service and exact period."""
-    return tk.task_counter_join(tk.valid_tasks(read_table(spark, tables_dir, "task_messages")),
+    return tk.task_counter_join(decoded_tasks(spark, tables_dir),
                                 read_table(spark, tables_dir, "counter_members"),
                                 read_table(spark, tables_dir, "service_catalog"))
 
 
 def task_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pricing-log rows inside each valid task's own period, with proxy counts."""
-    return tk.task_interval_join(tk.valid_tasks(read_table(spark, tables_dir, "task_messages")),
+    return tk.task_interval_join(decoded_tasks(spark, tables_dir),
                                  read_table(spark, tables_dir, "surge_log"))
 
 

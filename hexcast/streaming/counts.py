@@ -53,11 +53,13 @@ def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str
     return latest_per_key(sink_path, spark, KEY).select(*KEY, *COUNTER_KINDS)
 
 
-def approx_period_counts(members: DataFrame, seconds: int = 450, rsd: float = 0.01) -> DataFrame:
+def approx_period_counts(members: DataFrame, seconds: int = 450, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct members per period, cell and service for very large counter streams.
 
-    HyperLogLog++ sketches merge map-side, so no member set is ever gathered in one place; an
-    absent kind counts 0.
+    HyperLogLog++ sketches merge map-side, so no member set is ever gathered in one place and
+    members are never shuffled; an absent kind counts 0.  ``rsd`` 0.02 keeps a 5% error bound at
+    2.5 standard errors; each group holds four sketches of about 3 KB, so the cost pays off when
+    groups hold far more members than that.
     """
     rows = (members.where(F.col("kind").isin(*COUNTER_KINDS))
             .withColumn("period_start", period_start(F.col("event_time"), seconds)))
