@@ -33,40 +33,43 @@ def decode_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     period.collect_duration read as a time, or period_end when absent.  A row whose JSON does not
     parse, lacks a required field, or holds a value that does not convert is not valid and has
     every task field null.
+
+    Three projections: parse the JSON objects, convert each field once, then combine the
+    null checks, so no parse or pattern match is repeated per output column.
     """
-    m = F.from_json(F.col(body_col), "map<string,string>")
-    top = payloads.withColumn("_m", m)
-    p = F.from_json(F.col("_m")["period"], "map<string,string>")
-    w = F.from_json(F.col("_m")["expansion_weight"], "map<string,string>")
-    staged = top.withColumn("_p", p).withColumn("_w", w)
+    others = [c for c in payloads.columns if c != body_col]
+    parsed = payloads.select(*others, F.from_json(F.col(body_col), "map<string,string>").alias("_m"))
+    parsed = parsed.select(
+        *others, "_m",
+        F.from_json(F.col("_m")["period"], "map<string,string>").alias("_p"),
+        F.from_json(F.col("_m")["expansion_weight"], "map<string,string>").alias("_w"))
     m, p, w = F.col("_m"), F.col("_p"), F.col("_w")
-
-    hexagon = strict_long(m["hexagon"])
-    service_type = strict_int(m["service_type"])
-    city_given = _present(m, "city_id")
-    city_id = F.when(city_given, strict_int(m["city_id"])).otherwise(F.lit(0))
-    start = parse_time(p["from"])
-    end = parse_time(p["to"])
-    collect_given = _present(p, "collect_duration")
-    collect_end = F.when(collect_given, parse_time(p["collect_duration"])).otherwise(end)
     weights_given = _present(m, "expansion_weight")
 
     def weight(name: str) -> Column:
-        return F.when(_present(w, name), strict_double(w[name])).otherwise(F.lit(1.0))
-
-    pc_weight = F.when(weights_given, weight("pc_weight")).otherwise(F.lit(1.0))
-    ar_weight = F.when(weights_given, weight("ar_weight")).otherwise(F.lit(1.0))
-    valid = (m.isNotNull() & hexagon.isNotNull() & service_type.isNotNull()
-             & p.isNotNull() & start.isNotNull() & end.isNotNull()
-             & city_id.isNotNull() & collect_end.isNotNull()
-             & (~weights_given | w.isNotNull())
-             & pc_weight.isNotNull() & ar_weight.isNotNull())
-    valid = F.coalesce(valid, F.lit(False))
-    fields = [hexagon, service_type, city_id, start, end, collect_end,
-              pc_weight.cast("double"), ar_weight.cast("double")]
-    others = [c for c in payloads.columns if c != body_col]
-    return staged.select(*others, *[F.when(valid, f).alias(n) for f, n in zip(fields, TASK_COLUMNS)],
-                         valid.alias("valid"))
+        return F.when(weights_given & _present(w, name), strict_double(w[name])).otherwise(F.lit(1.0))
+
+    typed = parsed.select(
+        *others,
+        m.isNotNull().alias("_has_m"), p.isNotNull().alias("_has_p"),
+        (~weights_given | w.isNotNull()).alias("_w_ok"),
+        strict_long(m["hexagon"]).alias("hexagon"),
+        strict_int(m["service_type"]).alias("service_type"),
+        F.when(_present(m, "city_id"), strict_int(m["city_id"])).otherwise(F.lit(0)).alias("city_id"),
+        parse_time(p["from"]).alias("period_start"),
+        parse_time(p["to"]).alias("period_end"),
+        F.when(_present(p, "collect_duration"), parse_time(p["collect_duration"])).alias("_collect"),
+        _present(p, "collect_duration").alias("_collect_given"),
+        weight("pc_weight").cast("double").alias("pc_weight"),
+        weight("ar_weight").cast("double").alias("ar_weight"))
+    typed = typed.withColumn("collect_end", F.when(F.col("_collect_given"), F.col("_collect"))
+                             .otherwise(F.col("period_end")))
+    valid = F.col("_has_m") & F.col("_has_p") & F.col("_w_ok")
+    for c in TASK_COLUMNS:
+        valid = valid & F.col(c).isNotNull()
+    checked = typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return checked.select(*others, *[F.when(F.col("valid"), F.col(c)).alias(c) for c in TASK_COLUMNS],
+                          "valid")
 
 
 def task_decode(messages: DataFrame) -> DataFrame:
