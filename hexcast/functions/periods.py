@@ -51,3 +51,16 @@ def parse_time(text: Column) -> Column:
     """Parse ISO-8601 text to a UTC timestamp; text with an offset is converted, text without one
     is read as UTC, microseconds are kept.  Unparsable, empty or null text gives null."""
     return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(F.trim(text)))
+
+
+def normalize_event_times(df, column: str):
+    """``df`` with an ISO-8601 text column replaced by its UTC timestamp (text without an offset
+    is UTC; unparsable text becomes null)."""
+    return df.withColumn(column, parse_time(F.col(column)))
+
+
+def shift_back(start: Column, end: Column, n: int = 1) -> tuple[Column, Column]:
+    """A period's bounds moved back by ``n`` of its own lengths, exact to the microsecond."""
+    s, e = F.unix_micros(start), F.unix_micros(end)
+    step = (e - s) * F.lit(n)
+    return F.timestamp_micros(s - step), F.timestamp_micros(e - step)

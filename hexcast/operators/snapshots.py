@@ -9,7 +9,7 @@ example after a stop) adds nothing.  Plain Parquet allows one writer at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -98,23 +98,27 @@ def prepare_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return later.unionByName(early).select(*SNAPSHOT_COLUMNS)
 
 
-def append_to_store(spark: SparkSession, store_path: str, new: DataFrame) -> DataFrame:
-    """Append snapshots to the store, first write wins; returns the rows that were written.
+def append_to_store(spark: SparkSession, store_path: str, new: DataFrame) -> int:
+    """Append snapshots to the store, first write wins; returns the number of rows appended.
 
     ``new`` needs the snapshot columns plus ``seq`` (arrival order among new rows).  The stored
-    side of the anti-join is pruned to the new rows' service types and dates.
+    side of the anti-join is pruned to the new rows' service types and dates (partition
+    pruning); the store's files are listed when the job is planned, so the rows being written
+    are never read back by the same job.  Rows are range-clustered by type, date and cell so
+    each task writes few files.
     """
     stored = read_store(spark, store_path)
     touched = new.select("service_type", F.to_date("period_start").alias("period_date")).distinct()
     relevant = stored.join(touched, ["service_type", "period_date"], "left_semi")
     fresh = merge_new(relevant, new)
-    ready = prepare_new(stored, fresh)
-    written = ready.withColumn("period_date", F.to_date("period_start"))
-    written = written.checkpoint(eager=True)
-    (written.repartitionByRange("service_type", "period_date", "hexagon")
-     .sortWithinPartitions("service_type", "period_date", "hexagon", "period_start")
+    ready = prepare_new(stored, fresh).withColumn("period_date", F.to_date("period_start"))
+    appended = Observation("store_append")
+    clustered = (ready.repartitionByRange("service_type", "period_date", "hexagon")
+                 .sortWithinPartitions("service_type", "period_date", "hexagon", "period_start"))
+    # Counted above the range exchange, so the partitioner's sampling pass does not touch it.
+    (clustered.observe(appended, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").partitionBy("service_type", "period_date").parquet(store_path))
-    return written.select(*SNAPSHOT_COLUMNS)
+    return int(appended.get.get("rows", 0))
 
 
 def store_rows(spark: SparkSession, store_path: str) -> DataFrame:

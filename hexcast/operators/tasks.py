@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_or_null_to_zero, strict_double, strict_int, strict_long
-from ..functions.periods import iso_utc, parse_time
+from ..functions.periods import iso_utc, parse_time, shift_back
 from .signals import proxy_counts, service_types_with_category
 
 TASK_COLUMNS = ["hexagon", "service_type", "city_id", "period_start", "period_end",
@@ -84,10 +84,8 @@ def valid_tasks(messages: DataFrame) -> DataFrame:
 def shift_periods(tasks: DataFrame, n: int = 1) -> DataFrame:
     """Each task's period moved back by ``n`` of its own lengths (negative moves forward), exact
     to the microsecond."""
-    s, e = F.unix_micros("period_start"), F.unix_micros("period_end")
-    shift = (e - s) * F.lit(n)
-    return tasks.select("msg_id", F.timestamp_micros(s - shift).alias("shifted_start"),
-                        F.timestamp_micros(e - shift).alias("shifted_end"))
+    start, end = shift_back(F.col("period_start"), F.col("period_end"), n)
+    return tasks.select("msg_id", start.alias("shifted_start"), end.alias("shifted_end"))
 
 
 def period_counter_keys(tasks: DataFrame) -> DataFrame:
@@ -200,3 +198,11 @@ def future_task_grid(series: DataFrame, start, steps: int = 6, seconds: int = 45
                        p_start.alias("period_start"),
                        (p_start + F.expr(f"INTERVAL {seconds} SECONDS")).alias("period_end"),
                        F.lit(1.0).alias("pc_weight"), F.lit(1.0).alias("ar_weight"))
+
+
+def series_period_rows(log: DataFrame, hexagon: int, service_type: int, start, end) -> DataFrame:
+    """Pricing-log rows of one series with ``start <= clickhouse_time < end`` (the single-task
+    form of ``task_interval_join``; both predicates reach the Parquet scan)."""
+    return log.where((F.col("hex_id") == F.lit(hexagon)) & (F.col("service_type") == F.lit(service_type))
+                     & (F.col("clickhouse_time") >= F.lit(start).cast("timestamp"))
+                     & (F.col("clickhouse_time") < F.lit(end).cast("timestamp")))

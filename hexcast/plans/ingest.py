@@ -88,10 +88,10 @@ def task_snapshots(tasks: DataFrame, members: DataFrame, catalog: DataFrame) ->
 
 
 def sync_tasks(spark: SparkSession, messages: DataFrame, members: DataFrame, catalog: DataFrame,
-               store_path: str, rejects_path: str) -> DataFrame:
+               store_path: str, rejects_path: str) -> int:
     """Decode messages, quarantine rejects, build snapshots of new tasks and append them.
 
-    Returns the rows written.  Rerunning with the same messages writes nothing new.
+    Returns the number of rows appended.  Rerunning with the same messages appends nothing.
     """
     decoded = tk.decode_payloads(messages.select("msg_id", "body", F.col("body").alias("raw_body")))
     decoded = decoded.checkpoint(eager=True)

@@ -123,3 +123,30 @@ def test_interval_join_brute_force(spark, request, where):
 def test_future_grid(spark, odd):
     compare_sql(q.future_task_grid(spark, odd), odd, q.FUTURE_TASK_GRID_SQL,
                 ["hexagon", "service_type", "city_id", "k"])
+
+
+def test_single_series_period_filter(spark, sf01):
+    from hexcast.operators.tasks import series_period_rows
+    log = spark.read.parquet(os.path.join(sf01, "surge_log.parquet"))
+    first = duck(sf01, "SELECT hex_id, service_type, clickhouse_time FROM surge_log "
+                       "WHERE hex_id IS NOT NULL ORDER BY seq LIMIT 1").iloc[0]
+    start = first.clickhouse_time.to_pydatetime() - dt.timedelta(minutes=3)
+    end = start + dt.timedelta(seconds=450)
+    got = sorted(r.seq for r in series_period_rows(log, int(first.hex_id), int(first.service_type),
+                                                     start, end).collect())
+    con_sql = f"""SELECT seq FROM surge_log WHERE hex_id = {int(first.hex_id)}
+        AND service_type = {int(first.service_type)}
+        AND clickhouse_time >= TIMESTAMPTZ '{start.isoformat()}'
+        AND clickhouse_time < TIMESTAMPTZ '{end.isoformat()}' ORDER BY seq"""
+    want = duck(sf01, con_sql)
+    assert got == list(want.seq) and got
+
+
+def test_normalize_event_times(spark):
+    from hexcast.functions.periods import normalize_event_times
+    # made-up times in the zone spellings seen on the wire
+    df = spark.createDataFrame([("2026-03-08T13:52:30+03:30",), ("2026-03-04T03:09:06.788931Z",),
+                                ("2026-03-04T13:15:00",), ("not-a-time",), ("",)], "t string")
+    got = [r.t for r in normalize_event_times(df, "t").collect()]
+    assert got == [dt.datetime(2026, 3, 8, 10, 22, 30), dt.datetime(2026, 3, 4, 3, 9, 6, 788931),
+                   dt.datetime(2026, 3, 4, 13, 15), None, None]
