@@ -126,11 +126,18 @@ def _bin_of(ts: Column, seconds: int = BIN_SECONDS) -> Column:
     return _floor_div(F.unix_micros(ts), seconds * 1_000_000)
 
 
-def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame) -> DataFrame:
+def _salts(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(max(1, n) - 1))).alias("salt")
+
+
+def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame,
+                      salt: int = 8) -> DataFrame:
     """The four distinct-member counts of each task's cell, service and exact period.
 
     requests, accepts and ride_requests match the task's service type; get_prices matches the
-    type's service category (the type itself when the catalog does not list it).
+    type's service category (the type itself when the catalog does not list it).  Members of
+    one (cell, bin) are spread over ``salt`` join keys by a hash of the member, and each task
+    row is repeated per salt, so a hot cell's bin never lands in a single task.
     """
     types = service_types_with_category(catalog, tasks.select("service_type").distinct())
     # The type dimension is tiny (one row per service type), so it is broadcast.
@@ -141,13 +148,15 @@ def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame)
                          F.struct(F.lit("gp").alias("grp"), F.col("service_category").alias("service")))).alias("k"),
                      F.explode(_bins(F.col("period_start"), F.col("period_end"))).alias("bin"))
     keyed = keyed.select("msg_id", "hexagon", "period_start", "period_end",
-                         F.col("k.grp").alias("grp"), F.col("k.service").alias("service"), "bin")
+                         F.col("k.grp").alias("grp"), F.col("k.service").alias("service"), "bin",
+                         _salts(salt))
     m = (members.where(F.col("kind").isin("requests", "accepts", "ride_requests", "get_prices"))
          .select("hexagon", "service", "kind", "member", "event_time")
          .distinct()
          .select("*", F.when(F.col("kind") == "get_prices", F.lit("gp")).otherwise(F.lit("ar")).alias("grp"),
-                 _bin_of(F.col("event_time")).alias("bin")))
-    matched = (m.join(keyed, ["hexagon", "service", "grp", "bin"])
+                 _bin_of(F.col("event_time")).alias("bin"),
+                 F.pmod(F.xxhash64("member"), F.lit(max(1, salt))).cast("int").alias("salt")))
+    matched = (m.join(keyed, ["hexagon", "service", "grp", "bin", "salt"])
                .where((F.col("event_time") >= F.col("period_start")) & (F.col("event_time") < F.col("period_end")))
                .select("msg_id", "kind", "member").distinct())
     counts = matched.groupBy("msg_id").agg(
@@ -159,21 +168,24 @@ def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame)
                         for k in ("requests", "accepts", "ride_requests", "get_prices")])
 
 
-def task_interval_join(tasks: DataFrame, log: DataFrame) -> DataFrame:
+def task_interval_join(tasks: DataFrame, log: DataFrame, salt: int = 8) -> DataFrame:
     """Pricing-log rows of each task's series inside its own period, with the proxy counts.
 
     Log rows are first reduced to one per (cell, service, clickhouse_time), which collapses
-    re-deliveries map-side, then matched through grid bins and the exact range.
+    re-deliveries map-side, then matched through grid bins and the exact range; a hash of the
+    time salts the join key so a hot cell's bin is split over ``salt`` tasks.
     """
     per_time = (log.where(F.col("hex_id").isNotNull())
                 .groupBy("hex_id", "service_type", "clickhouse_time")
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.sum(F.abs(nan_or_null_to_zero(F.col("surge_percent")))).alias("s"))
                 .select(F.col("hex_id").alias("hexagon"), "service_type", "clickhouse_time", "n", "s",
-                        _bin_of(F.col("clickhouse_time")).alias("bin")))
-    keyed = tasks.select("msg_id", "hexagon", "service_type", "period_start", "period_end",
-                         F.explode(_bins(F.col("period_start"), F.col("period_end"))).alias("bin"))
-    matched = (per_time.join(keyed, ["hexagon", "service_type", "bin"])
+                        _bin_of(F.col("clickhouse_time")).alias("bin"),
+                        F.pmod(F.xxhash64("clickhouse_time"), F.lit(max(1, salt))).cast("int").alias("salt")))
+    keyed = (tasks.select("msg_id", "hexagon", "service_type", "period_start", "period_end",
+                          F.explode(_bins(F.col("period_start"), F.col("period_end"))).alias("bin"))
+             .select("*", _salts(salt)))
+    matched = (per_time.join(keyed, ["hexagon", "service_type", "bin", "salt"])
                .where((F.col("clickhouse_time") >= F.col("period_start"))
                       & (F.col("clickhouse_time") < F.col("period_end")))
                .groupBy("msg_id").agg(F.sum("n").alias("rows"), F.sum("s").alias("surge_abs_sum")))
