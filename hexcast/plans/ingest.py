@@ -143,7 +143,7 @@ SELECT hexagon, service_type, city_id, period_start, period_end, acceptance_rate
 FROM s
 """
 
-LOG_SNAPSHOTS_SQL = """
+LOG_NEW_ROWS_CTES = """
 WITH l AS (
   SELECT *, to_timestamp(floor(epoch_us(clickhouse_time) / 450000000) * 450) AS period_start,
          row_number() OVER (PARTITION BY hex_id, service_type,
@@ -170,9 +170,12 @@ WITH l AS (
          CASE WHEN l.surge_absolute IS NULL OR isnan(l.surge_absolute) THEN 0.0 ELSE l.surge_absolute END AS surge_absolute,
          CASE WHEN NOT isnan(l.cumulative_surge_percent) THEN l.cumulative_surge_percent END AS cp,
          CASE WHEN NOT isnan(l.cumulative_surge_absolute) THEN l.cumulative_surge_absolute END AS ca
-  FROM c2 JOIN l ON l.hex_id = c2.hexagon AND l.service_type = c2.service_type
+  FROM c2 JOIN l ON l.hex_id = c2.hexagon AND l.service_type IS NOT DISTINCT FROM c2.service_type
                AND l.period_start = c2.period_start AND l.last_rank = 1
-), seg AS (
+)
+"""
+
+LOG_SNAPSHOTS_SQL = LOG_NEW_ROWS_CTES + """, seg AS (
   SELECT *, count(cp) OVER w AS gp, count(ca) OVER w AS ga FROM snap
   WINDOW w AS (PARTITION BY hexagon, service_type ORDER BY period_start
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

@@ -91,3 +91,26 @@ def multi_horizon_metrics(spark: SparkSession, tables_dir: str, seed: int = 42,
     """Pooled MAE and RMSE over all samples and horizons, and the MSE of each split."""
     _, _, scored = fit_sequence_model(spark, sequence_samples(spark, tables_dir), seed, epochs)
     return cnn.pooled_metrics(scored)
+
+
+SEQUENCE_SAMPLES_SQL = """
+WITH r AS (
+  SELECT hexagon, service_type, period_start,
+         [coalesce(acceptance_rate, 0)::FLOAT, coalesce(price_conversion, 0)::FLOAT,
+          coalesce(demand_signal, 0)::FLOAT, coalesce(supply_signal, 0)::FLOAT,
+          coalesce(surge_percent, 0)::FLOAT, coalesce(surge_absolute, 0)::FLOAT,
+          coalesce(cumulative_surge_percent, 0)::FLOAT, coalesce(cumulative_surge_absolute, 0)::FLOAT] AS f,
+         coalesce(surge_percent, 0)::FLOAT AS s,
+         row_number() OVER w - 1 AS i,
+         count(*) OVER (PARTITION BY hexagon, service_type) AS n
+  FROM snapshots WHERE service_type = 1
+  WINDOW w AS (PARTITION BY hexagon, service_type ORDER BY period_start)
+), s AS (
+  SELECT *,
+         list(f) OVER (PARTITION BY hexagon, service_type ORDER BY period_start
+                       ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING) AS inputs,
+         [lead(s, 4) OVER w, lead(s, 8) OVER w, lead(s, 12) OVER w] AS targets
+  FROM r WINDOW w AS (PARTITION BY hexagon, service_type ORDER BY period_start)
+)
+SELECT hexagon, service_type, period_start, inputs, targets FROM s WHERE i >= 12 AND i + 12 <= n - 1
+"""

@@ -90,3 +90,11 @@ def test_training_beats_the_mean_on_a_planted_signal(spark):
 def test_too_few_samples_is_an_error(spark, sf001):
     with pytest.raises(ValueError):
         q.fit_sequence_model(spark, ft.sequence_samples(_series(spark, 26)))
+
+
+@pytest.mark.parametrize("where", ["sf01", "odd"])
+def test_samples_match_sql(spark, request, where):
+    from tests.helpers import compare_sql
+    tables = request.getfixturevalue(where)
+    compare_sql(q.sequence_samples(spark, tables), tables, q.SEQUENCE_SAMPLES_SQL,
+                ["hexagon", "service_type", "period_start"], tol=1e-6)

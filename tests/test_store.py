@@ -91,3 +91,10 @@ def test_backfill_fails_without_input(spark, scratch):
         os.path.join(empty, "surge_log.parquet"))
     with pytest.raises(ValueError):
         q.backfill_forecast(spark, empty, os.path.join(scratch, "s"), os.path.join(scratch, "o"))
+
+
+def test_backfill_on_odd_tables_keeps_null_service_types(spark, odd, scratch):
+    got = q.backfill_forecast(spark, odd, os.path.join(scratch, "store"), os.path.join(scratch, "fc"))
+    compare_sql(got, odd, q.BACKFILL_FORECAST_SQL, ["hexagon", "service_type", "horizon_min"], tol=1e-9)
+    stored = snap.store_rows(spark, os.path.join(scratch, "store"))
+    assert_same(stored.toPandas(), duck(odd, q.LOG_SNAPSHOTS_SQL), KEY3, tol=1e-9)
