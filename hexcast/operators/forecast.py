@@ -142,3 +142,40 @@ def bulk_forecast(requests: DataFrame, snapshots: DataFrame, max_ids: int = 500,
     return with_h.select(
         "request_id", "position", F.col("hexagon").cast("string").alias("hexagon"), "service_type",
         "horizon_min", *project_trend(trend, F.col("horizon_min")))
+
+
+def forecast_backtest(snapshots: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS,
+                      limit: int = HISTORY_LIMIT, min_rows: int = MIN_HISTORY) -> DataFrame:
+    """Errors of the trend forecast replayed at every cut-off of every series.
+
+    For each usable row c (demand not null) with at least ``min_rows`` usable rows up to and
+    including it, the line is fitted on the ``limit`` usable rows ending at c, exactly as a
+    forecast made at c would be, and its demand at each horizon (``horizon_step`` rows ahead) is
+    compared with the demand stored that many usable rows later.  Sliding-frame aggregates over
+    the series window give every fit in one pass; one shuffle on the series key serves all.
+    Returns count, MAE, RMSE and bias (mean forecast minus actual) per service type and horizon.
+    """
+    usable = snapshots.where(F.col("demand_signal").isNotNull())
+    order = Window.partitionBy(*KEY).orderBy("period_start")
+    frame = order.rowsBetween(-(limit - 1), 0)
+    pos = F.col("_i").cast("double")
+    y = F.col("demand_signal")
+    fitted = (usable.select(*KEY, "period_start", "demand_signal")
+              .withColumn("_i", F.row_number().over(order))
+              .withColumn("_n", F.count(F.lit(1)).over(frame))
+              .withColumn("_b", F.regr_slope(y, pos).over(frame))
+              .withColumn("_a", F.regr_intercept(y, pos).over(frame)))
+    steps = [(int(h), int(h) // STEP_MINUTES if h >= STEP_MINUTES else 1) for h in horizons]
+    for h, s in steps:
+        fitted = fitted.withColumn(f"_y{h}", F.lead(y, s).over(order))
+    per_h = F.explode(F.array(*[
+        F.struct(F.lit(h).alias("horizon_min"),
+                 (F.col("_a") + F.col("_b") * (F.col("_i") + F.lit(s))).alias("forecast"),
+                 F.col(f"_y{h}").alias("actual"))
+        for h, s in steps])).alias("_h")
+    pairs = (fitted.where(F.col("_n") >= min_rows).select("service_type", per_h)
+             .select("service_type", "_h.*").where(F.col("actual").isNotNull()))
+    e = F.col("forecast") - F.col("actual")
+    return pairs.groupBy("service_type", "horizon_min").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(e)).alias("mae"),
+        F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(e).alias("bias"))

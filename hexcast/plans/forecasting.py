@@ -129,3 +129,35 @@ FROM p
 SERIES_CATALOG_SQL = """
 SELECT DISTINCT CAST(hexagon AS VARCHAR) AS hexagon, service_type FROM snapshots
 """
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str,
+                      horizons: Sequence[int] = fc.DEFAULT_HORIZONS) -> DataFrame:
+    """Accuracy of the trend forecast replayed at every stored cut-off, per type and horizon."""
+    return fc.forecast_backtest(read_table(spark, tables_dir, "snapshots"), horizons)
+
+
+FORECAST_BACKTEST_SQL = """
+WITH u AS (
+  SELECT hexagon, service_type, period_start, demand_signal AS y,
+         row_number() OVER (PARTITION BY hexagon, service_type ORDER BY period_start) AS i
+  FROM snapshots WHERE demand_signal IS NOT NULL
+), f AS (
+  SELECT *, count(*) OVER w AS n, regr_slope(y, i) OVER w AS b, regr_intercept(y, i) OVER w AS a,
+         lead(y, 6) OVER o AS y6, lead(y, 12) OVER o AS y12, lead(y, 18) OVER o AS y18
+  FROM u
+  WINDOW w AS (PARTITION BY hexagon, service_type ORDER BY period_start
+               ROWS BETWEEN 95 PRECEDING AND CURRENT ROW),
+         o AS (PARTITION BY hexagon, service_type ORDER BY period_start)
+), p AS (
+  SELECT service_type, 30 AS horizon_min, a + b * (i + 6) AS forecast, y6 AS actual FROM f WHERE n >= 4
+  UNION ALL
+  SELECT service_type, 60, a + b * (i + 12), y12 FROM f WHERE n >= 4
+  UNION ALL
+  SELECT service_type, 90, a + b * (i + 18), y18 FROM f WHERE n >= 4
+)
+SELECT service_type, horizon_min, count(*) AS forecasts, avg(abs(forecast - actual)) AS mae,
+       sqrt(avg((forecast - actual) * (forecast - actual))) AS rmse, avg(forecast - actual) AS bias
+FROM p WHERE actual IS NOT NULL
+GROUP BY ALL
+"""

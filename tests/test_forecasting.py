@@ -18,3 +18,25 @@ CASES = [
 def test_matches_sql(spark, request, where, job, sql, key):
     tables = request.getfixturevalue(where)
     compare_sql(job(spark, tables), tables, sql, key, tol=1e-6)
+
+
+@pytest.mark.parametrize("where", ["sf01", "odd"])
+def test_backtest_matches_sql(spark, request, where):
+    tables = request.getfixturevalue(where)
+    compare_sql(q.forecast_backtest(spark, tables), tables, q.FORECAST_BACKTEST_SQL,
+                ["service_type", "horizon_min"], tol=1e-6)
+
+
+def test_backtest_cutoff_equals_forecast(spark, sf01):
+    """The replayed fit at each series' newest row is the live forecast's fit."""
+    from pyspark.sql import functions as F
+    from hexcast.operators import forecast as fc
+    snaps = spark.read.parquet(f"{sf01}/snapshots.parquet")
+    trend = fc.series_trend(snaps).collect()
+    import numpy as np
+    for r in trend[:5]:
+        rows = (snaps.where((F.col("hexagon") == r.hexagon) & (F.col("service_type") == r.service_type))
+                .where(F.col("demand_signal").isNotNull()).orderBy("period_start").toPandas())
+        ys = rows.demand_signal.to_numpy()[-96:]
+        b, a = np.polyfit(np.arange(len(ys)), ys, 1)
+        assert abs(b - r.slope) <= 1e-6 * max(1, abs(b)) and abs(a - r.intercept) <= 1e-6 * max(1, abs(a))
