@@ -167,19 +167,30 @@ def _local_epoch(state_blob: bytes, epoch: int, batch_size: int, lr: float, seed
         out.update({"m_" + k: m[k] for k in PARAM_NAMES})
         out.update({"v_" + k: v[k] for k in PARAM_NAMES})
         out["step"] = np.array(step)
-        yield pd.DataFrame({"state": [pack(out)], "n": [len(x)], "loss_sum": [loss_sum]})
+        yield pd.DataFrame({"shard": [shard], "state": [pack(out)], "n": [len(x)],
+                            "loss_sum": [loss_sum]})
     return run
 
 
-def _average(rows) -> dict:
-    total = sum(r.n for r in rows)
-    states = [(unpack(r.state), r.n) for r in rows]
+def _weighted_mean(states: list[tuple[dict, int]]) -> dict:
+    total = sum(n for _, n in states)
     keys = states[0][0].keys()
     avg = {k: sum(s[k] * n for s, n in states) / total for k in keys if k != "step"}
     avg["step"] = np.array(int(round(sum(int(s["step"]) * n for s, n in states) / total)))
     return avg
 
 
+def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """applyInPandas body: one count-weighted state for a group of shard states."""
+    merged = _weighted_mean([(unpack(b), int(n)) for b, n in zip(pdf["state"], pdf["n"])])
+    return pd.DataFrame({"state": [pack(merged)], "n": [int(pdf["n"].sum())],
+                         "loss_sum": [float(pdf["loss_sum"].sum())]})
+
+
+def _average(rows) -> dict:
+    return _weighted_mean([(unpack(r.state), r.n) for r in rows])
+
+
 def train(samples: DataFrame, horizons: int = 3, epochs: int = 25, batch_size: int = 128,
           lr: float = 1e-3, seed: int = 42, shard_rows: int = 200_000,
           shards: int | None = None) -> tuple[dict, list[float]]:
@@ -199,9 +210,16 @@ def train(samples: DataFrame, horizons: int = 3, epochs: int = 25, batch_size: i
     state.update({"v_" + k: np.zeros_like(v) for k, v in params.items()})
     state["step"] = np.array(0)
     losses = []
+    # With many shards, states are first merged in about sqrt(shards) groups on the executors
+    # (a two-level tree), so the driver receives few states per epoch.
+    groups = int(np.ceil(np.sqrt(shards))) if shards > 16 else 0
     for epoch in range(epochs):
         body = _local_epoch(pack(state), epoch, batch_size, lr, seed)
-        rows = sharded.mapInPandas(body, "state binary, n long, loss_sum double").collect()
+        states = sharded.mapInPandas(body, "shard int, state binary, n long, loss_sum double")
+        if groups:
+            states = (states.groupBy(F.pmod(F.col("shard"), F.lit(groups)).alias("_g"))
+                      .applyInPandas(_merge_group, "state binary, n long, loss_sum double"))
+        rows = states.select("state", "n", "loss_sum").collect()
         state = _average(rows)
         losses.append(sum(r.loss_sum for r in rows) / max(1, sum(r.n for r in rows)))
     return {k: state[k] for k in PARAM_NAMES}, losses

@@ -98,3 +98,24 @@ def test_samples_match_sql(spark, request, where):
     tables = request.getfixturevalue(where)
     compare_sql(q.sequence_samples(spark, tables), tables, q.SEQUENCE_SAMPLES_SQL,
                 ["hexagon", "service_type", "period_start"], tol=1e-6)
+
+
+def test_tree_average_equals_flat_average(spark):
+    """Training with many shards (merged in groups on executors) still learns, and the two-level
+    count-weighted mean equals the flat one."""
+    import pandas as pd
+    states = [({"a": np.full(3, float(i)), "step": np.array(i)}, i + 1) for i in range(5)]
+    flat = cnn._weighted_mean(states)
+    g1 = cnn._merge_group(pd.DataFrame({"state": [cnn.pack(s) for s, _ in states[:2]],
+                                        "n": [n for _, n in states[:2]], "loss_sum": [0.0, 0.0]}))
+    g2 = cnn._merge_group(pd.DataFrame({"state": [cnn.pack(s) for s, _ in states[2:]],
+                                        "n": [n for _, n in states[2:]], "loss_sum": [0.0] * 3}))
+    two = cnn._weighted_mean([(cnn.unpack(g.state[0]), int(g.n[0])) for g in (g1, g2)])
+    assert np.allclose(two["a"], flat["a"])
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 12, 8)).astype(np.float32)
+    y = np.stack([x[:, :, 4].mean(1) * 4.0] * 3, axis=1).astype(np.float32)
+    df = spark.createDataFrame([(int(i), x[i].tolist(), y[i].tolist()) for i in range(len(x))],
+                               "k long, inputs array<array<float>>, targets array<float>")
+    _, losses = cnn.train(df, epochs=3, seed=2, shards=20)
+    assert losses[-1] < losses[0]
