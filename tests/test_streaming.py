@@ -120,3 +120,25 @@ def test_forecast_refresh_equals_batch(spark, sf01, scratch):
                                        os.path.join(scratch, "ck"))
     assert_same(got.toPandas(), forecasting.demand_forecast(spark, sf01).toPandas(),
                 ["hexagon", "service_type", "horizon_min"])
+
+
+def test_period_counts_append_mode_emits_closed_periods_once(spark, sf01, scratch):
+    tables = _tables_with(sf01, scratch, "counter_members", 4, "event_time")
+    members = stream_table(spark, tables, "counter_members", max_files_per_trigger=1)
+    got = counts.stream_period_counts(spark, members, os.path.join(scratch, "sink"),
+                                      os.path.join(scratch, "ckpt"), mode="append",
+                                      lateness="10 minutes").toPandas()
+    from hexcast.operators.signals import distinct_member_counts
+    m = spark.read.parquet(os.path.join(sf01, "counter_members.parquet"))
+    want = distinct_member_counts(m).toPandas()
+    key = ["period_start", "hexagon", "service"]
+    assert not got.duplicated(key).any()
+    merged = got.merge(want, on=key, suffixes=("", "_exact"))
+    assert len(merged) == len(got) > 0
+    for k in ("requests", "accepts", "ride_requests", "get_prices"):
+        assert (merged[k] == merged[k + "_exact"]).all()
+    last_watermark_bound = m.agg(F.max("event_time")).first()[0]
+    import datetime as dt
+    closed = want[want.period_start + dt.timedelta(seconds=450)
+                  <= last_watermark_bound.replace(tzinfo=None) - dt.timedelta(minutes=10, seconds=450 * 4)]
+    assert len(closed.merge(got, on=key)) == len(closed)
