@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,12 +95,20 @@ def sync_tasks(spark: SparkSession, messages: DataFrame, members: DataFrame, cat
     Returns the number of rows appended.  Rerunning with the same messages appends nothing.
     """
     decoded = tk.decode_payloads(messages.select("msg_id", "body", F.col("body").alias("raw_body")))
-    decoded = decoded.checkpoint(eager=True)
-    (decoded.where(~F.col("valid")).select("msg_id", F.col("raw_body").alias("body"))
-     .write.mode("append").parquet(rejects_path))
-    tasks = dedupe_tasks(decoded.where("valid").select("msg_id", *tk.TASK_COLUMNS)).checkpoint(eager=True)
-    new = task_snapshots(tasks, members, catalog)
-    return snap.append_to_store(spark, store_path, new)
+    # Reused by the quarantine write and the sync below; inputs are deterministic, so a lost
+    # executor recomputes its blocks.
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (decoded.where(~F.col("valid")).select("msg_id", F.col("raw_body").alias("body"))
+         .write.mode("append").parquet(rejects_path))
+        tasks = dedupe_tasks(decoded.where("valid").select("msg_id", *tk.TASK_COLUMNS))
+        tasks = tasks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return snap.append_to_store(spark, store_path, task_snapshots(tasks, members, catalog))
+        finally:
+            tasks.unpersist()
+    finally:
+        decoded.unpersist()
 
 
 def task_sync(spark: SparkSession, tables_dir: str, store_path: str | None = None,

@@ -8,6 +8,7 @@ import json
 import uuid
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,17 @@ def train_elastic_net(spark: SparkSession, rows: DataFrame, ledger_path: str, ru
     if not force and lg.is_trained(ledger, day):
         return {"status": "skipped", "hexagons": None, "series": None, "rows": None,
                 "mae": None, "rmse": None}
-    split = ft.holdout_split(rows, seed, key=key).checkpoint(eager=True)
+    split = ft.holdout_split(rows, seed, key=key).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _train_on_split(spark, split, ledger_path, run_dir, day, alpha, l1_ratio, seed,
+                               run_time, key)
+    finally:
+        split.unpersist()
+
+
+def _train_on_split(spark, split, ledger_path, run_dir, day, alpha, l1_ratio, seed, run_time,
+                    key) -> dict:
+    """Fit, score, save and record one run on a labelled split; marks the ledger last."""
     profile = ft.training_set_profile(split).first()
     if profile.rows == 0:
         raise ValueError("no training rows")
