@@ -1,6 +1,5 @@
 """Brute-force Python forms of envelope decoding, used to check the Spark jobs row by row."""
 
-import datetime as dt
 import json
 
 from tests.taskref import NUM_TEXT, to_int, to_time

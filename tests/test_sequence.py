@@ -2,7 +2,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from hexcast.operators import cnn
 from hexcast.operators import features as ft

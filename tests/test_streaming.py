@@ -1,13 +1,10 @@
 import os
-import shutil
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
-from hexcast.operators import snapshots as snap
 from hexcast.plans import envelopes as envq
-from hexcast.plans import forecasting, ingest, logs, streams
+from hexcast.plans import forecasting, ingest, streams
 from hexcast.streaming import counts, jobs
 from hexcast.streaming.runner import stream_table
 from tests.helpers import assert_same
