@@ -111,6 +111,15 @@ def demand_forecast(snapshots: DataFrame, horizons: Sequence[int] = DEFAULT_HORI
             .select(*KEY, "horizon_min", *project_trend(trend, F.col("horizon_min"))))
 
 
+def forecast_series(snapshots: DataFrame, hexagon: int, service_type: int,
+                    horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
+    """Forecasts of one series (a point lookup): the key filter reaches the Parquet scan, so
+    only that series' rows are read; an unknown or short series gives no rows."""
+    one = snapshots.where((F.col("hexagon") == F.lit(int(hexagon)))
+                          & (F.col("service_type") == F.lit(int(service_type))))
+    return demand_forecast(one, horizons)
+
+
 def series_catalog(snapshots: DataFrame, service_type: int | None = None) -> DataFrame:
     """Every stored series, however short, with the cell id as canonical decimal text."""
     rows = snapshots if service_type is None else snapshots.where(F.col("service_type") == service_type)

@@ -93,14 +93,21 @@ def stream_incremental_export(spark: SparkSession, log: DataFrame, messages_path
                               sent_path: str, cursor_path: str, checkpoint: str,
                               batch_size: int = ex.DEFAULT_BATCH_SIZE,
                               subject: str = ex.DEFAULT_SUBJECT, poll: str | None = None,
-                              timeout_seconds: float | None = None) -> DataFrame:
+                              timeout_seconds: float | None = None, start=None,
+                              end=None) -> DataFrame:
     """Export new pricing-log rows every poll interval as envelopes, exactly once.
 
     Each pass (micro-batch) numbers its rows in (from, seq) order into batches from 1, publishes
     the messages, records the rows it sent and then the cursor (from, seq of the last row sent)
     with the pass summary.  Stream offsets make each row arrive in exactly one pass; a replayed
-    pass overwrites its own output.  Returns (seq, from) of every published row.
+    pass overwrites its own output.  With ``start``/``end`` only rows with start < from <= end
+    are exported, and (without ``poll``) the range is exported once and the stream stops.
+    Returns (seq, from) of every published row.
     """
+    if start is not None:
+        log = log.where(F.col("from") > F.lit(ex.whole_second(start)))
+    if end is not None:
+        log = log.where(F.col("from") <= F.lit(ex.whole_second(end)))
     def per_pass(rows: DataFrame, pass_id: int) -> None:
         rows = rows.select("seq", *LOG_COLUMNS)
         if not rows.take(1):

@@ -40,3 +40,15 @@ def test_backtest_cutoff_equals_forecast(spark, sf01):
         ys = rows.demand_signal.to_numpy()[-96:]
         b, a = np.polyfit(np.arange(len(ys)), ys, 1)
         assert abs(b - r.slope) <= 1e-6 * max(1, abs(b)) and abs(a - r.intercept) <= 1e-6 * max(1, abs(a))
+
+
+def test_point_forecast_equals_row_of_bulk_job(spark, sf01):
+    from hexcast.operators import forecast as fc
+    snaps = spark.read.parquet(f"{sf01}/snapshots.parquet")
+    every = {(r.hexagon, r.service_type, r.horizon_min): r for r in fc.demand_forecast(snaps).collect()}
+    h, s = next(iter(every))[:2]
+    one = fc.forecast_series(snaps, h, s).collect()
+    assert len(one) == 3 and all(every[(r.hexagon, r.service_type, r.horizon_min)] == r for r in one)
+    assert fc.forecast_series(snaps, 1, 1).count() == 0
+    plan = fc.forecast_series(snaps, h, s)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(hexagon), IsNotNull(service_type), EqualTo(hexagon" in plan

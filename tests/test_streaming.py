@@ -139,3 +139,13 @@ def test_period_counts_append_mode_emits_closed_periods_once(spark, sf01, scratc
     closed = want[want.period_start + dt.timedelta(seconds=450)
                   <= last_watermark_bound.replace(tzinfo=None) - dt.timedelta(minutes=10, seconds=450 * 4)]
     assert len(closed.merge(got, on=key)) == len(closed)
+
+
+def test_incremental_export_fixed_range_runs_once(spark, sf01, scratch):
+    args = [os.path.join(scratch, x) for x in ("msgs", "sent", "cursor", "ckpt")]
+    start, end = "2026-03-03T00:00:00Z", "2026-03-03T06:00:00Z"
+    got = jobs.stream_incremental_export(spark, stream_table(spark, sf01, "surge_log"), *args,
+                                         start=start, end=end)
+    from hexcast.plans import exports
+    want = exports.log_time_slice(spark, sf01, start, end)
+    assert sorted(r.seq for r in got.collect()) == sorted(r.seq for r in want.select("seq").collect())
