@@ -98,14 +98,22 @@ def prepare_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return later.unionByName(early).select(*SNAPSHOT_COLUMNS)
 
 
+def _cluster_for_write(rows: DataFrame) -> DataFrame:
+    """Group rows by store partition for writing: the rebalance hint lets adaptive execution
+    split a skewed (type, date) over several tasks and merge small ones, with no sampling pass
+    over the input; rows are then sorted by cell and period inside each file."""
+    return (rows.hint("rebalance", "service_type", "period_date")
+            .sortWithinPartitions("service_type", "period_date", "hexagon", "period_start"))
+
+
 def append_to_store(spark: SparkSession, store_path: str, new: DataFrame) -> int:
     """Append snapshots to the store, first write wins; returns the number of rows appended.
 
     ``new`` needs the snapshot columns plus ``seq`` (arrival order among new rows).  The stored
     side of the anti-join is pruned to the new rows' service types and dates (partition
     pruning); the store's files are listed when the job is planned, so the rows being written
-    are never read back by the same job.  Rows are range-clustered by type, date and cell so
-    each task writes few files.
+    are never read back by the same job.  Rows are clustered by type and date so each task
+    writes few files.
     """
     stored = read_store(spark, store_path)
     touched = new.select("service_type", F.to_date("period_start").alias("period_date")).distinct()
@@ -113,9 +121,8 @@ def append_to_store(spark: SparkSession, store_path: str, new: DataFrame) -> int
     fresh = merge_new(relevant, new)
     ready = prepare_new(stored, fresh).withColumn("period_date", F.to_date("period_start"))
     appended = Observation("store_append")
-    clustered = (ready.repartitionByRange("service_type", "period_date", "hexagon")
-                 .sortWithinPartitions("service_type", "period_date", "hexagon", "period_start"))
-    # Counted above the range exchange, so the partitioner's sampling pass does not touch it.
+    clustered = _cluster_for_write(ready)
+    # Counted after the exchange, in the write job only.
     (clustered.observe(appended, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").partitionBy("service_type", "period_date").parquet(store_path))
     return int(appended.get.get("rows", 0))
@@ -128,7 +135,5 @@ def store_rows(spark: SparkSession, store_path: str) -> DataFrame:
 def write_store_rows(rows: DataFrame, store_path: str) -> None:
     """Write snapshot rows as they stand into the store layout (for example to move an existing
     table into a store); no merging or filling."""
-    (rows.select(*SNAPSHOT_COLUMNS).withColumn("period_date", F.to_date("period_start"))
-     .repartitionByRange("service_type", "period_date", "hexagon")
-     .sortWithinPartitions("service_type", "period_date", "hexagon", "period_start")
+    (_cluster_for_write(rows.select(*SNAPSHOT_COLUMNS).withColumn("period_date", F.to_date("period_start")))
      .write.mode("append").partitionBy("service_type", "period_date").parquet(store_path))

@@ -130,15 +130,26 @@ def _salts(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(max(1, n) - 1))).alias("salt")
 
 
+def time_window(tasks: DataFrame):
+    """(earliest period_start, latest period_end) of a task set, or None when it is empty."""
+    row = tasks.agg(F.min("period_start").alias("lo"), F.max("period_end").alias("hi")).first()
+    return None if row is None or row.lo is None else (row.lo, row.hi)
+
+
 def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame,
-                      salt: int = 8) -> DataFrame:
+                      salt: int = 8, window=None) -> DataFrame:
     """The four distinct-member counts of each task's cell, service and exact period.
 
     requests, accepts and ride_requests match the task's service type; get_prices matches the
     type's service category (the type itself when the catalog does not list it).  Members of
     one (cell, bin) are spread over ``salt`` join keys by a hash of the member, and each task
-    row is repeated per salt, so a hot cell's bin never lands in a single task.
+    row is repeated per salt, so a hot cell's bin never lands in a single task.  A ``window``
+    (see ``time_window``) bounds the members scan so Parquet row groups outside it are skipped,
+    which matters when tasks arrive in small batches.
     """
+    if window is not None:
+        members = members.where((F.col("event_time") >= F.lit(window[0]))
+                                & (F.col("event_time") < F.lit(window[1])))
     types = service_types_with_category(catalog, tasks.select("service_type").distinct())
     # The type dimension is tiny (one row per service type), so it is broadcast.
     t = tasks.join(F.broadcast(types), "service_type", "left")

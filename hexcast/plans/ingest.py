@@ -72,9 +72,10 @@ def dedupe_tasks(tasks: DataFrame) -> DataFrame:
     return first.select("hexagon", "service_type", "period_start", "_t.*")
 
 
-def task_snapshots(tasks: DataFrame, members: DataFrame, catalog: DataFrame) -> DataFrame:
+def task_snapshots(tasks: DataFrame, members: DataFrame, catalog: DataFrame,
+                   window=None) -> DataFrame:
     """Snapshots of distinct tasks from their counter sets; surge values unknown (null)."""
-    counts = tk.task_counter_join(tasks, members, catalog)
+    counts = tk.task_counter_join(tasks, members, catalog, window=window)
     joined = tasks.select("msg_id", "city_id", "period_end").join(counts, "msg_id")
     sig = snap.snapshot_signals(joined)
     return sig.select(
@@ -104,7 +105,11 @@ def sync_tasks(spark: SparkSession, messages: DataFrame, members: DataFrame, cat
         tasks = dedupe_tasks(decoded.where("valid").select("msg_id", *tk.TASK_COLUMNS))
         tasks = tasks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return snap.append_to_store(spark, store_path, task_snapshots(tasks, members, catalog))
+            window = tk.time_window(tasks)
+            if window is None:
+                return 0
+            return snap.append_to_store(spark, store_path,
+                                        task_snapshots(tasks, members, catalog, window))
         finally:
             tasks.unpersist()
     finally:
