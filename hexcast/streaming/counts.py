@@ -1,20 +1,24 @@
 """Live distinct-member counts per period, cell and service from the counter-member stream.
 
-A streaming aggregate keeps, per (period, cell, service), the set of members of each kind
-(streams have no exact count_distinct) and emits the set sizes.  ``mode='update'`` emits every
-changed period after each micro-batch into an upsert log (exact at any time, nothing dropped);
-``mode='append'`` with a watermark emits each period once, when it closes, and lets Spark evict
-its state.
+``mode='update'`` (exact, nothing dropped): a streaming de-duplication of (period, cell,
+service, kind, member) keeps its state keyed by the member, so a hot cell's members spread over
+all state partitions; each micro-batch then holds only members seen for the first time, and
+their per-period counts are appended as increments (partially aggregated before the shuffle).
+The counts at any moment are the sums of the increments.
+
+``mode='append'`` with a watermark: a windowed aggregate keeps the member sets of each open
+period, emits each period once when the watermark closes it, and evicts its state.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import period_start
 from ..operators.signals import COUNTER_KINDS
-from .runner import latest_per_key, run_to_end, write_batch
+from .runner import run_to_end, write_batch
 
 KEY = ["period_start", "hexagon", "service"]
 
@@ -46,11 +50,29 @@ def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str
         writer = counts.writeStream.outputMode("append").format("parquet").option("path", sink_path)
         run_to_end(writer, checkpoint, timeout_seconds)
         return spark.read.parquet(sink_path)
-    counts = period_member_sets(members, seconds)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, sink_path, batch_id))
-    run_to_end(writer, checkpoint, timeout_seconds)
-    return latest_per_key(sink_path, spark, KEY).select(*KEY, *COUNTER_KINDS)
+    first_seen = (members.where(F.col("kind").isin(*COUNTER_KINDS))
+                  .select(period_start(F.col("event_time"), seconds).alias("period_start"),
+                          "hexagon", "service", "kind", "member")
+                  .dropDuplicates(["period_start", "hexagon", "service", "kind", "member"]))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        increments = batch.groupBy(*KEY).agg(
+            *[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k) for k in COUNTER_KINDS])
+        write_batch(increments, sink_path, batch_id)
+
+    run_to_end(first_seen.writeStream.foreachBatch(per_batch), checkpoint, timeout_seconds)
+    return period_counts_from_increments(spark, sink_path)
+
+
+def period_counts_from_increments(spark: SparkSession, sink_path: str) -> DataFrame:
+    """Current counts from an increments log: the sum of every micro-batch's increments."""
+    schema = ("period_start timestamp, hexagon bigint, service int, "
+              + ", ".join(f"{k} bigint" for k in COUNTER_KINDS) + ", batch_id bigint")
+    try:
+        log = spark.read.schema(schema).parquet(sink_path)
+    except AnalysisException:
+        log = spark.createDataFrame([], schema)
+    return log.groupBy(*KEY).agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTER_KINDS])
 
 
 def approx_period_counts(members: DataFrame, seconds: int = 450, rsd: float = 0.02) -> DataFrame:

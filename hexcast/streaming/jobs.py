@@ -12,7 +12,7 @@ from ..operators import forecast as fc
 from ..operators import snapshots as snap
 from ..plans.ingest import sync_tasks
 from ..schemas import LOG_COLUMNS, SNAPSHOT_COLUMNS
-from .runner import run_to_end, write_batch
+from .runner import latest_per_key, run_to_end, write_batch
 
 
 def stream_task_ingest(spark: SparkSession, messages: DataFrame, members: DataFrame,
@@ -151,14 +151,10 @@ def stream_forecast_refresh(spark: SparkSession, snapshots: DataFrame, store_pat
         write_batch(fc.demand_forecast(history, horizons), forecasts_path, batch_id)
 
     run_to_end(snapshots.writeStream.foreachBatch(per_batch), checkpoint, timeout_seconds)
+    columns = ["hexagon", "service_type", "horizon_min", "demand", "driver_gap",
+               "surge_delta_percent", "confidence"]
     try:
-        log = spark.read.parquet(forecasts_path)
+        return latest_per_key(forecasts_path, spark, key).select(*columns)
     except AnalysisException:
         return spark.createDataFrame([], fc.demand_forecast(
             spark.createDataFrame([], snap.STORE_SCHEMA)).schema)
-    newest = log.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
-    return (log.join(newest, [*key, "batch_id"])
-            .select("hexagon", "service_type", "horizon_min", "demand", "driver_gap",
-                    "surge_delta_percent", "confidence"))
-
-

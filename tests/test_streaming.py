@@ -41,6 +41,9 @@ def test_period_counts_stream_equals_batch(spark, sf01, scratch):
     want = distinct_member_counts(m)
     key = ["period_start", "hexagon", "service"]
     assert_same(got.toPandas(), want.select(*got.columns).toPandas(), key)
+    again = counts.stream_period_counts(spark, members, os.path.join(scratch, "sink"),
+                                        os.path.join(scratch, "ckpt"))
+    assert_same(again.toPandas(), want.select(*got.columns).toPandas(), key)
 
 
 def test_approx_counts_within_bound(spark, sf01):
