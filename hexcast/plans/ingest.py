@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +90,16 @@ def task_snapshots(tasks: DataFrame, members: DataFrame, catalog: DataFrame,
         F.col("msg_id").alias("seq"))
 
 
+def quarantine(spark: SparkSession, rejects: DataFrame, rejects_path: str) -> None:
+    """Append rejected messages ``(msg_id, body)`` not already quarantined (reruns add nothing)."""
+    try:
+        known = spark.read.schema("msg_id bigint, body string").parquet(rejects_path).select("msg_id")
+        rejects = rejects.join(known, "msg_id", "left_anti")
+    except AnalysisException:
+        pass
+    rejects.write.mode("append").parquet(rejects_path)
+
+
 def sync_tasks(spark: SparkSession, messages: DataFrame, members: DataFrame, catalog: DataFrame,
                store_path: str, rejects_path: str) -> int:
     """Decode messages, quarantine rejects, build snapshots of new tasks and append them.
@@ -100,8 +111,8 @@ def sync_tasks(spark: SparkSession, messages: DataFrame, members: DataFrame, cat
     # executor recomputes its blocks.
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (decoded.where(~F.col("valid")).select("msg_id", F.col("raw_body").alias("body"))
-         .write.mode("append").parquet(rejects_path))
+        quarantine(spark, decoded.where(~F.col("valid")).select("msg_id", F.col("raw_body").alias("body")),
+                   rejects_path)
         tasks = dedupe_tasks(decoded.where("valid").select("msg_id", *tk.TASK_COLUMNS))
         tasks = tasks.persist(StorageLevel.MEMORY_AND_DISK)
         try:

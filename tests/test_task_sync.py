@@ -48,3 +48,4 @@ def test_task_sync_matches_brute_force(spark, sf01, scratch):
     n = snap.store_rows(spark, store).count()
     q.task_sync(spark, sf01, store, rejects)
     assert snap.store_rows(spark, store).count() == n
+    assert spark.read.parquet(rejects).count() == int((~decoded.valid).sum())
