@@ -1,0 +1,20 @@
+"""Broadcasting only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Small dimensions (service types, trained dates) are broadcast up to this many rows; beyond it
+# the join is left to the planner (shuffle join, adaptive execution).
+BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    Counting stops after ``max_rows + 1`` rows, so the check costs at most that much.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import nan_or_null_to_zero, strict_double, strict_int, strict_long
 from ..functions.periods import iso_utc, parse_time, shift_back
 from .signals import proxy_counts, service_types_with_category
+from .sizing import broadcast_if_small
 
 TASK_COLUMNS = ["hexagon", "service_type", "city_id", "period_start", "period_end",
                 "collect_end", "pc_weight", "ar_weight"]
@@ -151,8 +152,7 @@ def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame,
         members = members.where((F.col("event_time") >= F.lit(window[0]))
                                 & (F.col("event_time") < F.lit(window[1])))
     types = service_types_with_category(catalog, tasks.select("service_type").distinct())
-    # The type dimension is tiny (one row per service type), so it is broadcast.
-    t = tasks.join(F.broadcast(types), "service_type", "left")
+    t = tasks.join(broadcast_if_small(types), "service_type", "left")
     keyed = t.select("msg_id", "hexagon", "period_start", "period_end",
                      F.explode(F.array(
                          F.struct(F.lit("ar").alias("grp"), F.col("service_type").alias("service")),
