@@ -83,7 +83,8 @@ def prepare_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     The seed of a series is the total of its newest stored row (0 if none or null).  Rows later
     than every stored row continue the carry; older rows get seed + surge and leave it.
     """
-    newest = stored.groupBy(*KEY).agg(
+    series = new.select(*KEY).distinct()
+    newest = stored.join(series, KEY, "left_semi").groupBy(*KEY).agg(
         F.max("period_start").alias("_newest"),
         F.max_by(F.struct(*[t for t, _ in TOTALS]), F.col("period_start")).alias("_seed"))
     rows = new.withColumn("surge_percent", nan_or_null_to_zero(F.col("surge_percent"))) \
