@@ -75,16 +75,29 @@ def period_counts_from_increments(spark: SparkSession, sink_path: str) -> DataFr
     return log.groupBy(*KEY).agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTER_KINDS])
 
 
-def approx_period_counts(members: DataFrame, seconds: int = 450, rsd: float = 0.02) -> DataFrame:
+def approx_period_counts(members: DataFrame, seconds: int = 450, method: str = "hash",
+                         rsd: float = 0.02) -> DataFrame:
     """Estimated distinct members per period, cell and service for very large counter streams.
 
-    HyperLogLog++ sketches merge map-side, so no member set is ever gathered in one place and
-    members are never shuffled; an absent kind counts 0.  ``rsd`` 0.02 keeps a 5% error bound at
-    2.5 standard errors; each group holds four sketches of about 3 KB, so the cost pays off when
-    groups hold far more members than that.
+    ``method='hash'`` (default) counts distinct 64-bit hashes of the member text: repeated adds
+    collapse map-side, only (group, kind, hash) rows are shuffled (8 bytes instead of the member
+    text, with the hash in the shuffle key so a hot cell spreads over all tasks), and the count
+    differs from the exact one only on a hash collision inside a group, about n^2 / 2^65.  It
+    suits many small groups, as here.
+
+    ``method='sketch'`` merges HyperLogLog++ sketches instead: no member or hash is shuffled, but
+    each group carries four sketches of about 3 KB at ``rsd`` 0.02 (the 5% bound holds at about
+    3 standard errors), which pays off only for groups far larger than that.  An absent kind
+    counts 0 either way.
     """
     rows = (members.where(F.col("kind").isin(*COUNTER_KINDS))
             .withColumn("period_start", period_start(F.col("event_time"), seconds)))
-    return rows.groupBy(*KEY).agg(
-        *[F.approx_count_distinct(F.when(F.col("kind") == k, F.col("member")), rsd).cast("bigint").alias(k)
-          for k in COUNTER_KINDS])
+    if method == "sketch":
+        return rows.groupBy(*KEY).agg(
+            *[F.approx_count_distinct(F.when(F.col("kind") == k, F.col("member")), rsd)
+              .cast("bigint").alias(k) for k in COUNTER_KINDS])
+    if method != "hash":
+        raise ValueError(f"unknown method {method!r}")
+    hashed = rows.select(*KEY, "kind", F.xxhash64("member").alias("_h")).distinct()
+    return hashed.groupBy(*KEY).agg(
+        *[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k) for k in COUNTER_KINDS])

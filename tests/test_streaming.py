@@ -1,6 +1,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from hexcast.plans import envelopes as envq
@@ -46,8 +47,11 @@ def test_period_counts_stream_equals_batch(spark, sf01, scratch):
     assert_same(again.toPandas(), want.select(*got.columns).toPandas(), key)
 
 
-def test_approx_counts_within_bound(spark, sf01):
-    got = streams.approx_period_counts(spark, sf01)
+@pytest.mark.parametrize("method", ["hash", "sketch"])
+def test_approx_counts_within_bound(spark, sf01, method):
+    from hexcast.streaming.counts import approx_period_counts
+    got = approx_period_counts(spark.read.parquet(os.path.join(sf01, "counter_members.parquet")),
+                               method=method)
     from hexcast.operators.signals import distinct_member_counts
     want = distinct_member_counts(spark.read.parquet(os.path.join(sf01, "counter_members.parquet")))
     key = ["period_start", "hexagon", "service"]
