@@ -192,10 +192,11 @@ def _average(rows) -> dict:
 
 
 def train(samples: DataFrame, horizons: int = 3, epochs: int = 25, batch_size: int = 128,
-          lr: float = 1e-3, seed: int = 42, shard_rows: int = 200_000,
+          lr: float = 1e-3, seed: int = 42, shard_rows: int = 50_000,
           shards: int | None = None) -> tuple[dict, list[float]]:
     """Train on ``samples`` (inputs, targets); returns the averaged weights and per-epoch
-    training losses.  Shards hold at most ``shard_rows`` samples each."""
+    training losses.  Shards hold at most ``shard_rows`` samples each (a shard is held in one
+    task's memory while it trains, about 2 KB per sample as decoded arrays)."""
     spark = samples.sparkSession
     n = samples.count()
     if shards is None:
