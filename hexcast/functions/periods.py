@@ -29,11 +29,6 @@ def period_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
-def plus_seconds(ts: Column, seconds) -> Column:
-    """``ts`` moved by a (possibly fractional or column-valued) number of seconds."""
-    return ts + F.make_dt_interval(secs=F.lit(seconds) if not isinstance(seconds, Column) else seconds)
-
-
 def iso_utc(ts: Column, zone_suffix: str = "+00:00") -> Column:
     """ISO-8601 text of a UTC timestamp: seconds, then ``.ffffff`` only when non-zero, then a zone suffix."""
     base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")

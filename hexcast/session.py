@@ -36,8 +36,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/hexcast/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df):
-    """Materialise a DataFrame into the shared checkpoint folder (reliable, survives executor loss)."""
-    return df.checkpoint(eager=True)

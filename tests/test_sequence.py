@@ -118,3 +118,16 @@ def test_tree_average_equals_flat_average(spark):
                                "k long, inputs array<array<float>>, targets array<float>")
     _, losses = cnn.train(df, epochs=3, seed=2, shards=20)
     assert losses[-1] < losses[0]
+
+
+def test_saved_weights_score_like_the_trained_model(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(300, 12, 8)).astype(np.float32)
+    y = x[:, :, :3].mean(1).astype(np.float32)
+    df = spark.createDataFrame([(int(i), x[i].tolist(), y[i].tolist()) for i in range(len(x))],
+                               "k long, inputs array<array<float>>, targets array<float>")
+    params, _ = cnn.train(df, epochs=2, seed=4, shards=2)
+    loaded = q.load_weights(q.weights_frame(spark, params))
+    a = cnn.predict(df, params, ["k"]).orderBy("k").toPandas()
+    b = cnn.predict(df, loaded, ["k"]).orderBy("k").toPandas()
+    assert np.allclose(np.stack(a.predicted.to_list()), np.stack(b.predicted.to_list()))
