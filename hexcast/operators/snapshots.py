@@ -1,7 +1,7 @@
 """Snapshots and the series store.
 
 The store is one Parquet table partitioned by ``service_type`` and ``period_date`` (the UTC date
-of ``period_start``), with rows range-clustered by cell and period inside each partition.  It
+of ``period_start``), with rows sorted by cell and period inside each file.  It
 holds at most one row per (hexagon, service_type, period_start): the first write wins, so an
 append is an anti-join against the stored keys plus a plain append, and repeating an append (for
 example after a stop) adds nothing.  Plain Parquet allows one writer at a time.
