@@ -9,6 +9,7 @@ example after a stop) adds nothing.  Plain Parquet allows one writer at a time.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,16 +78,46 @@ def merge_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return firsts.join(stored.select(*KEY, "period_start"), [*KEY, "period_start"], "left_anti")
 
 
+# At most this many cell ids are pushed into the store scan as a literal IN filter.
+LOOKBACK_IDS = 10_000
+
+
+def newest_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Per series of ``new``: the newest stored period_start and its running totals.
+
+    Phase 1 reads only the date partitions on or after the new rows' earliest date: a series
+    with any stored row there has its newest row there.  Phase 2 looks further back only for the
+    remaining series; when they are few, their cell ids become a literal IN filter so Parquet
+    row-group statistics (files are sorted by cell) skip most of the older files.
+    """
+    series = new.select(*KEY).distinct()
+    earliest = new.agg(F.min(F.to_date("period_start")).alias("d")).first().d
+    if earliest is None:
+        return _heads(stored.limit(0), series)
+    found = _heads(stored.where(F.col("period_date") >= F.lit(earliest)), series)
+    missing = series.join(found.select(*KEY), KEY, "left_anti")
+    few = missing.select("hexagon").distinct().limit(LOOKBACK_IDS + 1).collect()
+    if not few:
+        return found
+    older = stored.where(F.col("period_date") < F.lit(earliest))
+    if len(few) <= LOOKBACK_IDS:
+        older = older.where(F.col("hexagon").isin([r.hexagon for r in few]))
+    return found.unionByName(_heads(older, missing))
+
+
+def _heads(stored: DataFrame, series: DataFrame) -> DataFrame:
+    return stored.join(series, KEY, "left_semi").groupBy(*KEY).agg(
+        F.max("period_start").alias("_newest"),
+        F.max_by(F.struct(*[t for t, _ in TOTALS]), F.col("period_start")).alias("_seed"))
+
+
 def prepare_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     """New rows ready to store: surge nulls as 0 and running totals continued from the store.
 
     The seed of a series is the total of its newest stored row (0 if none or null).  Rows later
     than every stored row continue the carry; older rows get seed + surge and leave it.
     """
-    series = new.select(*KEY).distinct()
-    newest = stored.join(series, KEY, "left_semi").groupBy(*KEY).agg(
-        F.max("period_start").alias("_newest"),
-        F.max_by(F.struct(*[t for t, _ in TOTALS]), F.col("period_start")).alias("_seed"))
+    newest = newest_stored(stored, new)
     rows = new.withColumn("surge_percent", nan_or_null_to_zero(F.col("surge_percent"))) \
               .withColumn("surge_absolute", nan_or_null_to_zero(F.col("surge_absolute")))
     rows = rows.join(newest, KEY, "left")
@@ -119,14 +150,19 @@ def append_to_store(spark: SparkSession, store_path: str, new: DataFrame) -> int
     stored = read_store(spark, store_path)
     touched = new.select("service_type", F.to_date("period_start").alias("period_date")).distinct()
     relevant = stored.join(touched, ["service_type", "period_date"], "left_semi")
-    fresh = merge_new(relevant, new)
-    ready = prepare_new(stored, fresh).withColumn("period_date", F.to_date("period_start"))
-    appended = Observation("store_append")
-    clustered = _cluster_for_write(ready)
-    # Counted after the exchange, in the write job only.
-    (clustered.observe(appended, F.count(F.lit(1)).alias("rows"))
-     .write.mode("append").partitionBy("service_type", "period_date").parquet(store_path))
-    return int(appended.get.get("rows", 0))
+    # The new rows feed the seed lookup and the write; kept so their (possibly expensive)
+    # upstream runs once.  Deterministic inputs make lost blocks recomputable.
+    fresh = merge_new(relevant, new).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ready = prepare_new(stored, fresh).withColumn("period_date", F.to_date("period_start"))
+        appended = Observation("store_append")
+        clustered = _cluster_for_write(ready)
+        # Counted after the exchange, in the write job only.
+        (clustered.observe(appended, F.count(F.lit(1)).alias("rows"))
+         .write.mode("append").partitionBy("service_type", "period_date").parquet(store_path))
+        return int(appended.get.get("rows", 0))
+    finally:
+        fresh.unpersist()
 
 
 def store_rows(spark: SparkSession, store_path: str) -> DataFrame:

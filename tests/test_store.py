@@ -98,3 +98,28 @@ def test_backfill_on_odd_tables_keeps_null_service_types(spark, odd, scratch):
     compare_sql(got, odd, q.BACKFILL_FORECAST_SQL, ["hexagon", "service_type", "horizon_min"], tol=1e-9)
     stored = snap.store_rows(spark, os.path.join(scratch, "store"))
     assert_same(stored.toPandas(), duck(odd, q.LOG_SNAPSHOTS_SQL), KEY3, tol=1e-9)
+
+
+def test_seed_found_in_older_partitions(spark, scratch):
+    """New rows days after a series' newest stored row still continue its running total."""
+    store = os.path.join(scratch, "store")
+    snap.append_to_store(spark, store, _rows(spark, [1.0, 2.0], [None, 10.0])
+                         .withColumn("seq", F.lit(0).cast("bigint")))
+    days_later = 3 * 192  # 192 periods of 450 s per day
+    later = _rows(spark, [3.0, 4.0], [None, None], start_minute=days_later)
+    other = later.withColumn("hexagon", F.lit(8).cast("bigint"))
+    snap.append_to_store(spark, store, later.unionByName(other).withColumn("seq", F.lit(1).cast("bigint")))
+    rows = snap.store_rows(spark, store).orderBy("hexagon", "period_start").collect()
+    assert [(r.hexagon, r.cumulative_surge_percent) for r in rows] == [
+        (7, 1.0), (7, 10.0), (7, 13.0), (7, 17.0), (8, 3.0), (8, 7.0)]
+    for many in (True, False):
+        if not many:
+            old = snap.LOOKBACK_IDS
+            snap.LOOKBACK_IDS = 0
+        try:
+            heads = snap.newest_stored(snap.read_store(spark, store),
+                                       _rows(spark, [1.0], [None], start_minute=10 * 192)).collect()
+        finally:
+            if not many:
+                snap.LOOKBACK_IDS = old
+        assert [(h.hexagon, h._seed.cumulative_surge_percent) for h in heads] == [(7, 17.0)]
