@@ -91,6 +91,8 @@ def newest_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
     row-group statistics (files are sorted by cell) skip most of the older files.
     """
     series = new.select(*KEY).distinct()
+    if not stored.take(1):
+        return _heads(stored, series)
     earliest = new.agg(F.min(F.to_date("period_start")).alias("d")).first().d
     if earliest is None:
         return _heads(stored.limit(0), series)
