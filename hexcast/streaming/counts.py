@@ -12,6 +12,8 @@ period, emits each period once when the watermark closes it, and evicts its stat
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +46,13 @@ def period_member_sets(members: DataFrame, seconds: int = 450, lateness: str | N
 def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str,
                          checkpoint: str, seconds: int = 450, mode: str = "update",
                          lateness: str = "30 minutes", timeout_seconds: float | None = None) -> DataFrame:
-    """Run the live counts over ``members`` (a stream) into ``sink_path``; returns the counts."""
+    """Run the live counts over ``members`` (a stream) into ``sink_path``; returns the counts.
+
+    In update mode the exact counts so far are the sums of the increments under ``sink_path``,
+    and each period's final counts are also written once, when it closes (``lateness`` after
+    its end, judged by the newest period seen), under ``sink_path + '_closed'``; members that
+    arrive for a period after it closed still reach the exact counts.
+    """
     if mode == "append":
         counts = period_member_sets(members, seconds, lateness)
         writer = counts.writeStream.outputMode("append").format("parquet").option("path", sink_path)
@@ -54,20 +62,73 @@ def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str
                   .select(period_start(F.col("event_time"), seconds).alias("period_start"),
                           "hexagon", "service", "kind", "member")
                   .dropDuplicates(["period_start", "hexagon", "service", "kind", "member"]))
+    lateness_s = _seconds(lateness)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        increments = batch.groupBy(*KEY).agg(
+        increments = (batch.groupBy(*KEY).agg(
             *[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k) for k in COUNTER_KINDS])
-        write_batch(increments, sink_path, batch_id)
+            .withColumn("period_date", F.to_date("period_start")))
+        increments.write.mode("overwrite").partitionBy("period_date").parquet(
+            f"{sink_path}/batch_id={batch_id}")
+        emit_closed_periods(spark, batch, batch_id, sink_path, seconds, lateness_s)
 
     run_to_end(first_seen.writeStream.foreachBatch(per_batch), checkpoint, timeout_seconds)
     return period_counts_from_increments(spark, sink_path)
 
 
+def _seconds(interval: str) -> int:
+    """Seconds of an interval such as '30 minutes' or '90 seconds'."""
+    number, unit = interval.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s").lower()]
+    return int(float(number) * scale)
+
+
+PROGRESS_SCHEMA = "seen_until timestamp, closed_until timestamp, batch_id bigint"
+
+
+def emit_closed_periods(spark: SparkSession, batch: DataFrame, batch_id: int, sink_path: str,
+                        seconds: int, lateness_s: int) -> None:
+    """Write the final counts of periods that closed with this micro-batch, once each.
+
+    A period closes when the newest period seen so far starts at least ``lateness_s`` after its
+    end.  Progress (newest period seen, closed up to) is kept per micro-batch beside the counts,
+    so a replayed batch recomputes the same result and overwrites its own output.
+    """
+    progress_path = f"{sink_path}_progress"
+    try:
+        before = (spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
+                  .where(F.col("batch_id") < batch_id)
+                  .agg(F.max("seen_until").alias("seen"), F.max("closed_until").alias("closed")).first())
+    except AnalysisException:
+        before = None
+    newest = batch.agg(F.max("period_start").alias("p")).first().p
+    seen = max([t for t in (newest, before.seen if before else None) if t is not None], default=None)
+    if seen is None:
+        return
+    closed_until = seen - dt.timedelta(seconds=lateness_s + seconds)
+    previous = before.closed if before and before.closed is not None else None
+    progress = spark.createDataFrame([(seen, max(closed_until, previous) if previous else closed_until,
+                                       batch_id)], PROGRESS_SCHEMA)
+    if previous is None or closed_until > previous:
+        lo = previous
+        schema = ("period_start timestamp, hexagon bigint, service int, "
+                  + ", ".join(f"{k} bigint" for k in COUNTER_KINDS) + ", period_date date, batch_id bigint")
+        log = spark.read.schema(schema).parquet(sink_path).where(F.col("batch_id") <= batch_id)
+        window = F.col("period_start") <= F.lit(closed_until)
+        dates = F.col("period_date") <= F.lit(closed_until.date())
+        if lo is not None:
+            window = window & (F.col("period_start") > F.lit(lo))
+            dates = dates & (F.col("period_date") >= F.lit(lo.date()))
+        closed = (log.where(dates & window).groupBy(*KEY)
+                  .agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTER_KINDS]))
+        closed.write.mode("overwrite").parquet(f"{sink_path}_closed/batch_id={batch_id}")
+    progress.write.mode("overwrite").parquet(f"{progress_path}/batch_id={batch_id}")
+
+
 def period_counts_from_increments(spark: SparkSession, sink_path: str) -> DataFrame:
     """Current counts from an increments log: the sum of every micro-batch's increments."""
     schema = ("period_start timestamp, hexagon bigint, service int, "
-              + ", ".join(f"{k} bigint" for k in COUNTER_KINDS) + ", batch_id bigint")
+              + ", ".join(f"{k} bigint" for k in COUNTER_KINDS) + ", period_date date, batch_id bigint")
     try:
         log = spark.read.schema(schema).parquet(sink_path)
     except AnalysisException:

@@ -156,3 +156,25 @@ def test_incremental_export_fixed_range_runs_once(spark, sf01, scratch):
     from hexcast.plans import exports
     want = exports.log_time_slice(spark, sf01, start, end)
     assert sorted(r.seq for r in got.collect()) == sorted(r.seq for r in want.select("seq").collect())
+
+
+def test_period_counts_emit_closed_periods_once(spark, sf01, scratch):
+    tables = _tables_with(sf01, scratch, "counter_members", 4, "event_time")
+    members = stream_table(spark, tables, "counter_members", max_files_per_trigger=1)
+    sink = os.path.join(scratch, "sink")
+    counts.stream_period_counts(spark, members, sink, os.path.join(scratch, "ckpt"),
+                                lateness="10 minutes")
+    closed = spark.read.parquet(sink + "_closed").drop("batch_id").toPandas()
+    from hexcast.operators.signals import distinct_member_counts
+    m = spark.read.parquet(os.path.join(sf01, "counter_members.parquet"))
+    want = distinct_member_counts(m).toPandas()
+    key = ["period_start", "hexagon", "service"]
+    assert len(closed) > 0 and not closed.duplicated(key).any()
+    merged = closed.merge(want, on=key, suffixes=("", "_exact"))
+    assert len(merged) == len(closed)
+    for k in ("requests", "accepts", "ride_requests", "get_prices"):
+        assert (merged[k] == merged[k + "_exact"]).all()
+    newest = want.period_start.max()
+    import datetime as dt
+    should = want[want.period_start + dt.timedelta(seconds=450) + dt.timedelta(minutes=10) <= newest]
+    assert len(should.merge(closed, on=key)) == len(should)
