@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -56,12 +57,16 @@ def stream_bounded_collect(spark: SparkSession, messages: DataFrame, staging_pat
     picked = messages.where(F.col("subject") == subject)
     schema = "msg_id bigint, position int, row map<string,string>"
 
+    consumed_path = f"{staging_path}_consumed"
+
     def staged_before(batch_id: int) -> int:
+        """Messages taken by earlier micro-batches, valid or not."""
         try:
-            staged = spark.read.parquet(staging_path).where(F.col("batch_id") < batch_id)
-            return staged.select("msg_id").distinct().count()
+            taken = (spark.read.schema("messages bigint, batch_id bigint").parquet(consumed_path)
+                     .where(F.col("batch_id") < batch_id).agg(F.sum("messages").alias("n")).first())
         except AnalysisException:
             return 0
+        return int(taken.n or 0)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         take = batch.select("msg_id", "value")
@@ -70,7 +75,12 @@ def stream_bounded_collect(spark: SparkSession, messages: DataFrame, staging_pat
             if left <= 0:
                 return
             take = take.orderBy("msg_id").limit(left)
-        write_batch(env.envelopes_to_rows(take), staging_path, batch_id)
+        take = take.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(env.envelopes_to_rows(take), staging_path, batch_id)
+            write_batch(take.agg(F.count(F.lit(1)).alias("messages")), consumed_path, batch_id)
+        finally:
+            take.unpersist()
 
     writer = picked.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()

@@ -98,8 +98,10 @@ def test_bounded_collect_cap_and_whole(spark, sf01, scratch):
                                          os.path.join(scratch, "st"), os.path.join(scratch, "ck"),
                                          max_messages=5)
     first5 = (spark.read.parquet(os.path.join(sf01, "envelopes.parquet"))
-              .where("subject = 'surge.params'").orderBy("msg_id").limit(5).toPandas().msg_id)
-    assert set(capped.toPandas().msg_id) <= set(first5)
+              .where("subject = 'surge.params'").orderBy("msg_id").limit(5))
+    want = envq.envelopes_to_rows(spark, sf01).join(first5.select("msg_id"), "msg_id")
+    assert sorted(map(tuple, capped.select("msg_id", "position").collect())) == \
+        sorted(map(tuple, want.select("msg_id", "position").collect()))
 
 
 def test_incremental_export_exactly_once(spark, sf01, scratch):
