@@ -171,7 +171,11 @@ def price_counts(members: DataFrame, catalog: DataFrame, seconds: int = 450) ->
           .select("period_start", "hexagon", F.col("service").alias("service_type"), "ride_requests"))
     gp = (counts.where(F.col("get_prices") > 0)
           .select("period_start", "hexagon", F.col("service").alias("service_category"), "get_prices"))
-    types = service_types_with_category(catalog, rr)
+    # Types seen with ride requests come from a two-column scan, not from the counts above, so
+    # checking the dimension's size does not run the distinct aggregation twice.
+    seen = (members.where(F.col("kind") == "ride_requests")
+            .select(F.col("service").alias("service_type")).distinct())
+    types = service_types_with_category(catalog, seen)
     gp_by_type = gp.join(broadcast_if_small(types), "service_category").drop("service_category")
     both = rr.join(gp_by_type, ["period_start", "hexagon", "service_type"], "full_outer")
     return both.select("period_start", "hexagon", "service_type",
