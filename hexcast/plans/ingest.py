@@ -14,6 +14,7 @@ from ..schemas import SNAPSHOT_COLUMNS
 from ..session import new_workspace
 from ..sources.tables import read_table
 from . import forecasting as fc_sql
+from .tasks import TASK_DECODE_SQL, task_sync_sql
 
 
 def cumulative_surge_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,3 +218,5 @@ FROM seg
 BACKFILL_FORECAST_SQL = (
     "WITH snapshots AS (" + LOG_SNAPSHOTS_SQL + ")\nSELECT * FROM (" + fc_sql.DEMAND_FORECAST_SQL + ") f"
 )
+
+TASK_SYNC_SQL = task_sync_sql(TASK_DECODE_SQL)

@@ -11,6 +11,7 @@ from ..session import new_workspace
 from ..sources.tables import read_table
 from ..streaming import counts, jobs
 from ..streaming.runner import stream_table
+from .tasks import TASK_DECODE_SQL, task_sync_sql
 
 
 def stream_period_counts(spark: SparkSession, tables_dir: str, mode: str = "update") -> DataFrame:
@@ -77,3 +78,6 @@ GROUP BY ALL
 """
 
 STREAM_INCREMENTAL_EXPORT_SQL = 'SELECT seq, "from" FROM surge_log'
+
+STREAM_TASK_INGEST_SQL = task_sync_sql(
+    TASK_DECODE_SQL.replace("FROM task_messages", "FROM task_messages WHERE queue = 'main'"))

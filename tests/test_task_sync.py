@@ -49,3 +49,9 @@ def test_task_sync_matches_brute_force(spark, sf01, scratch):
     q.task_sync(spark, sf01, store, rejects)
     assert snap.store_rows(spark, store).count() == n
     assert spark.read.parquet(rejects).count() == int((~decoded.valid).sum())
+
+
+def test_task_sync_matches_sql(spark, odd, scratch):
+    from tests.helpers import compare_sql
+    got = q.task_sync(spark, odd, os.path.join(scratch, "store"), os.path.join(scratch, "rejects"))
+    compare_sql(got, odd, q.TASK_SYNC_SQL, ["hexagon", "service_type", "period_start"], tol=1e-12)

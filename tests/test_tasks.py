@@ -150,3 +150,19 @@ def test_normalize_event_times(spark):
     got = [r.t for r in normalize_event_times(df, "t").collect()]
     assert got == [dt.datetime(2026, 3, 8, 10, 22, 30), dt.datetime(2026, 3, 4, 3, 9, 6, 788931),
                    dt.datetime(2026, 3, 4, 13, 15), None, None]
+
+
+SQL_CASES = [
+    (q.task_decode, q.TASK_DECODE_SQL, ["msg_id"]),
+    (q.shift_periods, q.SHIFT_PERIODS_SQL, ["msg_id"]),
+    (q.period_counter_keys, q.PERIOD_COUNTER_KEYS_SQL, ["msg_id"]),
+    (q.task_counter_join, q.TASK_COUNTER_JOIN_SQL, ["msg_id"]),
+    (q.task_interval_join, q.TASK_INTERVAL_JOIN_SQL, ["msg_id"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,key", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("where", ["sf01", "odd"])
+def test_matches_sql(spark, request, where, job, sql, key):
+    tables = request.getfixturevalue(where)
+    compare_sql(job(spark, tables), tables, sql, key, tol=1e-9)
