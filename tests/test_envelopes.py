@@ -51,3 +51,11 @@ def test_signals_match_python(spark, request, where):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == v, (k, got[k], v)
+
+
+@pytest.mark.parametrize("where", ["sf01", "odd"])
+def test_signals_match_sql(spark, request, where):
+    from tests.helpers import compare_sql
+    tables = request.getfixturevalue(where)
+    compare_sql(q.envelope_signals(spark, tables), tables, q.ENVELOPE_SIGNALS_SQL,
+                ["msg_id", "position"], tol=1e-12)
