@@ -180,3 +180,29 @@ def test_period_counts_emit_closed_periods_once(spark, sf01, scratch):
     import datetime as dt
     should = want[want.period_start + dt.timedelta(seconds=450) + dt.timedelta(minutes=10) <= newest]
     assert len(should.merge(closed, on=key)) == len(should)
+
+
+def test_stream_training_counts_and_guard(spark, sf01, scratch):
+    import datetime as dt
+    from hexcast.operators import envelopes as env
+    from hexcast.operators import ledger as lg
+    from hexcast.streaming.training import envelope_training_rows, stream_train_elastic_net
+    ledger = os.path.join(scratch, "ledger")
+    spark.createDataFrame([(dt.date(2026, 3, 5), dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc))],
+                          "train_date date, marked_at timestamp").write.parquet(ledger)
+    messages = spark.read.parquet(os.path.join(sf01, "envelopes.parquet"))
+    rows = envelope_training_rows(env.envelopes_to_rows(messages.where("subject = 'surge.params'")))
+    n, cells = rows.count(), rows.select("hexagon").distinct().count()
+
+    def run(day, tag):
+        return stream_train_elastic_net(
+            spark, stream_table(spark, sf01, "envelopes"), os.path.join(scratch, f"st{tag}"),
+            os.path.join(scratch, f"ck{tag}"), ledger, os.path.join(scratch, "runs"), day).first()
+
+    skipped = run("2026-03-05", 1)
+    assert skipped.status == "skipped" and skipped.rows is None
+    trained = run("2026-03-10", 2)
+    assert trained.status == "trained" and (trained.rows, trained.hexagons) == (n, cells)
+    assert trained.mae > 0 and trained.rmse >= trained.mae
+    assert dt.date(2026, 3, 10) in {r.train_date for r in lg.read_ledger(spark, ledger).collect()}
+    assert run("2026-03-10", 3).status == "skipped"
