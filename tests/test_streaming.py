@@ -121,11 +121,12 @@ def test_incremental_export_exactly_once(spark, sf01, scratch):
 
 def test_forecast_refresh_equals_batch(spark, sf01, scratch):
     tables = _tables_with(sf01, scratch, "snapshots", 3, "period_start")
-    got = jobs.stream_forecast_refresh(spark, stream_table(spark, tables, "snapshots", 1),
-                                       os.path.join(scratch, "store"), os.path.join(scratch, "fc"),
-                                       os.path.join(scratch, "ck"))
-    assert_same(got.toPandas(), forecasting.demand_forecast(spark, sf01).toPandas(),
-                ["hexagon", "service_type", "horizon_min"])
+    args = [os.path.join(scratch, x) for x in ("store", "fc", "ck")]
+    got = jobs.stream_forecast_refresh(spark, stream_table(spark, tables, "snapshots", 1), *args)
+    want = forecasting.demand_forecast(spark, sf01).toPandas()
+    assert_same(got.toPandas(), want, ["hexagon", "service_type", "horizon_min"])
+    again = jobs.stream_forecast_refresh(spark, stream_table(spark, tables, "snapshots", 1), *args)
+    assert_same(again.toPandas(), want, ["hexagon", "service_type", "horizon_min"])
 
 
 def test_period_counts_append_mode_emits_closed_periods_once(spark, sf01, scratch):
