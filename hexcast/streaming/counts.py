@@ -45,7 +45,8 @@ def period_member_sets(members: DataFrame, seconds: int = 450, lateness: str | N
 
 def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str,
                          checkpoint: str, seconds: int = 450, mode: str = "update",
-                         lateness: str = "30 minutes", timeout_seconds: float | None = None) -> DataFrame:
+                         lateness: str = "30 minutes", timeout_seconds: float | None = None,
+                         evict_after: str | None = None) -> DataFrame:
     """Run the live counts over ``members`` (a stream) into ``sink_path``; returns the counts.
 
     In update mode the exact counts so far are the sums of the increments under ``sink_path``,
@@ -58,10 +59,18 @@ def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str
         writer = counts.writeStream.outputMode("append").format("parquet").option("path", sink_path)
         run_to_end(writer, checkpoint, timeout_seconds)
         return spark.read.parquet(sink_path)
-    first_seen = (members.where(F.col("kind").isin(*COUNTER_KINDS))
-                  .select(period_start(F.col("event_time"), seconds).alias("period_start"),
-                          "hexagon", "service", "kind", "member")
-                  .dropDuplicates(["period_start", "hexagon", "service", "kind", "member"]))
+    rows = members.where(F.col("kind").isin(*COUNTER_KINDS))
+    dedupe_keys = ["period_start", "hexagon", "service", "kind", "member"]
+    if evict_after:
+        first_seen = (rows.withWatermark("event_time", evict_after)
+                      .select("event_time", period_start(F.col("event_time"), seconds).alias("period_start"),
+                              "hexagon", "service", "kind", "member")
+                      .dropDuplicatesWithinWatermark(dedupe_keys)
+                      .drop("event_time"))
+    else:
+        first_seen = (rows.select(period_start(F.col("event_time"), seconds).alias("period_start"),
+                                  "hexagon", "service", "kind", "member")
+                      .dropDuplicates(dedupe_keys))
     lateness_s = _seconds(lateness)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

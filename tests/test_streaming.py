@@ -207,3 +207,14 @@ def test_stream_training_counts_and_guard(spark, sf01, scratch):
     assert trained.mae > 0 and trained.rmse >= trained.mae
     assert dt.date(2026, 3, 10) in {r.train_date for r in lg.read_ledger(spark, ledger).collect()}
     assert run("2026-03-10", 3).status == "skipped"
+
+
+def test_period_counts_with_bounded_state(spark, sf01, scratch):
+    """With an eviction delay longer than the data's disorder the counts stay exact."""
+    tables = _tables_with(sf01, scratch, "counter_members", 3, "event_time")
+    members = stream_table(spark, tables, "counter_members", max_files_per_trigger=1)
+    got = counts.stream_period_counts(spark, members, os.path.join(scratch, "sink"),
+                                      os.path.join(scratch, "ckpt"), evict_after="30 days")
+    from hexcast.operators.signals import distinct_member_counts
+    want = distinct_member_counts(spark.read.parquet(os.path.join(sf01, "counter_members.parquet")))
+    assert_same(got.toPandas(), want.select(*got.columns).toPandas(), ["period_start", "hexagon", "service"])
