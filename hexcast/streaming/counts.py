@@ -53,6 +53,11 @@ def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str
     and each period's final counts are also written once, when it closes (``lateness`` after
     its end, judged by the newest period seen), under ``sink_path + '_closed'``; members that
     arrive for a period after it closed still reach the exact counts.
+
+    ``evict_after`` (for example '6 hours') bounds the de-duplication state on an endless
+    stream: it puts a watermark of that delay on event_time and forgets members once it passes,
+    so members arriving later than that are dropped and repeats seen after eviction count again.
+    Without it (the default) nothing is dropped and the state keeps every distinct member.
     """
     if mode == "append":
         counts = period_member_sets(members, seconds, lateness)
