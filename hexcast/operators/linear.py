@@ -29,8 +29,14 @@ def mllib_penalty(alpha: float, l1_ratio: float, label_std: float) -> tuple[floa
 
 def fit_elastic_net(train: DataFrame, alpha: float = 0.3, l1_ratio: float = 0.1,
                     label: str = "demand_signal", features=tuple(LAG_FEATURES)):
-    """Fit the global model; returns (intercept, coefficients, fitted MLlib model)."""
-    sigma = train.agg(F.stddev_pop(label).alias("s")).first().s or 0.0
+    """Fit the global model; returns (intercept, coefficients, fitted MLlib model).
+
+    An empty training set is an error (there is no model to fit).
+    """
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(label).alias("s")).first()
+    if stats.n == 0:
+        raise ValueError("no training rows")
+    sigma = stats.s or 0.0
     reg, en = mllib_penalty(alpha, l1_ratio, float(sigma))
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(train)
     lr = LinearRegression(featuresCol="features", labelCol=label, fitIntercept=True,

@@ -112,3 +112,10 @@ def test_mark_dates_is_a_set(spark, scratch):
     again = lg.mark_dates(spark, ledger, "2026-03-01", "2026-03-03", t1 + dt.timedelta(days=1))
     assert sorted((r.train_date, r.marked_at) for r in again.collect()) == got
     assert lg.mark_dates(spark, ledger, "2026-03-05", "2026-03-04", t1).count() == 3
+
+
+def test_empty_training_set_is_an_error(spark):
+    rows = spark.createDataFrame([], "lag_demand double, lag_supply double, lag_acceptance double, "
+                                     "price_conversion double, demand_signal double")
+    with pytest.raises(ValueError):
+        linear.fit_elastic_net(rows)
