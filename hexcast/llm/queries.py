@@ -7,18 +7,28 @@ Vocabulary files are looked up in the folder that the environment variable TOKEN
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_workspace
+from .decontamination import find_benchmark_items
 from .encoding import tokenizer_path
+from .jaccard_join import near_copies
 from .packing import pack_sequences
+from .repeats import remove_repeats
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
+from .toxicity import learn_grammar, score_toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def in_fold(key: str, folds: int, fold: int):
+    """Whether a row belongs to a fold of a fixed split by the checksum of its id's text."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
+
+
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the token ids of all documents to binary files and reads their digests back."""
     folder = new_workspace(spark, "token-files")
@@ -34,3 +44,29 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts bytes and tokens of all documents and marks those above 2048 tokens."""
     return count_tokens(table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups documents whose sets of 4-word shingles are at least 85 % alike."""
+    return (near_copies(table(spark, tables_dir, "documents"), length=4, percent=85)
+            .select("doc_id", "n_shingles", "component_id"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removes all passages of 35 or more words that occur more than once in the documents."""
+    return (remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), window=35)
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds the benchmark items that occur in documents."""
+    return find_benchmark_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores the toxicity of all documents; one fifth of the labels is held out from learning."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").where(~in_fold("doc_id", 5, 0))
+    return (score_toxicity(docs, learn_grammar(docs, labels))
+            .select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
