@@ -13,7 +13,9 @@ from ..session import new_workspace
 from .decontamination import find_benchmark_items
 from .encoding import tokenizer_path
 from .jaccard_join import near_copies
+from .language_model import score_texts
 from .packing import pack_sequences
+from .page_text import extract_text
 from .repeats import remove_repeats
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
@@ -70,3 +72,13 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (score_toxicity(docs, learn_grammar(docs, labels))
             .select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores all documents by a language model; one seventh of them is held out from learning."""
+    return score_texts(table(spark, tables_dir, "documents"), in_fold("doc_id", 7, 2))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extracts the main text of all pages."""
+    return extract_text(table(spark, tables_dir, "pages"))
