@@ -20,6 +20,7 @@ from .repeats import remove_repeats
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .toxicity import learn_grammar, score_toxicity
+from .vector_links import link_vectors
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +83,8 @@ def language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracts the main text of all pages."""
     return extract_text(table(spark, tables_dir, "pages"))
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds embeddings with a cosine of 0.95 or more to others, whatever their labels."""
+    return link_vectors(table(spark, tables_dir, "embeddings"))
