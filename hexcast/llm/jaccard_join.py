@@ -4,7 +4,7 @@ Equal sets collapse to one set first.  Sets meet when they share one of their ra
 sets above the threshold always do, whatever the order of rarity.  Each meeting is then searched with
 a count-vector tree: shingles are hashed into groups, a set is the point of its group counts, leaves
 of the tree keep the largest count of each group, and the sum of coordinate minima bounds the overlap
-from above.  Only pairs that pass the bound are verified on the sets themselves.
+from above.  Texts are fetched only for sets with a partner within the bound, and verified on the sets.
 
 The tree alone would compare all sets with all, as boxes over hashed counts overlap; the rare shingles
 decide which trees there are.  Pairs stay inside their task: a search returns a forest of links, so its
@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 
 from ..session import new_workspace
 from .components import connected_components
+from .sieve import may_pass, sieve
 from .words import batches_of, mix, shingles, text_rows
 
 #: Cells of the table of shingle frequencies, whatever the corpus holds; it is broadcast (512 KB).
 CELLS = 1 << 16
-GROUPS = 64
+#: Groups of shingles: enough to tell sets of many thousands apart.
+GROUPS = 512
 #: Sets of one meeting are searched in blocks of about this many.
 BLOCK_SETS = 1024
 _LEAF = 32
 _CELL = pa.schema([("cell", pa.int32()), ("uses", pa.int64())])
 _SET = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("n_shingles", pa.int64()),
-                  ("node", pa.int64()), ("keys", pa.list_(pa.int64()))])
+                  ("node", pa.int64()), ("keys", pa.list_(pa.int64())), ("point", pa.binary())])
+_PLACE = pa.schema([("hub", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("block", pa.int32()), ("node", pa.int64())])
+_KEY = pa.schema([("node", pa.int64()), ("key", pa.int64())])
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -44,6 +48,20 @@ def _node(values: np.ndarray) -> int:
                    + values.sum(dtype=np.uint64)).view(np.int64)[0])
 
 
+def _point(values: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each group."""
+    return np.bincount((values >> np.uint64(55)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+
+
+def _stored(point: np.ndarray) -> bytes:
+    """One byte a group where the counts allow it, else four; the length tells which."""
+    return point.astype("u1" if point.max() < 256 else "<i4").tobytes()
+
+
+def _loaded(stored: bytes) -> np.ndarray:
+    return np.frombuffer(stored, "u1" if len(stored) == GROUPS else "<i4").astype(np.int32)
+
+
 def _needed(a: np.ndarray | int, b: int, percent: int):
     """The least overlap with which sets of these sizes reach the threshold."""
     return -(-percent * (a + b) // (100 + percent))
@@ -71,7 +89,7 @@ def _describe(uses, length: int, percent: int):
     def describe(batches):
         frequency = uses.value
         for batch in batches:
-            out: dict[str, list] = {"n_shingles": [], "node": [], "keys": []}
+            out: dict[str, list] = {"n_shingles": [], "node": [], "keys": [], "point": []}
             for text in text_rows(batch):
                 values = shingles(text.lower().split(), length)
                 n = len(values)
@@ -80,6 +98,7 @@ def _describe(uses, length: int, percent: int):
                 out["n_shingles"].append(n)
                 out["node"].append(_node(values) if n else None)
                 out["keys"].append(values[rank].view(np.int64))
+                out["point"].append(_stored(_point(values)))
             yield from batches_of(_SET, [{"doc_id": batch.column("doc_id"), "row": batch.column("row"), **out}])
     return describe
 
@@ -102,13 +121,11 @@ class _Forest:
 
 
 class CountTree:
-    """Sets as points of group counts, in leaves of neighbouring size with their upper corners."""
+    """Points of group counts in ascending order of their sum, in leaves with their upper corners."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array(list(map(len, sets)))
-        self.points = np.stack([np.bincount((values >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
-                                for values in sets])
-        self.starts = np.arange(0, len(sets), _LEAF)
+    def __init__(self, points: np.ndarray):
+        self.points, self.sizes = points, points.sum(axis=1)
+        self.starts = np.arange(0, len(points), _LEAF)
         self.corners = np.maximum.reduceat(self.points, self.starts)
         self.largest = np.maximum.reduceat(self.sizes, self.starts)
 
@@ -134,7 +151,7 @@ def search(nodes: np.ndarray, sets: list[np.ndarray], sides: np.ndarray | None,
     order = np.argsort([len(values) for values in sets], kind="stable")
     nodes, sets = nodes[order], [sets[i] for i in order]
     sides = None if sides is None else sides[order]
-    tree, forest, links = CountTree(sets), _Forest(len(sets)), []
+    tree, forest, links = CountTree(np.stack(list(map(_point, sets)))), _Forest(len(sets)), []
     for i in range(1, len(sets)):
         near = tree.above(i, percent)
         if sides is not None:
@@ -154,29 +171,69 @@ def search(nodes: np.ndarray, sets: list[np.ndarray], sides: np.ndarray | None,
     return links
 
 
+def _meetings(batches, value: str):
+    """Yields (hub, i, j), blocks, nodes and a column's values for each run of equal places; rows are sorted by them."""
+    current, held = None, ([], [], [])
+    for batch in batches:
+        columns = (batch.column(name).to_pylist() for name in ("hub", "i", "j", "block", "node"))
+        values = text_rows(batch) if value == "text" else batch.column(value).to_pylist()
+        for hub, i, j, *row in zip(*columns, values, strict=True):
+            if current != (hub, i, j):
+                if len(held[0]) > 1:
+                    yield current, *held
+                current, held = (hub, i, j), ([], [], [])
+            for column, item in zip(held, row, strict=True):
+                column.append(item)
+    if len(held[0]) > 1:
+        yield current, *held
+
+
+def _bound(percent: int):
+    """Keeps the members of a meeting that have a partner within the bound."""
+    def bound(batches):
+        for (hub, i, j), blocks, nodes, points in _meetings(batches, "point"):
+            table = np.stack(list(map(_loaded, points)))
+            order = np.argsort(table.sum(axis=1), kind="stable")
+            tree, blocks, nodes = CountTree(table[order]), np.array(blocks)[order], np.array(nodes)[order]
+            met = np.zeros(len(nodes), bool)
+            for at in range(1, len(nodes)):
+                near = tree.above(at, percent)
+                if i != j:
+                    near = near[blocks[near] != blocks[at]]
+                met[near] = True
+                met[at] |= len(near) > 0
+            n = int(met.sum())
+            if n:
+                yield from batches_of(_PLACE, [{"hub": [hub] * n, "i": [i] * n, "j": [j] * n, "block": blocks[met], "node": nodes[met]}])
+    return bound
+
+
 def _verify(length: int, percent: int):
-    """Searches the meetings of a partition one after another; its rows are sorted by meeting."""
     def verify(batches):
-        current, nodes, sets, sides = None, [], [], []
+        for (_, i, j), blocks, nodes, texts in _meetings(batches, "text"):
+            sets = [shingles(text.lower().split(), length) for text in texts]
+            found = search(np.array(nodes), sets, np.array(blocks) if i != j else None, percent)
+            yield from batches_of(_LINK, [{"a": [a for a, _ in found], "b": [b for _, b in found]}])
+    return verify
 
-        def links():
-            found = search(np.array(nodes), sets, np.array(sides) if current[1] != current[2] else None, percent)
-            return {"a": [a for a, _ in found], "b": [b for _, b in found]}
 
+def _shared_keys(known):
+    """The keys of each set that may be shared, one row each."""
+    def shared(batches):
         for batch in batches:
-            columns = (batch.column(name).to_pylist() for name in ("hub", "i", "j", "block", "node"))
-            for hub, i, j, block, node, text in zip(*columns, text_rows(batch), strict=True):
-                if current != (hub, i, j):
-                    if len(nodes) > 1:
-                        yield from batches_of(_LINK, [links()])
-                    current, nodes, sets, sides = (hub, i, j), [], [], []
-                values = shingles(text.lower().split(), length)
-                nodes.append(node)
-                sets.append(values)
-                sides.append(block)
-        if len(nodes) > 1:
-            yield from batches_of(_LINK, [links()])
-    return verify
+            lists = batch.column("keys")
+            keys = lists.flatten().to_numpy(zero_copy_only=False)
+            nodes = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False))
+            keep = may_pass(known.value, keys)
+            yield from batches_of(_KEY, [{"node": nodes[keep], "key": keys[keep]}])
+    return shared
+
+
+def _known_rows(known):
+    def rows(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_pass(known.value, batch.column("row").to_numpy(zero_copy_only=False))))
+    return rows
 
 
 def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -193,13 +250,18 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     uses = spark.sparkContext.broadcast(shingle_frequencies(docs, length))
     path = new_workspace(spark, "shingle-sets")
     keyed.mapInArrow(_describe(uses, length, percent),
-                     "doc_id long, row long, n_shingles long, node long, keys array<long>").write.parquet(path)
+                     "doc_id long, row long, n_shingles long, node long, keys array<long>, point binary").write.parquet(path)
     rows = spark.read.parquet(path)
 
-    texts = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("row").alias("row"))
-    keys = rows.join(texts.drop("node"), "row", "left_semi").select("node", F.explode("keys").alias("key"))
-    meetings = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
-    members = (keys.join(meetings, "key").select("hub", "node").distinct())
+    texts = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("row").alias("row"), F.first("point").alias("point"))
+    sets = rows.where("node IS NOT NULL")
+    meetings = (sets.select("node", F.explode("keys").alias("key"))
+                .groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last").drop("last"))
+    met = new_workspace(spark, "shared-shingles")
+    meetings.write.parquet(met)
+    meetings = spark.read.parquet(met)
+    keys = sets.select("node", "keys").mapInArrow(_shared_keys(sieve(meetings, "key", 26)), "node long, key long")
+    members = keys.join(meetings, "key").select("hub", "node").distinct()
     stored = new_workspace(spark, "shingle-meetings")
     members.write.parquet(stored)
     members = spark.read.parquet(stored)
@@ -208,10 +270,16 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     placed = (members.join(blocks, "hub").withColumn("block", F.expr("pmod(xxhash64(node), blocks)").cast("int"))
               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
               .select("hub", "node", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-    searched = (placed.join(texts, "node")
-                .join(keyed.select("row", "text").join(texts, "row", "left_semi").dropDuplicates(["row"]), "row")
-                .select("hub", "i", "j", "block", "node", "text")
-                .repartition(F.col("hub"), F.col("i"), F.col("j")).sortWithinPartitions("hub", "i", "j"))
+    place = ("hub", "i", "j")
+    near = (placed.join(texts.select("node", "point"), "node").repartition(*map(F.col, place)).sortWithinPartitions(*place)
+            .mapInArrow(_bound(percent), "hub long, i int, j int, block int, node long"))
+    survivors = new_workspace(spark, "shingle-survivors")
+    near.join(texts.select("node", "row"), "node").write.parquet(survivors)
+    near = spark.read.parquet(survivors)
+    # Only texts of sets that still have a partner travel.
+    searched = (keyed.select("row", "text").mapInArrow(_known_rows(sieve(near, "row", 24)), "row long, text string")
+                .join(near, "row")
+                .repartition(*map(F.col, place)).sortWithinPartitions(*place))
     links = searched.mapInArrow(_verify(length, percent), "a long, b long")
     roots = connected_components(links)
 
