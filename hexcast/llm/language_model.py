@@ -70,13 +70,14 @@ def descend(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features
     """One adaptive gradient step for the likelihood of some tokens' classes."""
     slope = _probabilities(weights, bias, features)
     slope[np.arange(len(classes)), classes] -= 1
-    for kind in features:
-        order = np.argsort(kind, kind="stable")
-        first = np.flatnonzero(np.r_[True, np.diff(kind[order]) != 0])
-        total = np.add.reduceat(slope[order], first)
-        rows = kind[order[first]]
-        squares[rows] += total * total
-        weights[rows] -= RATE * total / np.sqrt(squares[rows] + 1)
+    each = np.arange(CLASSES)
+    for number, kind in enumerate(features):
+        # One count over (feature, class) places is many times faster than sorting and summing runs.
+        places = ((kind - number * FEATURES) * CLASSES)[:, None] + each
+        total = np.bincount(places.ravel(), slope.ravel(), FEATURES * CLASSES).astype(np.float32).reshape(-1, CLASSES)
+        block = slice(number * FEATURES, (number + 1) * FEATURES)
+        squares[block] += total * total
+        weights[block] -= RATE * total / np.sqrt(squares[block] + 1)
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
