@@ -9,6 +9,8 @@ example after a stop) adds nothing.  Plain Parquet allows one writer at a time.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -68,6 +70,13 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join on ``keys`` in which nulls equal each other; the right side's keys are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_right_{c}" if c in keys else c) for c in right.columns])
+    same = functools.reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def merge_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     """New snapshots whose (series, period_start) is neither stored nor repeated: among repeats
     in ``new`` the one with the smallest ``seq`` wins; stored rows always win."""
@@ -75,11 +84,7 @@ def merge_new(stored: DataFrame, new: DataFrame) -> DataFrame:
         F.min_by(F.struct(*[c for c in new.columns if c not in (*KEY, "period_start")]),
                  F.col("seq")).alias("_r"))
     firsts = keyed.select(*KEY, "period_start", "_r.*")
-    return firsts.join(stored.select(*KEY, "period_start"), [*KEY, "period_start"], "left_anti")
-
-
-# At most this many cell ids are pushed into the store scan as a literal IN filter.
-LOOKBACK_IDS = 10_000
+    return _join_keys(firsts, stored.select(*KEY, "period_start"), [*KEY, "period_start"], "left_anti")
 
 
 def newest_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -87,8 +92,7 @@ def newest_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
 
     Phase 1 reads only the date partitions on or after the new rows' earliest date: a series
     with any stored row there has its newest row there.  Phase 2 looks further back only for the
-    remaining series; when they are few, their cell ids become a literal IN filter so Parquet
-    row-group statistics (files are sorted by cell) skip most of the older files.
+    remaining series.
     """
     series = new.select(*KEY).distinct()
     if not stored.take(1):
@@ -97,18 +101,13 @@ def newest_stored(stored: DataFrame, new: DataFrame) -> DataFrame:
     if earliest is None:
         return _heads(stored.limit(0), series)
     found = _heads(stored.where(F.col("period_date") >= F.lit(earliest)), series)
-    missing = series.join(found.select(*KEY), KEY, "left_anti")
-    few = missing.select("hexagon").distinct().limit(LOOKBACK_IDS + 1).collect()
-    if not few:
-        return found
+    missing = _join_keys(series, found.select(*KEY), KEY, "left_anti")
     older = stored.where(F.col("period_date") < F.lit(earliest))
-    if len(few) <= LOOKBACK_IDS:
-        older = older.where(F.col("hexagon").isin([r.hexagon for r in few]))
     return found.unionByName(_heads(older, missing))
 
 
 def _heads(stored: DataFrame, series: DataFrame) -> DataFrame:
-    return stored.join(series, KEY, "left_semi").groupBy(*KEY).agg(
+    return _join_keys(stored, series, KEY, "left_semi").groupBy(*KEY).agg(
         F.max("period_start").alias("_newest"),
         F.max_by(F.struct(*[t for t, _ in TOTALS]), F.col("period_start")).alias("_seed"))
 
@@ -122,7 +121,7 @@ def prepare_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     newest = newest_stored(stored, new)
     rows = new.withColumn("surge_percent", nan_or_null_to_zero(F.col("surge_percent"))) \
               .withColumn("surge_absolute", nan_or_null_to_zero(F.col("surge_absolute")))
-    rows = rows.join(newest, KEY, "left")
+    rows = _join_keys(rows, newest, KEY, "left")
     seed = {t: F.coalesce(F.col(f"_seed.{t}"), F.lit(0.0)) for t, _ in TOTALS}
     late = F.col("_newest").isNotNull() & (F.col("period_start") < F.col("_newest"))
     later = fill_running_totals(rows.where(~late), seed=seed)
@@ -151,7 +150,7 @@ def append_to_store(spark: SparkSession, store_path: str, new: DataFrame) -> int
     """
     stored = read_store(spark, store_path)
     touched = new.select("service_type", F.to_date("period_start").alias("period_date")).distinct()
-    relevant = stored.join(touched, ["service_type", "period_date"], "left_semi")
+    relevant = _join_keys(stored, touched, ["service_type", "period_date"], "left_semi")
     # The new rows feed the seed lookup and the write; kept so their (possibly expensive)
     # upstream runs once.  Deterministic inputs make lost blocks recomputable.
     fresh = merge_new(relevant, new).persist(StorageLevel.MEMORY_AND_DISK)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,58 +44,44 @@ def stream_envelope_signals(spark: SparkSession, messages: DataFrame, staging_pa
     return spark.read.schema(signals.schema).parquet(staging_path)
 
 
-def stream_bounded_collect(spark: SparkSession, messages: DataFrame, staging_path: str,
-                           checkpoint: str, subject: str = env.DEFAULT_SUBJECT,
-                           max_messages: int | None = None,
-                           timeout_seconds: float | None = None) -> DataFrame:
-    """Stage the flattened rows of a subject's messages until the cap or the timeout.
+def collect_messages(spark: SparkSession, messages: DataFrame, staging_path: str, checkpoint: str,
+                     subject: str = env.DEFAULT_SUBJECT, max_messages: int | None = None,
+                     timeout_seconds: float | None = None) -> tuple[DataFrame, bool]:
+    """Rows of a subject's staged messages, and whether the stream's available input was read to its end.
 
-    With a cap, each micro-batch takes only the messages (in msg_id order) still needed, so the
-    staged messages are exactly the first ``max_messages``; the stream stops once it is full.
+    The first ``max_messages`` are chosen by msg_id over everything staged, whatever order the
+    micro-batches came in; a micro-batch stages no more than it could contribute to them.
     """
-    picked = messages.where(F.col("subject") == subject)
-    schema = "msg_id bigint, position int, row map<string,string>"
+    picked = messages.where(F.col("subject") == subject).select("msg_id", "value")
 
-    consumed_path = f"{staging_path}_consumed"
-
-    def staged_before(batch_id: int) -> int:
-        """Messages taken by earlier micro-batches, valid or not."""
-        try:
-            taken = (spark.read.schema("messages bigint, batch_id bigint").parquet(consumed_path)
-                     .where(F.col("batch_id") < batch_id).agg(F.sum("messages").alias("n")).first())
-        except AnalysisException:
-            return 0
-        return int(taken.n or 0)
+    def first(df: DataFrame) -> DataFrame:
+        return df if max_messages is None else df.orderBy("msg_id").limit(max_messages)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        take = batch.select("msg_id", "value")
-        if max_messages is not None:
-            left = max_messages - staged_before(batch_id)
-            if left <= 0:
-                return
-            take = take.orderBy("msg_id").limit(left)
-        take = take.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(env.envelopes_to_rows(take), staging_path, batch_id)
-            write_batch(take.agg(F.count(F.lit(1)).alias("messages")), consumed_path, batch_id)
-        finally:
-            take.unpersist()
-
-    writer = picked.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
-    waited = 0.0
-    while not query.awaitTermination(0.5):
-        waited += 0.5
-        full = max_messages is not None and staged_before(1 << 62) >= max_messages
-        if full or (timeout_seconds is not None and waited >= timeout_seconds):
-            query.stop()
-            break
+        write_batch(first(batch), staging_path, batch_id)
+
+    query = (picked.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    complete = query.awaitTermination(timeout_seconds) is not False
+    query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
     try:
-        return spark.read.parquet(staging_path).select("msg_id", "position", "row")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        staged = spark.read.schema(picked.schema).parquet(staging_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        staged = spark.createDataFrame([], picked.schema)
+    return env.envelopes_to_rows(first(staged)).select("msg_id", "position", "row"), complete
+
+
+def stream_bounded_collect(spark: SparkSession, messages: DataFrame, staging_path: str,
+                           checkpoint: str, subject: str = env.DEFAULT_SUBJECT,
+                           max_messages: int | None = None,
+                           timeout_seconds: float | None = None) -> DataFrame:
+    """The flattened rows of a subject's first ``max_messages`` messages by msg_id, or of those that
+    arrived within the timeout."""
+    return collect_messages(spark, messages, staging_path, checkpoint, subject, max_messages, timeout_seconds)[0]
 
 
 def stream_incremental_export(spark: SparkSession, log: DataFrame, messages_path: str,

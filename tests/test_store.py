@@ -112,14 +112,15 @@ def test_seed_found_in_older_partitions(spark, scratch):
     rows = snap.store_rows(spark, store).orderBy("hexagon", "period_start").collect()
     assert [(r.hexagon, r.cumulative_surge_percent) for r in rows] == [
         (7, 1.0), (7, 10.0), (7, 13.0), (7, 17.0), (8, 3.0), (8, 7.0)]
-    for many in (True, False):
-        if not many:
-            old = snap.LOOKBACK_IDS
-            snap.LOOKBACK_IDS = 0
-        try:
-            heads = snap.newest_stored(snap.read_store(spark, store),
-                                       _rows(spark, [1.0], [None], start_minute=10 * 192)).collect()
-        finally:
-            if not many:
-                snap.LOOKBACK_IDS = old
-        assert [(h.hexagon, h._seed.cumulative_surge_percent) for h in heads] == [(7, 17.0)]
+    heads = snap.newest_stored(snap.read_store(spark, store),
+                               _rows(spark, [1.0], [None], start_minute=10 * 192)).collect()
+    assert [(h.hexagon, h._seed.cumulative_surge_percent) for h in heads] == [(7, 17.0)]
+
+
+def test_append_twice_with_null_keys(spark, odd, scratch):
+    """Rows without a service type or cell are stored once, however often they are appended."""
+    args = [os.path.join(scratch, name) for name in ("store", "first")]
+    q.backfill_forecast(spark, odd, store_path=args[0], output_path=args[1]).count()
+    once = sorted(map(str, snap.store_rows(spark, args[0]).collect()))
+    q.backfill_forecast(spark, odd, store_path=args[0], output_path=os.path.join(scratch, "second")).count()
+    assert sorted(map(str, snap.store_rows(spark, args[0]).collect())) == once

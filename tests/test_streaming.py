@@ -104,6 +104,16 @@ def test_bounded_collect_cap_and_whole(spark, sf01, scratch):
         sorted(map(tuple, want.select("msg_id", "position").collect()))
 
 
+def test_incomplete_collection_trains_nothing(spark, sf01, scratch):
+    from hexcast.operators import ledger
+    from hexcast.streaming.training import stream_train_elastic_net
+    paths = [os.path.join(scratch, name) for name in ("staged", "checkpoint", "ledger", "runs")]
+    result = stream_train_elastic_net(spark, stream_table(spark, sf01, "envelopes"), *paths, "2026-03-05",
+                                      timeout_seconds=0.001)
+    assert result.first().status == "incomplete"
+    assert ledger.read_ledger(spark, paths[2]).count() == 0 and not os.path.exists(paths[3])
+
+
 def test_incremental_export_exactly_once(spark, sf01, scratch):
     tables = _tables_with(sf01, scratch, "surge_log", 3, "seq")
     args = [os.path.join(scratch, x) for x in ("msgs", "sent", "cursor", "ckpt")]
