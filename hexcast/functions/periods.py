@@ -45,7 +45,7 @@ ISO_TIME = (r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"
 def parse_time(text: Column) -> Column:
     """Parse ISO-8601 text to a UTC timestamp; text with an offset is converted, text without one
     is read as UTC, microseconds are kept.  Unparsable, empty or null text gives null."""
-    return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(F.trim(text)))
+    return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(F.translate(F.trim(text), ",", ".")))
 
 
 def normalize_event_times(df, column: str):

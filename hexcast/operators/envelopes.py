@@ -11,6 +11,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.jsontext import json_object, mark_numbers, unmarked
 from ..functions.numeric import strict_double, strict_int, strict_long
 from ..functions.periods import parse_time
 
@@ -21,14 +22,16 @@ def envelopes_to_rows(messages: DataFrame) -> DataFrame:
     """One (msg_id, position, row) per object element of each message's ``rows`` array.
 
     Messages with invalid JSON, invalid UTF-8 or no ``rows`` array give nothing; non-object
-    elements are skipped and keep their position slot.
+    elements are skipped and keep their position slot.  Numbers keep their digits as written.
     """
     ok = messages.where(F.is_valid_utf8("value"))
-    parsed = ok.select("msg_id", F.from_json("value", "rows array<string>").alias("_e"))
-    items = parsed.select("msg_id", F.posexplode(F.col("_e.rows")).alias("position", "_item"))
-    rows = items.select("msg_id", F.col("position").cast("int"),
-                        F.from_json(F.col("_item"), "map<string,string>").alias("row"))
-    return rows.where(F.col("row").isNotNull())
+    parsed = ok.select("msg_id", F.from_json(json_object(mark_numbers(F.col("value").cast("string"))),
+                                             "rows array<string>").alias("_e"))
+    items = (parsed.select("msg_id", F.posexplode(F.col("_e.rows")).alias("position", "_item"))
+             .where(F.col("_item").startswith("{")))
+    return items.select("msg_id", F.col("position").cast("int"),
+                        F.transform_values(F.from_json(F.col("_item"), "map<string,string>"),
+                                           lambda _, value: unmarked(value)).alias("row"))
 
 
 def _field(row: Column, key: str) -> tuple[Column, Column]:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ..schemas import TRAINING_LEDGER
-from .sizing import broadcast_if_small
 
 
 def as_date(d) -> dt.date:
@@ -40,7 +39,7 @@ def pending_rows(rows: DataFrame, ledger: DataFrame, force: bool = False,
     """Rows whose training date (UTC date of ``time_col``) is not in the ledger, unless forced."""
     if force:
         return rows
-    trained = broadcast_if_small(ledger.select(F.col("train_date").alias("_d")).distinct())
+    trained = ledger.select(F.col("train_date").alias("_d")).distinct()
     return (rows.withColumn("_d", F.to_date(F.col(time_col)))
             .join(trained, "_d", "left_anti").drop("_d"))
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_or_null_to_zero, nan_to_null, strict_int, strict_long
-from .sizing import broadcast_if_small
 from ..functions.periods import (COLLECT_MINUTES, PERIOD_MINUTES, iso_utc, period_seconds,
                                  period_start)
 
@@ -171,12 +170,12 @@ def price_counts(members: DataFrame, catalog: DataFrame, seconds: int = 450) ->
           .select("period_start", "hexagon", F.col("service").alias("service_type"), "ride_requests"))
     gp = (counts.where(F.col("get_prices") > 0)
           .select("period_start", "hexagon", F.col("service").alias("service_category"), "get_prices"))
-    # Types seen with ride requests come from a two-column scan, not from the counts above, so
-    # checking the dimension's size does not run the distinct aggregation twice.
+    # Types seen with ride requests come from a two-column scan, not from the counts above, so the
+    # distinct aggregation does not run twice.
     seen = (members.where(F.col("kind") == "ride_requests")
             .select(F.col("service").alias("service_type")).distinct())
     types = service_types_with_category(catalog, seen)
-    gp_by_type = gp.join(broadcast_if_small(types), "service_category").drop("service_category")
+    gp_by_type = gp.join(types, "service_category").drop("service_category")
     both = rr.join(gp_by_type, ["period_start", "hexagon", "service_type"], "full_outer")
     return both.select("period_start", "hexagon", "service_type",
                        F.coalesce("ride_requests", F.lit(0)).cast("bigint").alias("ride_requests"),

@@ -2,9 +2,9 @@
 
 A task names a series and a period ``[period_start, period_end)`` that may lie off the period
 grid.  Range matching is an equi-join on (series, grid bin) after exploding each task into the
-few bins its period overlaps, followed by the exact range predicate.  Each member or log row
-falls in exactly one bin, so the join emits a small multiple of the matching rows and a hot
-cell is spread over all its bins.
+few bins its period overlaps, followed by the exact range predicate.  Longer periods use longer
+bins, so that none overlaps more than 17.  Each member or log row falls in one bin of every length
+that the tasks use, mostly one, and a hot cell is spread over all its bins.
 """
 
 from __future__ import annotations
@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.jsontext import json_object
 from ..functions.numeric import nan_or_null_to_zero, strict_double, strict_int, strict_long
 from ..functions.periods import iso_utc, parse_time, shift_back
 from .signals import proxy_counts, service_types_with_category
-from .sizing import broadcast_if_small
 
 TASK_COLUMNS = ["hexagon", "service_type", "city_id", "period_start", "period_end",
                 "collect_end", "pc_weight", "ar_weight"]
+REQUIRED_COLUMNS = TASK_COLUMNS[:-2]
 BIN_SECONDS = 450
+#: A period longer than this many bins uses bins that many times as long.
+BINS_PER_PERIOD = 16
 
 
 def _present(m: Column, key: str) -> Column:
@@ -31,15 +34,15 @@ def decode_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
 
     Required: hexagon, service_type, period.from, period.to.  Integers may be JSON integers or
     decimal text; city_id defaults to 0 and each weight to 1.0 when absent.  collect_end is
-    period.collect_duration read as a time, or period_end when absent.  A row whose JSON does not
-    parse, lacks a required field, or holds a value that does not convert is not valid and has
-    every task field null.
+    period.collect_duration read as a time, or period_end when absent; a weight of JSON null stays
+    null.  A row whose text is not one JSON object, lacks a required field, or holds another value
+    that does not convert is not valid and has every task field null.
 
     Three projections: parse the JSON objects, convert each field once, then combine the
     null checks, so no parse or pattern match is repeated per output column.
     """
     others = [c for c in payloads.columns if c != body_col]
-    parsed = payloads.select(*others, F.from_json(F.col(body_col), "map<string,string>").alias("_m"))
+    parsed = payloads.select(*others, F.from_json(json_object(F.col(body_col)), "map<string,string>").alias("_m"))
     parsed = parsed.select(
         *others, "_m",
         F.from_json(F.col("_m")["period"], "map<string,string>").alias("_p"),
@@ -50,10 +53,13 @@ def decode_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     def weight(name: str) -> Column:
         return F.when(weights_given & _present(w, name), strict_double(w[name])).otherwise(F.lit(1.0))
 
+    def converts(name: str) -> Column:
+        return F.coalesce(w[name].isNull() | strict_double(w[name]).isNotNull(), F.lit(True))
+
     typed = parsed.select(
         *others,
         m.isNotNull().alias("_has_m"), p.isNotNull().alias("_has_p"),
-        (~weights_given | w.isNotNull()).alias("_w_ok"),
+        (~weights_given | (w.isNotNull() & converts("pc_weight") & converts("ar_weight"))).alias("_w_ok"),
         strict_long(m["hexagon"]).alias("hexagon"),
         strict_int(m["service_type"]).alias("service_type"),
         F.when(_present(m, "city_id"), strict_int(m["city_id"])).otherwise(F.lit(0)).alias("city_id"),
@@ -66,7 +72,7 @@ def decode_payloads(payloads: DataFrame, body_col: str = "body") -> DataFrame:
     typed = typed.withColumn("collect_end", F.when(F.col("_collect_given"), F.col("_collect"))
                              .otherwise(F.col("period_end")))
     valid = F.col("_has_m") & F.col("_has_p") & F.col("_w_ok")
-    for c in TASK_COLUMNS:
+    for c in REQUIRED_COLUMNS:
         valid = valid & F.col(c).isNotNull()
     checked = typed.withColumn("valid", F.coalesce(valid, F.lit(False)))
     return checked.select(*others, *[F.when(F.col("valid"), F.col(c)).alias(c) for c in TASK_COLUMNS],
@@ -108,23 +114,40 @@ def period_counter_keys(tasks: DataFrame) -> DataFrame:
         F.concat(F.lit("surge:period:mru:hexagons:"), F.col("period_key"), F.lit(":type")).alias("active_key"))
 
 
-def _floor_div(micros: Column, step: int) -> Column:
+def _floor_div(micros: Column, step: Column) -> Column:
     """Exact floor division of microseconds by a step (integer arithmetic, negatives included)."""
-    s = F.lit(step).cast("bigint")
-    return ((micros - F.pmod(micros, s)) / s).cast("bigint")
+    return ((micros - F.pmod(micros, step)) / step).cast("bigint")
+
+
+#: Bin lengths in microseconds; the longest covers 16 bins' worth of any period that a timestamp can hold.
+_BIN_STEPS = [BIN_SECONDS * 1_000_000 * BINS_PER_PERIOD ** level for level in range(8)]
+
+
+def _level(start: Column, end: Column) -> Column:
+    """The first bin length of which a period spans at most 16; null for an empty period."""
+    length = F.unix_micros(end) - F.unix_micros(start)
+    fits = [F.when(length <= F.lit(step * BINS_PER_PERIOD), F.lit(level)) for level, step in enumerate(_BIN_STEPS[:-1])]
+    return F.when(length > 0, F.coalesce(*fits, F.lit(len(_BIN_STEPS) - 1)))
+
+
+def _bins(start: Column, end: Column) -> Column:
+    """The bins overlapped by ``[start, end)``; null for an empty period, which overlaps none."""
+    level = _level(start, end)
+    step = F.element_at(F.array(*[F.lit(step) for step in _BIN_STEPS]), level + 1)
+    numbers = F.sequence(_floor_div(F.unix_micros(start), step), _floor_div(F.unix_micros(end) - F.lit(1), step))
+    return F.transform(numbers, lambda number: F.struct(level.alias("level"), number.alias("number")))
 
 
-def _bins(start: Column, end: Column, seconds: int = BIN_SECONDS) -> Column:
-    """Grid bins (by index) overlapped by ``[start, end)``; an empty period overlaps none."""
-    step = seconds * 1_000_000
-    first = _floor_div(F.unix_micros(start), step)
-    last = _floor_div(F.unix_micros(end) - F.lit(1), step)
-    return F.when(F.unix_micros(end) > F.unix_micros(start), F.sequence(first, last)).otherwise(
-        F.array().cast("array<bigint>"))
+def _bins_of(ts: Column, levels: list[int]) -> Column:
+    """The bin that holds a time, for each bin length in use."""
+    return F.array(*[F.struct(F.lit(level).alias("level"), _floor_div(F.unix_micros(ts), F.lit(_BIN_STEPS[level])).alias("number"))
+                     for level in levels])
 
 
-def _bin_of(ts: Column, seconds: int = BIN_SECONDS) -> Column:
-    return _floor_div(F.unix_micros(ts), seconds * 1_000_000)
+def _levels(tasks: DataFrame) -> list[int]:
+    """The bin lengths that a task set uses; at most eight."""
+    rows = tasks.select(_level(F.col("period_start"), F.col("period_end")).alias("level")).distinct().collect()
+    return sorted(row.level for row in rows if row.level is not None) or [0]
 
 
 def _salts(n: int) -> Column:
@@ -152,7 +175,7 @@ def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame,
         members = members.where((F.col("event_time") >= F.lit(window[0]))
                                 & (F.col("event_time") < F.lit(window[1])))
     types = service_types_with_category(catalog, tasks.select("service_type").distinct())
-    t = tasks.join(broadcast_if_small(types), "service_type", "left")
+    t = tasks.join(types, "service_type", "left")
     keyed = t.select("msg_id", "hexagon", "period_start", "period_end",
                      F.explode(F.array(
                          F.struct(F.lit("ar").alias("grp"), F.col("service_type").alias("service")),
@@ -162,10 +185,9 @@ def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame,
                          F.col("k.grp").alias("grp"), F.col("k.service").alias("service"), "bin",
                          _salts(salt))
     m = (members.where(F.col("kind").isin("requests", "accepts", "ride_requests", "get_prices"))
-         .select("hexagon", "service", "kind", "member", "event_time")
-         .distinct()
-         .select("*", F.when(F.col("kind") == "get_prices", F.lit("gp")).otherwise(F.lit("ar")).alias("grp"),
-                 _bin_of(F.col("event_time")).alias("bin"),
+         .select("hexagon", "service", "kind", "member", "event_time",
+                 F.when(F.col("kind") == "get_prices", F.lit("gp")).otherwise(F.lit("ar")).alias("grp"),
+                 F.explode(_bins_of(F.col("event_time"), _levels(tasks))).alias("bin"),
                  F.pmod(F.xxhash64("member"), F.lit(max(1, salt))).cast("int").alias("salt")))
     matched = (m.join(keyed, ["hexagon", "service", "grp", "bin", "salt"])
                .where((F.col("event_time") >= F.col("period_start")) & (F.col("event_time") < F.col("period_end")))
@@ -191,7 +213,7 @@ def task_interval_join(tasks: DataFrame, log: DataFrame, salt: int = 8) -> DataF
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.sum(F.abs(nan_or_null_to_zero(F.col("surge_percent")))).alias("s"))
                 .select(F.col("hex_id").alias("hexagon"), "service_type", "clickhouse_time", "n", "s",
-                        _bin_of(F.col("clickhouse_time")).alias("bin"),
+                        F.explode(_bins_of(F.col("clickhouse_time"), _levels(tasks))).alias("bin"),
                         F.pmod(F.xxhash64("clickhouse_time"), F.lit(max(1, salt))).cast("int").alias("salt")))
     keyed = (tasks.select("msg_id", "hexagon", "service_type", "period_start", "period_end",
                           F.explode(_bins(F.col("period_start"), F.col("period_end"))).alias("bin"))

@@ -99,13 +99,16 @@ WITH m AS (
     json_type(body, '$.expansion_weight') IS NULL OR json_type(body, '$.expansion_weight') = 'OBJECT' AS w_ok,
     CASE WHEN json_type(body, '$.expansion_weight') IS NULL THEN 1.0 ELSE {_weight('$.expansion_weight.pc_weight')} END AS pc_weight,
     CASE WHEN json_type(body, '$.expansion_weight') IS NULL THEN 1.0 ELSE {_weight('$.expansion_weight.ar_weight')} END AS ar_weight,
+    coalesce(json_type(body, '$.expansion_weight.pc_weight') = 'NULL', false) AS pc_null,
+    coalesce(json_type(body, '$.expansion_weight.ar_weight') = 'NULL', false) AS ar_null,
     body IS NOT NULL AS parsed
   FROM m
 ), v AS (
   SELECT *, CASE WHEN no_collect THEN period_end ELSE collect END AS collect_end,
     coalesce(parsed AND period_ok AND w_ok AND hexagon IS NOT NULL AND service_type IS NOT NULL
       AND city_id IS NOT NULL AND period_start IS NOT NULL AND period_end IS NOT NULL
-      AND (no_collect OR collect IS NOT NULL) AND pc_weight IS NOT NULL AND ar_weight IS NOT NULL, false) AS valid
+      AND (no_collect OR collect IS NOT NULL)
+      AND (pc_weight IS NOT NULL OR pc_null) AND (ar_weight IS NOT NULL OR ar_null), false) AS valid
   FROM t
 )
 SELECT msg_id,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.jsontext import json_object
 from ..functions.periods import parse_time
 from ..operators.tasks import TASK_COLUMNS, decode_payloads
 from ..schemas import SNAPSHOT_COLUMNS, SNAPSHOTS, SURGE_LOG
@@ -123,8 +124,9 @@ def read_task_file(spark: SparkSession, path: str) -> DataFrame:
     """
     use_utc(spark)
     text = spark.read.text(path, wholetext=True)
-    arr = text.select(F.input_file_name().alias("_file"),
-                      F.from_json("value", "array<string>").alias("_a"))
+    # Inside an object, so that text after the array and strings for tasks are told from whole ones.
+    document = json_object(F.concat(F.lit('{"tasks":'), F.col("value"), F.lit("}")))
+    arr = text.select(F.from_json(document, "tasks array<string>")["tasks"].alias("_a"))
     if arr.where(F.col("_a").isNull()).take(1):
         raise ValueError(f"task file is not a JSON array: {path}")
     items = arr.select(F.posexplode("_a").alias("position", "body"))

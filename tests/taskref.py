@@ -65,7 +65,9 @@ def decode(body):
             return None
         pc = to_float(w["pc_weight"]) if "pc_weight" in w else 1.0
         ar = to_float(w["ar_weight"]) if "ar_weight" in w else 1.0
-    fields = (hexagon, stype, city, start, end, collect, pc, ar)
-    if any(f is None for f in fields):
+        if any(to_float(w.get(k, 1.0)) is None and w[k] is not None for k in ("pc_weight", "ar_weight")):
+            return None
+    required = (hexagon, stype, city, start, end, collect)
+    if any(f is None for f in required):
         return None
-    return fields
+    return *required, pc, ar

@@ -66,18 +66,20 @@ def test_scans_are_pruned(spark, sf001):
     assert "PushedFilters: [IsNotNull(demand_signal)]" in scan
 
 
-def test_broadcast_only_after_a_size_check(spark):
-    from hexcast.operators.sizing import broadcast_if_small
-    small = spark.range(10)
-    big = spark.range(50)
-    joined_small = spark.range(1000).join(broadcast_if_small(small, 20), "id")
-    joined_big = spark.range(1000).join(broadcast_if_small(big, 20), "id")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_only_small_sides_are_broadcast(spark):
+    from hexcast.operators.ledger import pending_rows
+    rows = spark.range(1000).selectExpr("timestamp_seconds(id * 86400) AS period_start")
+    ledger = spark.createDataFrame([("1970-01-02",)], "day string").selectExpr("to_date(day) AS train_date")
+
+    def plan():
+        return pending_rows(rows, ledger)._jdf.queryExecution().executedPlan().toString()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     try:
-        assert "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in joined_big._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert pending_rows(rows, ledger).count() == 999
 
 
 def test_jdbc_source_checks_arguments(spark):
