@@ -13,8 +13,6 @@ of all others meets its counts in a join.
 
 from __future__ import annotations
 
-from operator import itemgetter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,7 +29,7 @@ FREQUENT_WORDS = 1 << 17
 #: Tokens of one gradient step, and its rate.
 STEP_TOKENS = 8192
 RATE = 0.3
-_END_OF_ENDING = itemgetter(slice(-3, None))
+_ONES = np.ones(CLASSES, np.float32)
 _START = np.uint64(0x5354415254)
 _COUNT = pa.schema([("word", pa.int64()), ("class", pa.int32()), ("uses", pa.int64())])
 _WEIGHTS = pa.schema([("weights", pa.binary()), ("tokens", pa.int64())])
@@ -42,8 +40,13 @@ _TEXT = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("row", pa.
 def tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and classes of a text's words and its end, which is the empty word."""
     words = [*text.lower().split(), b""]
-    endings = hash_words(list(map(_END_OF_ENDING, words)))
-    return hash_words(words), (endings % np.uint64(CLASSES)).astype(np.int32)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    # Each word's last three bytes as one number, zero before a shorter word's start.
+    letters, ends = np.frombuffer(b"   " + b" ".join(words), np.uint8), np.cumsum(sizes + 1) + 1
+    endings = np.zeros(len(words), np.uint64)
+    for back in range(3):
+        endings |= np.where(sizes > back, letters[ends - back], 0).astype(np.uint64) << np.uint64(8 * back)
+    return hash_words(words), (mix(endings) % np.uint64(CLASSES)).astype(np.int32)
 
 
 def contexts(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -55,29 +58,40 @@ def contexts(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.stack([before[1:] % size, size + mix(before[:-1]) % size, np.uint64(2) * size + pair % size]).astype(np.int64)
 
 
-def _probabilities(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    odds = weights[features[0]]
-    odds += weights[features[1]]
-    odds += weights[features[2]]
+def _odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Logarithms of the classes' odds for each token, at most 0."""
+    odds = np.take(weights, features[0], axis=0)
+    odds += np.take(weights, features[1], axis=0)
+    odds += np.take(weights, features[2], axis=0)
     odds += bias
     odds -= odds.max(axis=1, keepdims=True)
-    np.exp(odds, out=odds)
-    odds /= odds.sum(axis=1, keepdims=True)
     return odds
 
 
+def log_likelihood(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> float:
+    """The sum of the log10 probabilities of the tokens' classes."""
+    odds = _odds(weights, bias, features)
+    chosen = odds[np.arange(len(classes)), classes].astype(np.float64)
+    return float((chosen - np.log(np.exp(odds, out=odds) @ _ONES)).sum() / np.log(10))
+
+
 def descend(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
     """One adaptive gradient step for the likelihood of some tokens' classes."""
-    slope = _probabilities(weights, bias, features)
+    slope = _odds(weights, bias, features)
+    np.exp(slope, out=slope)
+    slope *= (1 / (slope @ _ONES))[:, None]
     slope[np.arange(len(classes)), classes] -= 1
+    slope = slope.astype(np.float64).ravel()
     each = np.arange(CLASSES)
     for number, kind in enumerate(features):
         # One count over (feature, class) places is many times faster than sorting and summing runs.
         places = ((kind - number * FEATURES) * CLASSES)[:, None] + each
-        total = np.bincount(places.ravel(), slope.ravel(), FEATURES * CLASSES).astype(np.float32).reshape(-1, CLASSES)
+        total = np.bincount(places.ravel(), slope, FEATURES * CLASSES).astype(np.float32).reshape(-1, CLASSES)
         block = slice(number * FEATURES, (number + 1) * FEATURES)
         squares[block] += total * total
-        weights[block] -= RATE * total / np.sqrt(squares[block] + 1)
+        total *= np.float32(RATE)
+        total /= np.sqrt(squares[block] + np.float32(1))
+        weights[block] -= total
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -164,9 +178,8 @@ def _score(model):
                 words, classes = tokens(text)
                 features, likely = contexts(words, classes), 0.0
                 for at in range(0, len(words), STEP_TOKENS):
-                    part = classes[at:at + STEP_TOKENS]
-                    chance = _probabilities(weights, bias, features[:, at:at + STEP_TOKENS])[np.arange(len(part)), part]
-                    likely += float(np.log10(np.maximum(chance, 1e-30), dtype=np.float64).sum())
+                    part = slice(at, at + STEP_TOKENS)
+                    likely += log_likelihood(weights, bias, features[:, part], classes[part])
                 place = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
                 found = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
                 out["n_tokens"].append(len(words))
