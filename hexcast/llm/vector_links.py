@@ -4,8 +4,8 @@ Every distinct vector keeps a short list of its nearest others.  Lists start ins
 projections and improve by local joins: the neighbours of a vector, and those whose neighbour it is, are
 compared with each other.  Pairs above the threshold become links on the way.  A list in which every
 neighbour is that near is saturated: it may lack links, so it is enlarged to its whole component, which is
-compared in blocks.  An audit compares a fixed number of vectors with all others; while links are missing,
-the lists double and the descent goes on.
+compared in blocks.  An audit compares a sample of vectors with all others.  While their links are missing,
+the lists double, fresh projections are added and the descent goes on.
 """
 
 from __future__ import annotations
@@ -26,7 +26,11 @@ BLOCK = 512
 #: Random projections for the first lists, and vectors in a projection's block on average.
 PROJECTIONS = 4
 BLOCK_VECTORS = 128
+#: Vectors audited at first, and at most; the sample grows until ``LINKED`` of them have links.
 AUDITED = 256
+MOST_AUDITED = 4096
+LINKED = 128
+#: Mean share of an audited vector's links that the search must find.
 RECALL = 0.98
 _UNIT = pa.schema([("vec_id", pa.int64()), ("node", pa.int64()), ("unit", pa.binary())])
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
@@ -57,7 +61,7 @@ def _normalise(batches):
         yield from batches_of(_UNIT, [{"vec_id": batch.column("vec_id"), "node": batch.column("node"), "unit": units}])
 
 
-def _project(bits: int):
+def _project(bits: int, seed: int):
     """Deals each vector to one block of each projection by the signs of random directions."""
     def project(batches):
         for batch in batches:
@@ -65,9 +69,10 @@ def _project(bits: int):
                 continue
             units = batch.column("unit").to_pylist()
             table = _matrix(units)
-            directions = np.random.default_rng(7).standard_normal((PROJECTIONS, max(1, bits), table.shape[1]))
-            for number, directed in enumerate(directions):
-                code = ((table @ directed.T > 0) << np.arange(max(1, bits))).sum(axis=1) if bits else np.zeros(len(units), int)
+            # Drawn by dimension, so that shorter vectors meet the same directions.
+            directions = np.random.default_rng(seed).standard_normal((table.shape[1], PROJECTIONS, max(1, bits)))
+            for number in range(PROJECTIONS):
+                code = ((table @ directions[:, number] > 0) << np.arange(max(1, bits))).sum(axis=1) if bits else np.zeros(len(units), int)
                 yield from batches_of(_CODE, [{"group": code * PROJECTIONS + number, "node": batch.column("node"),
                                                "floor": np.full(len(units), -1.0), "unit": units}])
     return project
@@ -128,9 +133,20 @@ def _count_links(threshold: float):
     return count
 
 
-def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
-    """All links of ``AUDITED`` vectors, chosen by hash, from comparing them with every vector."""
-    chosen = vectors.orderBy(F.xxhash64(F.lit(5), "node"), "node").limit(AUDITED).select("node", "unit").collect()
+def _audit(vectors: DataFrame, count: int, threshold: float) -> tuple[DataFrame, bool]:
+    """All links of a sample of vectors, and whether enough of them have links to judge a search by."""
+    size = AUDITED
+    while True:
+        links = _all_links(vectors, size, threshold).checkpoint()
+        enough = size >= count or links.select("a").distinct().count() >= LINKED
+        if enough or size >= MOST_AUDITED:
+            return links, enough
+        size *= 4
+
+
+def _all_links(vectors: DataFrame, size: int, threshold: float) -> DataFrame:
+    """All links of ``size`` vectors, chosen by hash, from comparing them with every vector."""
+    chosen = vectors.orderBy(F.xxhash64(F.lit(5), "node"), "node").limit(size).select("node", "unit").collect()
     if not chosen:
         return vectors.sparkSession.createDataFrame([], _PAIRS)
     nodes = np.array([row.node for row in chosen])
@@ -173,12 +189,12 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     size, step = NEIGHBOURS, 0
     bits = max(0, int(np.log2(max(1, count) / BLOCK_VECTORS)))
-    blocks = _by_group(vectors.select("node", "unit").mapInArrow(_project(bits), "group long, node long, floor double, unit binary"), "group")
-    blocks.mapInArrow(_compare(size, threshold), _PAIRS).write.parquet(f"{folder}/pairs/step=0")
     nearest = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    audited = _audit(vectors, threshold).checkpoint()
-    expected = audited.count()
+    audited, enough = _audit(vectors, count, threshold)
+    before = None
     while True:
+        blocks = vectors.select("node", "unit").mapInArrow(_project(bits, step), "group long, node long, floor double, unit binary")
+        _by_group(blocks, "group").mapInArrow(_compare(size, threshold), _PAIRS).write.parquet(f"{folder}/pairs/step={step}")
         for _ in range(ROUNDS):
             pairs = spark.read.parquet(f"{folder}/pairs").groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
             lists = (pairs.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= size)).checkpoint()
@@ -191,18 +207,21 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
             (_by_group(joined.join(known, "node").select("group", "node", "floor", "unit"), "group")
              .mapInArrow(_compare(size, threshold), _PAIRS).write.parquet(f"{folder}/pairs/step={step}"))
         near = spark.read.parquet(f"{folder}/pairs").where(F.col("cosine") >= threshold - 1e-5).select("a", "b").distinct()
-        exact = _exact(near, vectors, threshold)
-        roots = connected_components(exact.union(audited.select("a", "b")))
-        if not expected:
-            break
+        exact = _exact(near, vectors, threshold).checkpoint()
         alone = connected_components(exact)
         a, b = (alone.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root")) for name in "ab")
-        found = (audited.join(a, "a", "left").join(b, "b", "left")
-                 .where(F.coalesce("a_root", "a") == F.coalesce("b_root", "b")).count())
-        if found >= RECALL * expected:
+        found = F.coalesce("a_root", "a") == F.coalesce("b_root", "b")
+        recall = (audited.join(a, "a", "left").join(b, "b", "left").groupBy("a").agg(F.avg(found.cast("double")).alias("share"))
+                  .agg(F.avg("share")).first()[0])
+        # Where links are too rare for the audit, fresh projections must also bring hardly any new ones.
+        linked = 0 if enough else alone.count()
+        settled = enough or before is not None and RECALL * linked <= before
+        if settled and (recall is None or recall >= RECALL):
             break
-        size *= 2
+        before = linked
+        size, step = 2 * size, step + 1
 
+    roots = connected_components(exact.union(audited.select("a", "b")))
     members = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = (members.join(sizes, "root").withColumn("block", F.expr("pmod(xxhash64(node), blocks)").cast("int"))

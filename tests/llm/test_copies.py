@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hexcast.llm import jaccard_join
+from hexcast.llm import jaccard_join, vector_links
 from hexcast.llm.jaccard_join import near_copies
 from hexcast.llm.repeats import remove_repeats
 from hexcast.llm.vector_links import link_vectors
@@ -83,6 +83,23 @@ def test_vector_links_equal_brute_force(spark):
         i: (int(near[i].sum()), labels[i]) for i in range(len(vectors))}
 
 
+def share_of_pairs_found(spark, seed, shared):
+    """Links 40 near pairs among 6,000 random vectors that have a direction in common."""
+    rng = np.random.default_rng(seed)
+    vectors = rng.standard_normal((6000, 64)) + shared * rng.standard_normal(64)
+    noise = rng.standard_normal((40, 64)) * 0.25 * np.linalg.norm(vectors[:40], axis=1, keepdims=True) / 8
+    vectors = np.concatenate([vectors, vectors[:40] + noise])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    component = {row.vec_id: row.component_id for row in link_vectors(table.repartition(4)).collect()}
+    return np.mean([component[a] == component[b] for a, b in np.argwhere(np.triu(unit @ unit.T >= 0.95, 1))])
+
+
+def test_rare_links_are_found_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK_VECTORS", 4)
+    assert share_of_pairs_found(spark, 4, 0) > 0.96
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(docs).count() == remove_repeats(docs).count() == 0
