@@ -21,8 +21,9 @@ from .words import batches_of
 
 NEIGHBOURS = 6
 ROUNDS = 3
-#: Vectors compared at once; larger groups are split.
+#: Vectors compared at once; larger groups are split by up to ``SPLITS`` random directions at a time.
 BLOCK = 512
+SPLITS = 8
 #: Random projections for the first lists, and vectors in a projection's block on average.
 PROJECTIONS = 4
 BLOCK_VECTORS = 128
@@ -34,7 +35,8 @@ LINKED = 128
 RECALL = 0.98
 _UNIT = pa.schema([("vec_id", pa.int64()), ("node", pa.int64()), ("unit", pa.binary())])
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("cosine", pa.float64())])
-_CODE = pa.schema([("group", pa.int64()), ("node", pa.int64()), ("floor", pa.float64()), ("unit", pa.binary())])
+_CODE = pa.schema([("group", pa.int64()), ("node", pa.int64())])
+_PLACE = pa.schema([("group", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("places", pa.list_(pa.float64()))])
 _DEGREE = pa.schema([("node", pa.int64()), ("links", pa.int64())])
 _PAIRS = "a long, b long, cosine double"
 
@@ -73,17 +75,57 @@ def _project(bits: int, seed: int):
             directions = np.random.default_rng(seed).standard_normal((table.shape[1], PROJECTIONS, max(1, bits)))
             for number in range(PROJECTIONS):
                 code = ((table @ directions[:, number] > 0) << np.arange(max(1, bits))).sum(axis=1) if bits else np.zeros(len(units), int)
-                yield from batches_of(_CODE, [{"group": code * PROJECTIONS + number, "node": batch.column("node"),
-                                               "floor": np.full(len(units), -1.0), "unit": units}])
+                yield from batches_of(_CODE, [{"group": code * PROJECTIONS + number, "node": batch.column("node")}])
     return project
 
 
-def _groups(batches, names: tuple[str, ...], limit: int | None):
-    """Yields the columns of each run of equal first values, in parts of at most ``limit`` rows."""
+def _place(seed: int):
+    """Each vector's places along the random directions of its group's projection."""
+    def place(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = _matrix(batch.column("unit").to_pylist())
+            directions = np.random.default_rng([seed, 1]).standard_normal((table.shape[1], PROJECTIONS * SPLITS))
+            places = (table @ directions).reshape(len(table), PROJECTIONS, SPLITS)
+            chosen = np.array(batch.column("group").to_pylist()) % PROJECTIONS
+            yield from batches_of(_PLACE, [{"group": batch.column("group"), "node": batch.column("node"), "size": batch.column("size"),
+                                            "places": list(places[np.arange(len(table)), chosen])}])
+    return place
+
+
+def _fitting(groups: DataFrame, vectors: DataFrame, seed: int) -> DataFrame:
+    """``groups`` (group, node) with each group above ``BLOCK`` vectors split around its own mean until all parts fit."""
+    fitting = None
+    while True:
+        groups = groups.checkpoint()
+        large = groups.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > BLOCK).checkpoint()
+        small = groups.join(large, "group", "left_anti")
+        if large.isEmpty():
+            return groups if fitting is None else fitting.union(groups)
+        fitting = small if fitting is None else fitting.union(small)
+        seed += 1 << 20
+        placed = (groups.join(large, "group").join(vectors.select("node", "unit"), "node").select("group", "node", "size", "unit")
+                  .mapInArrow(_place(seed), "group long, node long, size long, places array<double>").checkpoint())
+        each = [F.col("places")[i] for i in range(SPLITS)]
+        middles = placed.groupBy("group").agg(F.array(*map(F.avg, each)).alias("middles"),
+                                              F.array(*(F.max(place) - F.min(place) for place in each)).alias("widths"))
+        bits = F.ceil(F.log2(F.col("size") / BLOCK_VECTORS))
+        # Vectors that are equal but for rounding can't be told apart by place; their hashes deal them.
+        above = [F.when(F.col("widths")[i] > 1e-9, place > F.col("middles")[i])
+                 .otherwise(F.pmod(F.xxhash64("node", "group", F.lit(i)), F.lit(2)) == 1) for i, place in enumerate(each)]
+        part = F.xxhash64("group", *(F.when(bits > i, side) for i, side in enumerate(above)))
+        # A part keeps its group's projection, so that different projections split alike groups differently.
+        groups = (placed.join(middles, "group")
+                  .select((part - F.pmod(part, F.lit(PROJECTIONS)) + F.pmod("group", F.lit(PROJECTIONS))).alias("group"), "node"))
+
+
+def _groups(batches, names: tuple[str, ...]):
+    """Yields the columns of each run of equal first values."""
     held: list[list] = [[] for _ in names]
     for batch in batches:
         for row in zip(*(batch.column(name).to_pylist() for name in names), strict=True):
-            if held[0] and (row[0] != held[0][0] or limit and len(held[0]) >= limit):
+            if held[0] and row[0] != held[0][0]:
                 yield held
                 held = [[] for _ in names]
             for column, value in zip(held, row, strict=True):
@@ -96,7 +138,7 @@ def _compare(size: int, threshold: float):
     """For each group member: nearer neighbours than its list holds, and one link above the threshold."""
     def compare(batches):
         out: list[tuple] = []
-        for _, nodes, floors, units in _groups(batches, ("group", "node", "floor", "unit"), BLOCK):
+        for _, nodes, floors, units in _groups(batches, ("group", "node", "floor", "unit")):
             nodes, first = np.unique(np.array(nodes), return_index=True)
             if len(nodes) < 2:
                 continue
@@ -123,7 +165,7 @@ def _count_links(threshold: float):
     """Exact links of each member of a block pair, weighted by the copies of the other vector."""
     def count(batches):
         for _, nodes, blocks, lows, highs, copies, units in _groups(
-                batches, ("group", "node", "block", "i", "j", "copies", "unit"), None):
+                batches, ("group", "node", "block", "i", "j", "copies", "unit")):
             table, copies, blocks = _matrix(units), np.array(copies), np.array(blocks)
             near = table @ table.T >= threshold
             np.fill_diagonal(near, False)
@@ -193,8 +235,9 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
     audited, enough = _audit(vectors, count, threshold)
     before = None
     while True:
-        blocks = vectors.select("node", "unit").mapInArrow(_project(bits, step), "group long, node long, floor double, unit binary")
-        _by_group(blocks, "group").mapInArrow(_compare(size, threshold), _PAIRS).write.parquet(f"{folder}/pairs/step={step}")
+        blocks = _fitting(vectors.select("node", "unit").mapInArrow(_project(bits, step), "group long, node long"), vectors, step)
+        members = blocks.join(vectors, "node").select("group", "node", F.lit(-1.0).alias("floor"), "unit")
+        _by_group(members, "group").mapInArrow(_compare(size, threshold), _PAIRS).write.parquet(f"{folder}/pairs/step={step}")
         for _ in range(ROUNDS):
             pairs = spark.read.parquet(f"{folder}/pairs").groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
             lists = (pairs.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= size)).checkpoint()
@@ -204,7 +247,7 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
                       .union(lists.select(F.col("a").alias("group"), F.col("a").alias("node"))).distinct())
             known = vectors.select("node", "unit").join(floors, "node", "left").withColumn("floor", F.coalesce("floor", F.lit(-1.0)))
             step += 1
-            (_by_group(joined.join(known, "node").select("group", "node", "floor", "unit"), "group")
+            (_by_group(_fitting(joined, vectors, step).join(known, "node").select("group", "node", "floor", "unit"), "group")
              .mapInArrow(_compare(size, threshold), _PAIRS).write.parquet(f"{folder}/pairs/step={step}"))
         near = spark.read.parquet(f"{folder}/pairs").where(F.col("cosine") >= threshold - 1e-5).select("a", "b").distinct()
         exact = _exact(near, vectors, threshold).checkpoint()

@@ -100,6 +100,10 @@ def test_rare_links_are_found_in_small_blocks(spark, monkeypatch):
     assert share_of_pairs_found(spark, 4, 0) > 0.96
 
 
+def test_links_are_found_beside_a_common_direction(spark):
+    assert share_of_pairs_found(spark, 5, 1.5) > 0.96
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copies(docs).count() == remove_repeats(docs).count() == 0
