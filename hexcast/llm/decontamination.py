@@ -1,10 +1,12 @@
 """Benchmark items that occur in training texts, by an inverted index with block maxima.
 
-Benchmark items are cut into parts of at most 64 words and indexed with BM25 impacts, as shares of the
-part's score for itself.  Every training text is cut into overlapping passages that hold any such part
+An item of more than 64 words is known by its answer and the sentences before it: a text may quote its
+background without giving it away.  Items are cut into parts of at most 64 words and indexed with BM25
+impacts, as shares of the part's score for itself.  Every training text is cut into overlapping passages that hold any such part
 whole, and each passage is a query for all parts above a share.  A passage is given up as soon as the
 largest impacts of its words can't reach it, then every block of parts whose maxima can't; only the rest
-is scored.  A retrieved part counts once its question and its answer both lie in the passage.
+is scored.  A retrieved part counts once its words of the question and of the answer lie in the passage,
+and an item is found once all its parts count in neighbouring passages.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from .words import Spans, batches_of, hash_words, text_rows
 
 PART_WORDS = 64
+#: Words, at least, by which an item of more than one part is known.
+CLUE_WORDS = 16
 #: Items indexed and broadcast at a time; more items take further passes over the texts.
 ITEMS_PER_PASS = 20_000
 _SHINGLE = 5
@@ -38,18 +42,27 @@ def plain_words(text: str) -> list[bytes]:
 
 
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
-    """An item's last sentence is its answer; an item of one sentence is all question."""
+    """An item's last sentence is its answer; an item of one sentence is all question.
+
+    The question of a long item is the sentences just before the answer, as many as make it known.
+    """
     sentences = [words for part in _SENTENCE.split(text) if (words := plain_words(part))]
     if len(sentences) < 2:
         return (sentences or [[]])[0], []
-    return [word for words in sentences[:-1] for word in words], sentences[-1]
+    *before, answer = sentences
+    if sum(map(len, sentences)) > PART_WORDS:
+        question = before.pop()
+        while before and len(question) + len(answer) < CLUE_WORDS:
+            question = before.pop() + question
+        return question, answer
+    return [word for words in before for word in words], answer
 
 
 class Part:
     """Up to ``PART_WORDS`` words of an item, and how far a passage covers them."""
 
-    def __init__(self, item: int, question: list[bytes], answer: list[bytes]):
-        self.item, self.words = item, question + answer
+    def __init__(self, item: int, question: list[bytes], answer: list[bytes], first: bool = True, last: bool = True):
+        self.item, self.words, self.first, self.last = item, question + answer, first, last
         self.size = min(_SHINGLE, max(1, len(question)))
         self.question = Spans(hash_words(question)).windows(self.size) if question else np.zeros(0, np.uint64)
         self.answer = frozenset(answer)
@@ -68,12 +81,12 @@ def cut_items(items: list[tuple[int, str]]) -> list[Part]:
     parts = []
     for item, text in items:
         question, answer = question_and_answer(text)
-        if len(question) + len(answer) <= PART_WORDS:
-            cuts = [(question, answer)]
-        else:
-            words = question + answer
-            cuts = [(words[at:at + PART_WORDS], []) for at in range(0, max(1, len(words) - PART_WORDS // 2), PART_WORDS)]
-        parts += [Part(item, *cut) for cut in cuts if cut[0] or cut[1]]
+        size = len(question) + len(answer)
+        last = max(0, size - PART_WORDS)
+        for at in [*range(0, last, PART_WORDS), last] if size else []:
+            end = at + PART_WORDS
+            parts.append(Part(item, question[at:end], answer[max(0, at - len(question)):max(0, end - len(question))],
+                              at == 0, at == last))
     return parts
 
 
@@ -149,12 +162,22 @@ class Index:
     def search(self, text: str, overlap: float):
         """Yields (item, first word of the passage, score, question and answer overlap)."""
         words = plain_words(text)
+        found: dict[int, tuple] = {}
         for start, blocks in self.open_blocks(self.numbers(words)):
             end = start + 2 * PART_WORDS
             for part, score in self.retrieve(self.numbers(words[start:end]), blocks):
                 question, answer = self.parts[part].overlap(words[start:end])
-                if question >= overlap and answer >= overlap:
-                    yield self.parts[part].item, start, score, question, answer
+                if question < overlap or answer < overlap:
+                    continue
+                hit = (start, score, question, answer)
+                if not self.parts[part].first:
+                    if part - 1 not in found or start - found[part - 1][0] > 2 * PART_WORDS:
+                        continue
+                    first, *least = found[part - 1][1]
+                    hit = (first, *map(min, hit[1:], least))
+                found[part] = start, hit
+                if self.parts[part].last:
+                    yield self.parts[part].item, *hit
 
 
 def _indexes(benchmark: DataFrame, share: float):

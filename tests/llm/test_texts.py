@@ -24,6 +24,17 @@ def test_benchmark_items_are_found_in_any_case_and_place(spark):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_are_known_by_question_and_answer(spark):
+    background = " ".join(f"Fact {i} of the harbour says that crane{i} lifts load{i}." for i in range(8))
+    end = "Which of the northern harbour cranes was painted green after the great storm? The smallest crane by the old customs house."
+    long_answer = " ".join(f"reason{i}" for i in range(90))
+    docs = spark.createDataFrame([(1, f"{background} {end}"), (2, background), (3, f"So: {end} Indeed."), (4, f"Why so? {long_answer}"),
+                                  (5, long_answer[:500])], "doc_id long, text string")
+    items = spark.createDataFrame([(7, f"{background} {end}"), (8, f"Why so? {long_answer}.")], "item_id long, text string")
+    assert sorted((row.doc_id, row.item_id) for row in find_benchmark_items(docs, items).collect()) == [(1, 7), (3, 7), (4, 8)]
+    assert [row.doc_id for row in drop_contaminated(docs, items).orderBy("doc_id").collect()] == [2, 5]
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(data_root(), "sf0.1")
     labels = queries.table(spark, folder, "labels").select("doc_id", "toxic")
