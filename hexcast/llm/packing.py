@@ -3,7 +3,8 @@
 Texts longer than a sequence give full sequences and a rest.  The rests of a bounded pool are dealt
 to windows by multiway differencing (Karmarkar and Karp): every rest starts as a partial partition
 of its own, and the two most uneven ones merge with their imbalances opposed until one is left.
-The windows end up nearly equal; where one exceeds the capacity, the pool gets one window more.
+The windows end up nearly equal; where one exceeds the capacity, the pool gets one window more.  Once that
+would leave much padding, overfull windows are cut at their capacity and the excess fills the others.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from .words import batches_of, text_rows
 
 #: Rests are pooled until they fill this many windows; a pool is packed at once.
 POOL_WINDOWS = 96
+#: One window in so many may be added to a pool before rests are cut.
+SPARE = 32
 _SCHEMA = pa.schema([(name, pa.int64()) for name in (
     "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")])
 
@@ -45,13 +48,40 @@ def balance(sizes: list[int], windows: int) -> list[list[int]]:
 
 
 def pack_pool(sizes: list[int], capacity: int) -> list[list[int]]:
-    """Groups of item numbers, none above ``capacity``; every size must fit by itself."""
+    """Groups of item numbers, none above ``capacity``; an item that was cut is in several groups."""
+    return [[item for item, _, _ in group] for group in pack_pieces(sizes, capacity)]
+
+
+def pack_pieces(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
+    """Groups of pieces (item number, start, end) that hold every item whole, none above ``capacity``."""
     windows = max(1, -(-sum(sizes) // capacity))
+    most = windows + max(1, windows // SPARE)
     while True:
         groups = balance(sizes, windows)
-        if all(sum(sizes[i] for i in group) <= capacity for group in groups):
-            return [group for group in groups if group]
+        rooms = [capacity - sum(sizes[item] for item in group) for group in groups]
+        if min(rooms, default=0) >= 0 or windows == most:
+            break
         windows += 1
+    packed = [[(item, 0, sizes[item]) for item in group] for group in groups]
+    excess = []
+    for number, group in enumerate(packed):
+        while rooms[number] < 0:
+            item, start, end = group.pop(max(range(len(group)), key=lambda i: group[i][2]))
+            cut = max(start, end + rooms[number])
+            excess.append((item, cut, end))
+            rooms[number] += end - cut
+            if cut > start:
+                group.append((item, start, cut))
+    # The windows hold all items together, so there is always room left for the next piece or a part of it.
+    excess.sort(key=lambda piece: piece[1] - piece[2])
+    for item, start, end in excess:
+        while start < end:
+            number = max(range(len(rooms)), key=rooms.__getitem__)
+            cut = min(end, start + rooms[number])
+            packed[number].append((item, start, cut))
+            rooms[number] -= cut - start
+            start = cut
+    return [group for group in packed if group]
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 4096) -> DataFrame:
@@ -74,16 +104,17 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
             out: dict[str, list] = {field.name: [] for field in _SCHEMA}
             for group in groups:
                 offset = 0
-                for piece in group:
-                    for name, value in zip(out, (*piece, sequence, offset), strict=True):
+                for doc, start, part, total in group:
+                    for name, value in zip(out, (doc, start, len(part) // 4, zlib.crc32(part), total, sequence, offset), strict=True):
                         out[name].append(value)
-                    offset += piece[2]
+                    offset += len(part) // 4
                 sequence += 1
             return out
 
         def packed() -> dict:
-            return rows([[pool[i] for i in group]
-                         for group in pack_pool([piece[2] for piece in pool], capacity)])
+            groups = pack_pieces([len(part) // 4 for _, _, part, _ in pool], capacity)
+            return rows([[(pool[i][0], pool[i][1] + start, pool[i][2][4 * start:4 * end], pool[i][3])
+                          for i, start, end in group] for group in groups])
 
         for batch in batches:
             full = []
@@ -92,12 +123,12 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     part = ids[4 * start:4 * (start + capacity)]
-                    piece = (doc, start, len(part) // 4, zlib.crc32(part), total)
-                    if piece[2] == capacity:
-                        full.append([piece])
+                    if len(part) == 4 * capacity:
+                        full.append([(doc, start, part, total)])
                         continue
-                    pool.append(piece)
-                    pooled += piece[2]
+                    # A copy, so that the pool doesn't hold the ids of whole texts.
+                    pool.append((doc, start, bytes(part), total))
+                    pooled += len(part) // 4
                     if pooled >= POOL_WINDOWS * capacity:
                         yield from batches_of(_SCHEMA, [packed()])
                         pool, pooled = [], 0

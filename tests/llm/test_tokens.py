@@ -5,7 +5,7 @@ import pytest
 
 from hexcast.llm.encoding import encoder, tokenizer_path
 from hexcast.llm.packed_ids import pack, unpack
-from hexcast.llm.packing import pack_pool, pack_sequences
+from hexcast.llm.packing import pack_pieces, pack_pool, pack_sequences
 from hexcast.llm.token_counts import count_tokens
 from hexcast.llm.token_files import read_token_files, write_token_files
 
@@ -85,3 +85,13 @@ def test_pools_are_packed_tightly():
     assert sorted(i for group in groups for i in group) == list(range(800))
     assert all(sum(sizes[i] for i in group) <= 4096 for group in groups)
     assert sum(sizes) >= 0.97 * 4096 * len(groups)
+
+
+def test_large_rests_are_cut_to_fill_windows():
+    groups = pack_pieces([2500] * 157, 4096)
+    assert all(sum(end - start for _, start, end in group) <= 4096 for group in groups)
+    assert 157 * 2500 >= 0.95 * 4096 * len(groups)
+    pieces = sorted(piece for group in groups for piece in group)
+    for item in range(157):
+        cuts = [(start, end) for i, start, end in pieces if i == item]
+        assert [0, *(end for _, end in cuts)] == [*(start for start, _ in cuts), 2500]
