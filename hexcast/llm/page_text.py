@@ -22,7 +22,7 @@ from .words import batches_of, text_rows
 BLOCKS = frozenset("""html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr
 td th caption blockquote pre figure figcaption header footer nav aside form fieldset address details summary menu""".split())
 #: Elements whose text is never shown as prose.
-SILENT = frozenset("head title script style noscript template svg math iframe object select option textarea button canvas".split())
+SILENT = frozenset("head title script style noscript template svg annotation annotation-xml iframe object select option textarea button canvas".split())
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of the key's kind ends where one of these starts.

@@ -58,6 +58,7 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
 def test_page_text(spark):
     pages = [(1, "<nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><p>One\n two<p>Three</article><footer>Imprint</footer>", "A & B\nOne two\nThree"),
              (2, None, ""), (3, "", ""), (4, "<script>var a = '<p>no</p>'</script>", ""), (5, "plain text", "plain text"),
+             (7, "<article><p>So <math><semantics><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></semantics></math> holds.</p></article>", "So a=2 holds."),
              (6, "<div id=content><p>Yes.</p><div class=comments><p>A reader's comment.</p></div></div>", "Yes.")]
     table = spark.createDataFrame([(i, "u", html) for i, html, _ in pages], "page_id long, url string, html string")
     assert {row.page_id: (row.text, row.n_chars) for row in extract_text(table).collect()} == {
