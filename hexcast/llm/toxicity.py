@@ -1,10 +1,10 @@
-"""Toxicity of texts by a weighted pattern grammar over clauses.
+"""Toxicity of texts by learned word weights, summed over clauses.
 
-Small transducers read the words of a clause: one marks insults, one threats, one the person addressed,
-one negation, one reported speech.  Their composition turns each clause into the weight of what it says
-and how it says it: outright, at somebody, denied or quoted.  A text's score depends on these clause
-weights, not on single words.  The insult transducer accepts whole words and word beginnings, so it also
-knows inflected and compound forms; its entries and all weights are learned from labelled texts.
+Each clause sums the weights of its insults.  The sums count apart where the clause also addresses a person,
+negates or reports speech, and threats count where a person is addressed.  These marks hold for the whole
+clause: the order of its words and what exactly a negation refers to don't count.  An insult entry is a whole
+word or a word's beginning, so inflected and compound forms are known too; the entries and all weights are
+learned from labelled texts.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ NEGATIONS = frozenset("not no never isn't aren't nicht kein keine nie ne pas jam
 REPORTS = frozenset("said says wrote quoted called sagte sagt schrieb dit disait écrit dijo dice escribió".split())
 THREATS = frozenset("kill hurt destroy beat töten umbringen schlagen tuer frapper matar golpear".split())
 
-#: Lengths of the word beginnings that may become entries of the insult transducer.
+#: Lengths of the word beginnings that may become entries of the insult lexicon.
 BEGINNINGS = range(4, 9)
 LEXICON_SIZE = 20_000
 _CACHED_WORDS = 500_000
@@ -43,7 +43,7 @@ def patterns(word: str) -> list[str]:
 
 @dataclass
 class Grammar:
-    """The insult transducer's weights, and the weights of a text's clause sums."""
+    """The insult lexicon's weights, and the weights of a text's clause sums."""
 
     insults: dict[str, float]
     weights: np.ndarray
