@@ -6,8 +6,8 @@ Within its class a word has indicator features alone; their maximum-entropy solu
 frequency, so that factor is counted and not descended to.  Both factors sum to one over all words and
 one unseen word in each class.
 
-Every task descends the gradient over the texts that it reads, and the tasks' weights are averaged in a
-tree.  Word counts cover all training texts: the most frequent words are broadcast, and what a text holds
+Every task descends the gradient over the texts that it reads.  Each feature's weights are averaged over the
+tasks by its uses there, and further rounds start from these means.  Word counts cover all training texts: the most frequent words are broadcast, and what a text holds
 of all others meets its counts in a join.
 """
 
@@ -22,8 +22,9 @@ from ..session import new_workspace
 from .words import batches_of, hash_words, mix, text_rows
 
 CLASSES = 64
-#: Rows of weights for each of the three kinds of features.
-FEATURES = 4096
+#: Least and most rows of weights for each of the three kinds of features; between, one for four known words.
+FEATURES = 1 << 12, 1 << 16
+ROUNDS = 3
 #: The most frequent words whose counts are broadcast (2 MB, whatever the corpus holds).
 FREQUENT_WORDS = 1 << 17
 #: Tokens of one gradient step, and its rate.
@@ -32,7 +33,7 @@ RATE = 0.3
 _ONES = np.ones(CLASSES, np.float32)
 _START = np.uint64(0x5354415254)
 _COUNT = pa.schema([("word", pa.int64()), ("class", pa.int32()), ("uses", pa.int64())])
-_WEIGHTS = pa.schema([("weights", pa.binary()), ("tokens", pa.int64())])
+_WEIGHTS = pa.schema([("row", pa.int32()), ("uses", pa.int64()), ("weights", pa.binary())])
 _TEXT = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("row", pa.int64()), ("n_tokens", pa.int64()),
                    ("known", pa.int64()), ("words_log", pa.float64()), ("classes_log", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
@@ -49,12 +50,12 @@ def tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(words), (mix(endings) % np.uint64(CLASSES)).astype(np.int32)
 
 
-def contexts(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The three feature rows of each token."""
+def contexts(words: np.ndarray, classes: np.ndarray, rows: int) -> np.ndarray:
+    """The three feature rows of each token, out of ``rows`` for each kind."""
     before = np.r_[_START, _START, words[:-1]]
     endings = np.r_[CLASSES, CLASSES, classes[:-1]].astype(np.uint64)
     pair = mix(endings[1:] * np.uint64(CLASSES + 1) + endings[:-1] + np.uint64(1))
-    size = np.uint64(FEATURES)
+    size = np.uint64(rows)
     return np.stack([before[1:] % size, size + mix(before[:-1]) % size, np.uint64(2) * size + pair % size]).astype(np.int64)
 
 
@@ -83,15 +84,15 @@ def descend(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features
     slope[np.arange(len(classes)), classes] -= 1
     slope = slope.astype(np.float64).ravel()
     each = np.arange(CLASSES)
-    for number, kind in enumerate(features):
+    for kind in features:
+        rows, place = np.unique(kind, return_inverse=True)
         # One count over (feature, class) places is many times faster than sorting and summing runs.
-        places = ((kind - number * FEATURES) * CLASSES)[:, None] + each
-        total = np.bincount(places.ravel(), slope, FEATURES * CLASSES).astype(np.float32).reshape(-1, CLASSES)
-        block = slice(number * FEATURES, (number + 1) * FEATURES)
-        squares[block] += total * total
+        places = (place * CLASSES)[:, None] + each
+        total = np.bincount(places.ravel(), slope, len(rows) * CLASSES).astype(np.float32).reshape(-1, CLASSES)
+        squares[rows] += total * total
         total *= np.float32(RATE)
-        total /= np.sqrt(squares[block] + np.float32(1))
-        weights[block] -= total
+        total /= np.sqrt(squares[rows] + np.float32(1))
+        weights[rows] -= total
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -120,53 +121,59 @@ def _count_rows(parts):
     yield from batches_of(_COUNT, [{"word": words.view(np.int64), "class": classes, "uses": uses}])
 
 
-def _train(bias):
+def _train(start):
     def train(batches):
-        weights = np.zeros((3 * FEATURES, CLASSES), np.float32)
-        squares, seen, waiting, size = np.zeros_like(weights), 0, [], 0
+        weights, bias = start.value[0].copy(), start.value[1]
+        squares, uses, waiting, size = np.zeros_like(weights), np.zeros(len(weights), np.int64), [], 0
 
         def step():
             features = np.concatenate([part for part, _ in waiting], axis=1)
             classes = np.concatenate([part for _, part in waiting])
+            np.add.at(uses, features.ravel(), 1)
             for at in range(0, len(classes), STEP_TOKENS):
-                descend(weights, squares, bias.value, features[:, at:at + STEP_TOKENS], classes[at:at + STEP_TOKENS])
+                descend(weights, squares, bias, features[:, at:at + STEP_TOKENS], classes[at:at + STEP_TOKENS])
 
         for batch in batches:
             for text in text_rows(batch):
                 words, classes = tokens(text)
-                waiting.append((contexts(words, classes), classes))
+                waiting.append((contexts(words, classes, len(weights) // 3), classes))
                 size += len(classes)
                 if size >= STEP_TOKENS:
                     step()
-                    seen, waiting, size = seen + size, [], 0
+                    waiting, size = [], 0
         if waiting:
             step()
-        if seen + size:
-            yield from batches_of(_WEIGHTS, [{"weights": [(weights * (seen + size)).tobytes()], "tokens": [seen + size]}])
+        used = np.flatnonzero(uses)
+        for at in range(0, len(used), STEP_TOKENS):
+            rows = used[at:at + STEP_TOKENS]
+            yield from batches_of(_WEIGHTS, [{"row": rows, "uses": uses[rows], "weights": [row.tobytes() for row in weights[rows]]}])
     return train
 
 
-def _sum_weights(batches):
-    total, seen = None, 0
+def _sum_rows(batches):
+    """Sums of the tasks' weights for each feature row."""
+    sums: dict[int, list] = {}
     for batch in batches:
-        for weights, count in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            part = np.frombuffer(weights, np.float32)
-            total, seen = part.copy() if total is None else total + part, seen + count
-    if total is not None:
-        yield from batches_of(_WEIGHTS, [{"weights": [total.tobytes()], "tokens": [seen]}])
-
-
-def _average(parts: DataFrame) -> np.ndarray:
-    """The mean of the tasks' weights by their tokens; at most 16 partial sums reach the driver."""
-    schema = "weights binary, tokens long"
-    parts = parts.checkpoint()
-    while (count := parts.count()) > 16:
-        parts = parts.repartition(-(-count // 16)).mapInArrow(_sum_weights, schema).checkpoint()
-    rows = parts.collect()
-    if not rows:
-        return np.zeros((3 * FEATURES, CLASSES), np.float32)
-    total = np.sum([np.frombuffer(row.weights, np.float32) for row in rows], axis=0)
-    return (total / sum(row.tokens for row in rows)).reshape(-1, CLASSES).astype(np.float32)
+        for row, uses, weights in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            total = sums.setdefault(row, [0, np.zeros(CLASSES)])
+            total[0] += uses
+            total[1] += np.frombuffer(weights, np.float32).astype(float) * uses
+    if sums:
+        yield from batches_of(_WEIGHTS, [{"row": list(sums), "uses": [uses for uses, _ in sums.values()],
+                                          "weights": [(total / uses).astype(np.float32).tobytes() for uses, total in sums.values()]}])
+
+
+def _fit(training: DataFrame, bias: np.ndarray, size: int) -> np.ndarray:
+    """Weights after ``ROUNDS`` rounds; each starts from the mean of the last, by the uses of each row."""
+    context, schema = training.sparkSession.sparkContext, "row int, uses long, weights binary"
+    weights = np.zeros((3 * size, CLASSES), np.float32)
+    for _ in range(ROUNDS):
+        start = context.broadcast((weights, bias))
+        means = training.mapInArrow(_train(start), schema).repartition(F.col("row")).mapInArrow(_sum_rows, schema).toArrow()
+        weights = weights.copy()
+        if means.num_rows:
+            weights[means["row"].to_numpy()] = np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32).reshape(-1, CLASSES)
+    return weights
 
 
 def _score(model):
@@ -176,7 +183,7 @@ def _score(model):
             out: dict[str, list] = {name: [] for name in _TEXT.names[3:]}
             for text in text_rows(batch):
                 words, classes = tokens(text)
-                features, likely = contexts(words, classes), 0.0
+                features, likely = contexts(words, classes, len(weights) // 3), 0.0
                 for at in range(0, len(words), STEP_TOKENS):
                     part = slice(at, at + STEP_TOKENS)
                     likely += log_likelihood(weights, bias, features[:, part], classes[part])
@@ -212,7 +219,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         sizes[:, row["class"]] = row.uses, row.words
     n, v = sizes.sum(axis=1)
     bias = np.log((sizes[0] + 1) / (n + CLASSES)).astype(np.float32)
-    weights = _average(training.mapInArrow(_train(spark.sparkContext.broadcast(bias)), "weights binary, tokens long"))
+    weights = _fit(training, bias, int(np.clip(1 << int(np.log2(v / 4 + 1)), *FEATURES)))
     top = words.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS).select("word", "uses").toPandas()
     frequent = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)

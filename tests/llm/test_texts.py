@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hexcast.llm import queries
 from hexcast.llm.decontamination import drop_contaminated, find_benchmark_items
+from hexcast.llm.language_model import score_texts
 from hexcast.llm.page_text import extract_text
 from hexcast.llm.toxicity import learn_grammar, score_toxicity
 from tests.helpers import data_root
@@ -55,6 +56,14 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark):
     assert base < score < 0
 
 
+def test_contexts_of_one_source_are_learned_beside_others(spark):
+    # Made-up texts: each source repeats its own words in a fixed order and fills one partition.
+    rows = [(source, " ".join(f"s{source}w{i * 37 % 101}" for i in range(60)) + " ") for source in range(16)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(i, text * 150) for i, text in rows], 16), "doc_id long, text string")
+    base, score, tokens = score_texts(docs, F.lit(False)).agg(F.sum("base_score"), F.sum("score"), F.sum("n_tokens")).first()
+    assert (score - base) / tokens > 1
+
+
 def test_page_text(spark):
     pages = [(1, "<nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><p>One\n two<p>Three</article><footer>Imprint</footer>", "A & B\nOne two\nThree"),
              (2, None, ""), (3, "", ""), (4, "<script>var a = '<p>no</p>'</script>", ""), (5, "plain text", "plain text"),
