@@ -14,14 +14,20 @@ from .decontamination import find_benchmark_items
 from .encoding import tokenizer_path
 from .jaccard_join import near_copies
 from .language_model import score_texts
+from .merkle_manifest import prove_documents
 from .packing import pack_sequences
 from .page_text import extract_text
+from .phrases import mine_phrases
 from .repeats import remove_repeats
 from .token_counts import count_tokens
 from .token_files import read_token_files, write_token_files
 from .toxicity import learn_grammar, score_toxicity
+from .url_filter import judge_urls
 from .vector_links import link_vectors
 
+#: Verdicts for hosts with their subdomains, below a path; the URL model judges all others.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -88,3 +94,23 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finds embeddings with a cosine of 0.95 or more to others, whatever their labels."""
     return link_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judges the URLs of all pages."""
+    return judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proves that each document belongs to the corpus, and that one with changed letters doesn't.
+
+    The texts of a third of the documents are taken as found with their capital letters A-Z in lower case.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    found = F.when(in_fold("doc_id", 3, 0), F.translate("text", capitals, capitals.lower()))
+    return prove_documents(table(spark, tables_dir, "documents"), found)
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finds the 2000 phrases of each language whose words keep closest together."""
+    return mine_phrases(table(spark, tables_dir, "documents"))
