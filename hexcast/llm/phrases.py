@@ -25,7 +25,7 @@ LONGEST = 4
 #: Bits of the tables that tell which words are frequent and which phrases are open.
 BITS = 26
 #: Bytes of text that are split into words at a time; a longer text is a part of its own.
-PART = 8 << 20
+PART = 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", b"\n" * 10)
 _USES = pa.schema([("lang", pa.string()), ("key", pa.int64()), ("phrase", pa.string()), ("uses", pa.int64())])
@@ -91,8 +91,8 @@ def _count_phrases(frequent: Broadcast, growing: dict[int, Broadcast | None]):
     return count
 
 
-def _summed(counts: DataFrame, path: str) -> DataFrame:
-    counts.groupBy("lang", "key", "phrase").agg(F.sum("uses").alias("uses")).write.parquet(path)
+def _summed(counts: DataFrame, least_uses: int, path: str) -> DataFrame:
+    counts.groupBy("lang", "key", "phrase").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least_uses).write.parquet(path)
     return counts.sparkSession.read.parquet(path)
 
 
@@ -146,14 +146,13 @@ def mine_phrases(docs: DataFrame, most: int = 2000, least_uses: int = 30, cover_
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    words = _summed(texts.mapInArrow(_count_words, _USES_SQL), f"{folder}/words").where(F.col("uses") >= least_uses)
+    words = _summed(texts.mapInArrow(_count_words, _USES_SQL), least_uses, f"{folder}/words")
     totals = words.where("phrase = ''").select("lang", F.col("uses").alias("n"))
     words = words.where("phrase != ''")
     frequent = sieve(words, "key", BITS)
 
     def grown(name: str, growing: dict[int, Broadcast | None]) -> DataFrame:
-        counted = _summed(texts.mapInArrow(_count_phrases(frequent, growing), _USES_SQL), f"{folder}/{name}")
-        return counted.where(F.col("uses") >= least_uses)
+        return _summed(texts.mapInArrow(_count_phrases(frequent, growing), _USES_SQL), least_uses, f"{folder}/{name}")
 
     pairs = grown("pairs", {2: None})
     _scored(pairs, words.unionByName(pairs)).write.parquet(f"{folder}/scored-pairs")
