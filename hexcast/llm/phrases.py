@@ -21,7 +21,6 @@ from ..session import new_workspace
 from .sieve import may_pass, sieve
 from .words import batches_of, hash_words, mix, text_rows
 
-LONGEST = 4
 #: Bits of the tables that tell which words are frequent and which phrases are open.
 BITS = 26
 #: Bytes of text that are split into words at a time; a longer text is a part of its own.
@@ -29,6 +28,7 @@ PART = 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", b"\n" * 10)
 _USES = pa.schema([("lang", pa.string()), ("key", pa.int64()), ("phrase", pa.string()), ("uses", pa.int64())])
+_PAIR = pa.schema([("left", pa.int64()), ("right", pa.int64()), ("key", pa.int64()), ("uses", pa.int64())])
 _USES_SQL = "lang string, key long, phrase string, uses long"
 
 
@@ -51,8 +51,12 @@ def _split(texts: list[bytes]) -> list[bytes]:
     return b"\n".join(texts).lower().translate(_BREAKS).replace(b"\n", b" . ").split()
 
 
+def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(keys * _STEP + words)
+
+
 def _keys(lang: str, words: list[bytes]) -> np.ndarray:
-    return mix(hash_words(words) + hash_words([lang.encode()]))
+    return _longer(hash_words([lang.encode()]), hash_words(words))
 
 
 def _uses(lang: str, words: list[bytes], keys: np.ndarray, starts: np.ndarray, length: int) -> dict:
@@ -72,21 +76,37 @@ def _count_words(batches):
                                       {"lang": [lang], "key": [0], "phrase": [""], "uses": [len(starts)]}])
 
 
-def _count_phrases(frequent: Broadcast, growing: dict[int, Broadcast | None]):
-    """Counts of phrases of frequent words, by length: all of them, or those that grow out of open ones."""
+def _known(lang: str, words: list[bytes], frequent: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The words' keys, and where they are frequent words."""
+    keys = _keys(lang, words)
+    return keys, may_pass(frequent.value, keys) & (keys != _keys(lang, [b"."])[0])
+
+
+def _count_pairs(frequent: Broadcast):
+    """Counts of all pairs of frequent words, which are known by their keys here: most pairs are rare."""
+    def count(batches):
+        for lang, words in _parts(batches):
+            single, known = _known(lang, words, frequent)
+            starts = np.flatnonzero(known[:-1] & known[1:])
+            keys, first, uses = np.unique(_longer(single[starts], single[starts + 1]), return_index=True, return_counts=True)
+            places = starts[first]
+            yield from batches_of(_PAIR, [{"left": single[places].view(np.int64), "right": single[places + 1].view(np.int64),
+                                           "key": keys.view(np.int64), "uses": uses}])
+    return count
+
+
+def _count_phrases(frequent: Broadcast, growing: dict[int, Broadcast]):
+    """Counts of phrases of frequent words that grow out of open ones, by length."""
     def count(batches):
         for lang, words in _parts(batches):
-            single = _keys(lang, words)
-            known = may_pass(frequent.value, single) & (single != _keys(lang, [b"."])[0])
-            keys, fits = single, known
+            single, fits = _known(lang, words, frequent)
+            keys, known = single, fits
             for length in range(2, max(growing) + 1):
                 shorter, fits = keys, fits[:-1] & known[length - 1:]
-                keys = mix(shorter[:-1] * _STEP + single[length - 1:])
-                starts = np.flatnonzero(fits)
-                if growing.get(length):
-                    table = growing[length].value
+                keys = _longer(shorter[:-1], single[length - 1:])
+                if length in growing:
+                    starts, table = np.flatnonzero(fits), growing[length].value
                     starts = starts[may_pass(table, shorter[starts]) | may_pass(table, shorter[starts + 1])]
-                if length in growing and len(starts):
                     yield from batches_of(_USES, [_uses(lang, words, keys, starts, length)])
     return count
 
@@ -142,7 +162,7 @@ def mine_phrases(docs: DataFrame, most: int = 2000, least_uses: int = 30, cover_
     floor(2000000 * a / (l + r)), ``n`` all words of the language.  Phrases need ``least_uses`` occurrences; one that lies
     within a longer phrase with at least ``cover_percent`` of them is left out.  Ranks follow score, then ``a``, then the
     phrase's bytes.  A null language is ``und``; null and empty texts have no words; repeated rows count each time.
-    Phrases are told apart by 64-bit hashes within a task and by their text beyond.
+    Pairs, and phrases within a task, are told apart by 64-bit hashes.
     """
     spark, folder = docs.sparkSession, new_workspace(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
@@ -151,10 +171,15 @@ def mine_phrases(docs: DataFrame, most: int = 2000, least_uses: int = 30, cover_
     words = words.where("phrase != ''")
     frequent = sieve(words, "key", BITS)
 
-    def grown(name: str, growing: dict[int, Broadcast | None]) -> DataFrame:
+    def grown(name: str, growing: dict[int, Broadcast]) -> DataFrame:
         return _summed(texts.mapInArrow(_count_phrases(frequent, growing), _USES_SQL), least_uses, f"{folder}/{name}")
 
-    pairs = grown("pairs", {2: None})
+    left, right = (words.select(F.col("key").alias(side), F.col("phrase").alias(f"{side}_word"), *more) for side, more in (("left", ["lang"]), ("right", [])))
+    (texts.mapInArrow(_count_pairs(frequent), "left long, right long, key long, uses long")
+     .groupBy("left", "right").agg(F.max("key").alias("key"), F.sum("uses").alias("uses")).where(F.col("uses") >= least_uses)
+     .join(left, "left").join(right, "right").select("lang", "key", F.concat_ws(" ", "left_word", "right_word").alias("phrase"), "uses")
+     .write.parquet(f"{folder}/pairs"))
+    pairs = spark.read.parquet(f"{folder}/pairs")
     _scored(pairs, words.unionByName(pairs)).write.parquet(f"{folder}/scored-pairs")
     ranked = spark.read.parquet(f"{folder}/scored-pairs")
     phrases, reach, waiting = pairs, 2 * most, totals.select("lang")
