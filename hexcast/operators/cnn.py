@@ -135,10 +135,22 @@ def unpack(blob: bytes) -> dict:
         return {k: z[k] for k in z.files}
 
 
+def stored_params(conv1_weight, conv1_bias, conv2_weight, conv2_bias, fc_weight, fc_bias) -> dict:
+    """Weights kept as flat lists, in row-major order by output, input and tap, as this module's arrays."""
+    def conv(weight, inputs):
+        return np.array(weight, dtype=np.float64).reshape(HIDDEN, inputs, WIDTH).transpose(2, 1, 0).reshape(-1, HIDDEN)
+
+    return {"w1": conv(conv1_weight, CHANNELS), "b1": np.array(conv1_bias, dtype=np.float64),
+            "w2": conv(conv2_weight, HIDDEN), "b2": np.array(conv2_bias, dtype=np.float64),
+            "w3": np.array(fc_weight, dtype=np.float64).reshape(-1, HIDDEN).T, "b3": np.array(fc_bias, dtype=np.float64)}
+
+
+def inputs_array(pdf: pd.DataFrame) -> np.ndarray:
+    return np.stack([np.stack(list(seq)) for seq in pdf["inputs"]]).astype(np.float64)
+
+
 def to_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    x = np.stack([np.stack(list(seq)) for seq in pdf["inputs"]]).astype(np.float64)
-    y = np.stack(list(pdf["targets"])).astype(np.float64)
-    return x, y
+    return inputs_array(pdf), np.stack(list(pdf["targets"])).astype(np.float64)
 
 
 def _local_epoch(state_blob: bytes, epoch: int, batch_size: int, lr: float, seed: int):
@@ -235,8 +247,7 @@ def predict(samples: DataFrame, params: dict, keep: list[str]) -> DataFrame:
         for pdf in batches:
             if not len(pdf):
                 continue
-            x, _ = to_arrays(pdf)
-            pred, _ = forward(p, x)
+            pred, _ = forward(p, inputs_array(pdf))
             out = pdf[keep].copy()
             out["predicted"] = list(pred.astype(np.float32))
             yield out

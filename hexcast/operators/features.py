@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .numbering import number_rows
@@ -77,6 +77,20 @@ def horizon_steps(horizons: Sequence[int], period_minutes: float = 7.5) -> list[
     return [max(1, round(h / period_minutes)) for h in horizons]
 
 
+def sequence_features() -> Column:
+    """The sequence model's eight features of a row, null as 0."""
+    return F.array(*[F.coalesce(F.col(c), F.lit(0.0)).cast("float") for c in SEQUENCE_FEATURES])
+
+
+def newest_windows(snapshots: DataFrame, window: int = 12) -> DataFrame:
+    """The features of the ``window`` newest rows of each series, oldest first; shorter series are left out."""
+    newest = Window.partitionBy(*KEY).orderBy(F.col("period_start").desc())
+    rows = snapshots.select(*KEY, "period_start", sequence_features().alias("_f"), F.row_number().over(newest).alias("_desc"))
+    return (rows.where(F.col("_desc") <= window).groupBy(*KEY)
+            .agg(F.array_sort(F.collect_list(F.struct("period_start", "_f"))).alias("_rows"))
+            .where(F.size("_rows") == window).select(*KEY, F.transform("_rows", lambda row: row["_f"]).alias("inputs")))
+
+
 def sequence_samples(snapshots: DataFrame, service_types: Sequence[int] | None = (1,),
                      window: int = 12, horizons: Sequence[int] = (30, 60, 90),
                      period_minutes: float = 7.5) -> DataFrame:
@@ -84,11 +98,10 @@ def sequence_samples(snapshots: DataFrame, service_types: Sequence[int] | None =
     of rows i-window..i-1 (nulls as 0, float32) and surge_percent at i + step per horizon."""
     steps = horizon_steps(horizons, period_minutes)
     rows = by_service_types(snapshots, service_types)
-    feats = F.array(*[F.coalesce(F.col(c), F.lit(0.0)).cast("float") for c in SEQUENCE_FEATURES])
     w = Window.partitionBy(*KEY).orderBy("period_start")
     past = w.rowsBetween(-window, -1)
     surge0 = F.coalesce(F.col("surge_percent"), F.lit(0.0)).cast("float")
-    staged = (rows.select(*KEY, "period_start", feats.alias("_f"), surge0.alias("_s"))
+    staged = (rows.select(*KEY, "period_start", sequence_features().alias("_f"), surge0.alias("_s"))
               .withColumn("_i", F.row_number().over(w) - 1)
               .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*KEY)))
               .withColumn("inputs", F.collect_list("_f").over(past))

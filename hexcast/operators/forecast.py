@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round2, strict_long
+from ..functions.periods import period_start
 from ..schemas import SNAPSHOT_COLUMNS
 
 KEY = ["hexagon", "service_type"]
@@ -188,3 +189,19 @@ def forecast_backtest(snapshots: DataFrame, horizons: Sequence[int] = DEFAULT_HO
     return pairs.groupBy("service_type", "horizon_min").agg(
         F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(e).alias("bias"))
+
+
+def forecast_accuracy(forecasts: DataFrame, snapshots: DataFrame, seconds: int = 450) -> DataFrame:
+    """Stored demand forecasts against the demand stored later, per service type, target date and horizon.
+
+    A forecast's target is the period that holds the moment it was made for.  Forecasts stored again by a rerun
+    (equal but for ``forecast_id``) count once; those without a stored target count as not matched.
+    """
+    made = forecasts.where(F.col("demand").isNotNull()).drop("forecast_id").distinct()
+    target = F.timestamp_micros(F.unix_micros("issued_at") + F.col("horizon_min").cast("bigint") * 60_000_000)
+    seen = snapshots.select(*KEY, "period_start", F.col("demand_signal").alias("_seen"))
+    error = F.col("demand") - F.col("_seen")
+    return (made.withColumn("period_start", period_start(target, seconds)).join(seen, [*KEY, "period_start"], "left")
+            .groupBy("service_type", F.to_date("period_start").alias("target_date"), "horizon_min")
+            .agg(F.count(F.lit(1)).alias("forecasts"), F.count("_seen").alias("matched"), F.avg(F.abs(error)).alias("mae"),
+                 F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("bias")))

@@ -16,6 +16,8 @@ from ..functions.periods import (COLLECT_MINUTES, PERIOD_MINUTES, iso_utc, perio
                                  period_start)
 
 LOG_KEY = ["hex_id", "service_type", "period_start"]
+#: Two whole numbers without white space, then the end or further fields.
+SERIES_MEMBER = r"^[+-]?[0-9]+:[+-]?[0-9]+(:|\z)"
 COUNTER_KINDS = ("requests", "accepts", "ride_requests", "get_prices")
 
 
@@ -190,7 +192,8 @@ def active_series(active: DataFrame) -> DataFrame:
         strict_long(F.try_element_at(parts, F.lit(1))).alias("hexagon"),
         strict_int(F.try_element_at(parts, F.lit(2))).alias("service_type"),
         (F.size(parts) >= 2).alias("_ok"))
-    kept = parsed.where(F.col("_ok") & F.col("hexagon").isNotNull() & F.col("service_type").isNotNull())
+    kept = parsed.where(F.col("_ok") & F.col("hexagon").isNotNull() & F.col("service_type").isNotNull()
+                        & F.col("member").rlike(SERIES_MEMBER))
     w = Window.partitionBy("period_start").orderBy(F.col("score").desc(), F.col("member").desc())
     return kept.select("period_start", F.row_number().over(w).cast("int").alias("rank"),
                        "hexagon", "service_type", "member", "score")

@@ -175,3 +175,16 @@ def write_store_rows(rows: DataFrame, store_path: str) -> None:
     table into a store); no merging or filling."""
     (_cluster_for_write(rows.select(*SNAPSHOT_COLUMNS).withColumn("period_date", F.to_date("period_start")))
      .write.mode("append").partitionBy("service_type", "period_date").parquet(store_path))
+
+
+def store_as_of(writes: DataFrame, as_of) -> DataFrame:
+    """The store as it stood at ``as_of``, from the log of all attempts to write a snapshot.
+
+    The first attempt for a series and period holds, with its columns as written; ``ignored`` counts the others up to
+    that moment.  Later attempts have no influence.  One aggregate by key, with partial results before the shuffle.
+    """
+    key = [*KEY, "period_start"]
+    rest = [name for name in writes.columns if name not in key]
+    return (writes.where(F.col("appended_at") <= F.lit(as_of).cast("timestamp")).groupBy(*key)
+            .agg(F.min_by(F.struct(*rest), F.struct("appended_at", "write_id")).alias("_first"), (F.count(F.lit(1)) - 1).alias("ignored"))
+            .select(*[F.col(name if name in key else f"_first.{name}").alias(name) for name in writes.columns], "ignored"))

@@ -161,3 +161,22 @@ SELECT service_type, horizon_min, count(*) AS forecasts, avg(abs(forecast - actu
 FROM p WHERE actual IS NOT NULL
 GROUP BY ALL
 """
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far stored forecasts were from the demand that came, per service type, date and horizon."""
+    return fc.forecast_accuracy(read_table(spark, tables_dir, "stored_forecasts"), read_table(spark, tables_dir, "snapshots"))
+
+
+FORECAST_ACCURACY_SQL = """
+WITH f AS (
+  SELECT DISTINCT issued_at, hexagon, service_type, horizon_min, demand, driver_gap, surge_delta_percent, confidence,
+         make_timestamptz(CAST(floor((epoch_us(issued_at) + CAST(horizon_min AS BIGINT) * 60000000) / 450000000) * 450000000 AS BIGINT)) AS period_start
+  FROM stored_forecasts WHERE demand IS NOT NULL
+)
+SELECT service_type, CAST(timezone('UTC', period_start) AS DATE) AS target_date, horizon_min, count(*) AS forecasts,
+       count(demand_signal) AS matched, avg(abs(demand - demand_signal)) AS mae,
+       sqrt(avg((demand - demand_signal) * (demand - demand_signal))) AS rmse, avg(demand - demand_signal) AS bias
+FROM f LEFT JOIN snapshots USING (hexagon, service_type, period_start)
+GROUP BY ALL
+"""

@@ -78,19 +78,46 @@ def temporal_cnn_train(spark: SparkSession, tables_dir: str, run_dir: str | None
                                            "val_mse double, mae double, rmse double")
 
 
-def temporal_cnn_score(spark: SparkSession, tables_dir: str, seed: int = 42,
-                       epochs: int = 25) -> DataFrame:
-    """Predicted surge at every horizon for every sequence sample, from a model trained on the
-    seeded 80% of the samples."""
-    _, _, scored = fit_sequence_model(spark, sequence_samples(spark, tables_dir), seed, epochs)
-    return scored.select(*KEY, "split", "predicted", "targets")
+def newest_model(models: DataFrame):
+    """The saved model trained last, ties to the greatest id, as (model_id, horizons, weights); None if there is none."""
+    row = models.orderBy(F.desc("trained_at"), F.desc("model_id")).first()
+    return row and (row.model_id, row.horizons, cnn.stored_params(
+        row.conv1_weight, row.conv1_bias, row.conv2_weight, row.conv2_bias, row.fc_weight, row.fc_bias))
+
 
+def surge_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surge of every stored series at the horizons of the newest saved model, without training.
 
-def multi_horizon_metrics(spark: SparkSession, tables_dir: str, seed: int = 42,
-                          epochs: int = 25) -> DataFrame:
-    """Pooled MAE and RMSE over all samples and horizons, and the MSE of each split."""
-    _, _, scored = fit_sequence_model(spark, sequence_samples(spark, tables_dir), seed, epochs)
-    return cnn.pooled_metrics(scored)
+    Series with fewer rows than the model looks at give nothing; neither does a folder without saved models.
+    """
+    windows = ft.newest_windows(read_table(spark, tables_dir, "snapshots"))
+    model = newest_model(read_table(spark, tables_dir, "saved_models"))
+    if model is None:
+        return spark.createDataFrame([], "hexagon bigint, service_type int, horizon_min int, surge_percent double, model_id bigint")
+    model_id, horizons, params = model
+    pairs = F.arrays_zip(F.array(*map(F.lit, horizons)).alias("horizon_min"), F.col("predicted").alias("surge_percent"))
+    return (cnn.predict(windows, params, ["hexagon", "service_type"]).select("hexagon", "service_type", F.inline(pairs))
+            .select("hexagon", "service_type", F.col("horizon_min").cast("int").alias("horizon_min"),
+                    F.col("surge_percent").cast("double").alias("surge_percent"), F.lit(model_id).cast("bigint").alias("model_id")))
+
+
+def _scored_samples(spark: SparkSession, tables_dir: str, seed: int) -> DataFrame:
+    model = newest_model(read_table(spark, tables_dir, "saved_models"))
+    if model is None:
+        raise ValueError("no saved sequence model")
+    _, horizons, params = model
+    samples = ft.sequence_samples(read_table(spark, tables_dir, "snapshots"), horizons=horizons)
+    return cnn.predict(ft.holdout_split(samples, seed), params, [*KEY, "split", "targets"])
+
+
+def temporal_cnn_score(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Surge predicted by the newest saved model at each of its horizons, for every sequence sample of the seeded split."""
+    return _scored_samples(spark, tables_dir, seed).select(*KEY, "split", "predicted", "targets")
+
+
+def multi_horizon_metrics(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Pooled MAE and RMSE of the newest saved model over all samples and horizons, and the MSE of each split."""
+    return cnn.pooled_metrics(_scored_samples(spark, tables_dir, seed))
 
 
 SEQUENCE_SAMPLES_SQL = """

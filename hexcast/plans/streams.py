@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import envelopes as env
 from ..session import new_workspace
 from ..sources.tables import read_table
-from ..streaming import counts, jobs
+from ..streaming import activity, counts, jobs
 from ..streaming.runner import stream_table
 from .tasks import TASK_DECODE_SQL, task_sync_sql
 
@@ -67,6 +67,28 @@ def stream_forecast_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         f"{work}/store", f"{work}/forecasts", f"{work}/checkpoint")
 
 
+def stream_active_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The active series of each period, ranked live from the stream of updates to the activity sets."""
+    work = new_workspace(spark, "active-series")
+    return activity.stream_active_series(spark, stream_table(spark, tables_dir, "activity_updates"),
+                                         f"{work}/members", f"{work}/ranking", f"{work}/checkpoint")
+
+
+STREAM_ACTIVE_SERIES_SQL = r"""
+WITH m AS (
+  SELECT period_start, member, score,
+         row_number() OVER (PARTITION BY period_start, member ORDER BY updated_at DESC, score DESC NULLS LAST) AS n
+  FROM activity_updates
+), s AS (
+  SELECT period_start, member, score, try_cast(split_part(member, ':', 1) AS BIGINT) AS hexagon,
+         try_cast(split_part(member, ':', 2) AS INTEGER) AS service_type
+  FROM m WHERE n = 1 AND score IS NOT NULL AND regexp_matches(member, '^[+-]?[0-9]+:[+-]?[0-9]+(:|$)')
+)
+SELECT period_start, CAST(row_number() OVER (PARTITION BY period_start ORDER BY score DESC, encode(member) DESC) AS INTEGER) AS rank,
+       hexagon, service_type, member, score
+FROM s WHERE hexagon IS NOT NULL AND service_type IS NOT NULL
+"""
+
 STREAM_PERIOD_COUNTS_SQL = """
 SELECT to_timestamp(floor(epoch_us(event_time) / 450000000) * 450) AS period_start, hexagon, service,
        count(DISTINCT CASE WHEN kind = 'requests' THEN member END) AS requests,

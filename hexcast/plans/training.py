@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import features as ft
 from ..operators import ledger as lg
 from ..operators import linear
+from ..operators import moments as mo
 from ..sources.tables import read_table
 
 # A fixed linear demand model used by the scoring queries: intercept, then the weights of
@@ -175,6 +176,38 @@ def prediction_sample(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_
     return linear.prediction_sample(linear.score(split.where("split = 'test'"), intercept, coefs), 10, seed)
 
 
+WALK_SCHEMA = "test_date date, train_rows bigint, intercept double, weights array<double>"
+
+
+def walk_forward(rows: DataFrame, alpha: float = 0.3, l1_ratio: float = 0.1) -> DataFrame:
+    """Daily retraining replayed: each day's rows predicted by the demand model of all earlier days.
+
+    Sums of products per day, added up day by day, give every model; only they reach the driver, one set a day.
+    Each day but the first gives its numbers of rows, MAE and RMSE, and the MAE of taking the last demand again.
+    """
+    columns = [*ft.LAG_FEATURES, "demand_signal"]
+    past, models = mo.no_rows(len(columns)), []
+    for day, own in mo.grouped_moments(rows, F.to_date("period_start"), columns):
+        if past.n:
+            models.append((day, past.n, *mo.solve_elastic_net(past, alpha, l1_ratio)))
+        past = past.plus(own)
+    # One row a day, so its size is bounded by the time that the rows span.
+    table = F.broadcast(rows.sparkSession.createDataFrame(models, WALK_SCHEMA))
+    predicted = F.col("intercept")
+    for at, name in enumerate(ft.LAG_FEATURES):
+        predicted = predicted + F.col("weights")[at] * F.col(name)
+    error, naive = F.col("demand_signal") - predicted, F.col("demand_signal") - F.col("lag_demand")
+    return (rows.withColumn("test_date", F.to_date("period_start")).join(table, "test_date").groupBy("test_date", "train_rows")
+            .agg(F.count(F.lit(1)).alias("test_rows"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                 F.avg(F.abs(naive)).alias("naive_mae")))
+
+
+def elastic_net_walk_forward(spark: SparkSession, tables_dir: str, service_types: Sequence[int] = (1,),
+                             alpha: float = 0.3, l1_ratio: float = 0.1) -> DataFrame:
+    """Replay daily retraining of the demand model over the stored series and compare it with a naive forecast."""
+    return walk_forward(lag_training_rows(spark, tables_dir, service_types), alpha, l1_ratio)
+
+
 _LAGS = """
 SELECT hexagon, service_type, period_start, acceptance_rate, price_conversion, demand_signal,
        supply_signal, lag_demand, lag_supply, lag_acceptance

@@ -112,6 +112,43 @@ SERVICE_CATALOG = T.StructType([
     T.StructField("service_category", T.IntegerType()),
 ])
 
+ACTIVITY_UPDATES = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("updated_at", T.TimestampType()),
+    *ACTIVE_MEMBERS.fields,
+])
+
+SNAPSHOT_WRITES = T.StructType([
+    T.StructField("write_id", T.LongType()),
+    T.StructField("appended_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    *SNAPSHOTS.fields,
+])
+
+STORED_FORECASTS = T.StructType([
+    T.StructField("forecast_id", T.LongType()),
+    T.StructField("issued_at", T.TimestampType()),
+    T.StructField("hexagon", T.LongType()),
+    T.StructField("service_type", T.IntegerType()),
+    T.StructField("horizon_min", T.IntegerType()),
+    T.StructField("demand", T.DoubleType()),
+    T.StructField("driver_gap", T.DoubleType()),
+    T.StructField("surge_delta_percent", T.DoubleType()),
+    T.StructField("confidence", T.DoubleType()),
+])
+
+SAVED_MODELS = T.StructType([
+    T.StructField("model_id", T.LongType()),
+    T.StructField("trained_at", T.TimestampType()),
+    T.StructField("horizons", T.ArrayType(T.IntegerType())),
+    T.StructField("conv1_weight", T.ArrayType(T.FloatType())),
+    T.StructField("conv1_bias", T.ArrayType(T.FloatType())),
+    T.StructField("conv2_weight", T.ArrayType(T.FloatType())),
+    T.StructField("conv2_bias", T.ArrayType(T.FloatType())),
+    T.StructField("fc_weight", T.ArrayType(T.FloatType())),
+    T.StructField("fc_bias", T.ArrayType(T.FloatType())),
+])
+
 TABLES = {
     "surge_log": SURGE_LOG,
     "counter_members": COUNTER_MEMBERS,
@@ -123,6 +160,10 @@ TABLES = {
     "forecast_requests": FORECAST_REQUESTS,
     "training_ledger": TRAINING_LEDGER,
     "service_catalog": SERVICE_CATALOG,
+    "activity_updates": ACTIVITY_UPDATES,
+    "snapshot_writes": SNAPSHOT_WRITES,
+    "stored_forecasts": STORED_FORECASTS,
+    "saved_models": SAVED_MODELS,
 }
 
 TASKS = T.StructType([

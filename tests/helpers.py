@@ -9,7 +9,8 @@ import pandas as pd
 
 TABLE_NAMES = ["surge_log", "counter_members", "task_messages", "active_members", "envelopes",
                "snapshots", "series_list", "forecast_requests", "training_ledger",
-               "service_catalog"]
+               "service_catalog", "activity_updates", "snapshot_writes", "stored_forecasts",
+               "saved_models"]
 
 
 def data_root() -> str:
