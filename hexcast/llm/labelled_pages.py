@@ -34,4 +34,21 @@ LABELLED_PAGES = [
     f"""<html><body><div id="wrap"><div id="content" data-main=1><h1>Note</h1><p>One line.</p><p>Two.</p><div class="comments" data-main=0>
     <p>{_LONG}</p></div></div></div><div class="bottom-menu"><a href=a>Up</a></div></body></html>""",
     """<html><body><h1 data-main=1>Notice of works</h1><p data-main=1>From May on.</p></body></html>""",
+    f"""<html><body><nav><a href=a>Home</a></nav><article data-main=1><h1>Council report</h1><p>{_LONG}</p>
+    <p><a href=b>{_MORE}</a></p><p><a href=c>The full report of the council</a></p><ul><li><a href=d>Map of the valley</a></li></ul>
+    </article><div class="related"><a href=e>Next</a></div><footer><p>Imprint</p></footer></body></html>""",
+    f"""<html><body><article data-main=1><p><a href=b>Read the letter of the engineers here</a></p><p>It is short.</p>
+    <p><a href=c>Read the answer of the mayor here</a></p></article><aside><a href=x>Weather</a></aside></body></html>""",
+    f"""<html><body><main data-main=1><h1><a href=a>The old mill</a></h1><p><a href=b>{_LONG}</a></p></main>
+    <div class="menu"><a href=a>{_MORE}</a></div></body></html>""",
+    f"""<html><body><div>Home | News | About</div><div data-main=1>{_LONG}</div><div data-main=1>{_MORE}</div>
+    <div>&copy; 2020 Valley News. All rights reserved.</div></body></html>""",
+    f"""<html><body><div><a href=a>Home</a> | <a href=b>Sport</a></div><div><div data-main=1>{_MORE}</div><div data-main=1>It fell.</div></div>
+    <div>Copyright 2021 The Lake</div></body></html>""",
+    """<div data-main=1><p>The lake is calm today.</p></div>""",
+    """<div data-main=1><p>The ferry sails at noon.</p><p>Bring a coat.</p></div>""",
+    f"""<html><body><div data-main=1><p>{_LONG}</p><p>{_MORE}</p><p>It fell.</p><p>Nobody was hurt.</p><p>{_MORE}</p></div></body></html>""",
+    f"""<html><body data-main=1><h1>Letters</h1><p>Dear readers,</p><p>{_LONG}</p><p>{_MORE}</p><p>Yours, the editors</p></body></html>""",
+    f"""<html><body><div><div data-main=1><h2>Tides</h2><p>High at six.</p><p>Low at noon.</p><p>{_LONG}</p><p>High again at seven.</p></div></div>
+    <div><a href=a>Tomorrow</a></div></body></html>""",
 ]

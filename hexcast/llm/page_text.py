@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,18 +36,27 @@ _NAMES = [re.compile(names) for names in (
     r"(^|[\W_])(ads?|advert\w*|sponsor\w*|promo\w*|banner)($|[\W_])",
     r"nav|menu|breadcrumb|pagination|sidebar|widget|related|share|social|recommend|popular",
     r"footer|copyright|header|masthead|cookie|notice|consent|popup|modal|subscribe|newsletter|signup|login|search")]
+#: Kinds of short texts that speak for themselves: copyright lines, and menus on one line.
+_LINES = [re.compile(line, re.IGNORECASE) for line in (
+    r"\u00a9|\bcopyright\b|\ball rights reserved\b", r"^\W*\w+( \w+)?(\s*[|\u00b7\u00bb>]\s*\w+( \w+)?)+\W*$")]
+_LINE = 200
+#: Places of the kinds that open an article, and of those that leave it.
+_MAIN, _OTHER = (0, 1, len(_TAGS)), (2, 3, 5, 6, *range(len(_TAGS) + 1, len(_TAGS) + len(_NAMES)))
 _PAGE = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
 
 
 class _Tree(HTMLParser):
-    """Block elements in page order with their parents, features, and runs of text."""
+    """Block elements in page order with their parents, features, and runs of text; labels only where the page has them."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, labelled: bool = False):
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.parents, self.features, self.labels = [-1], [self._describe("html", "")], [None]
-        self.letters, self.linked = [0], [0]
+        self.letters, self.linked, self.within = [0], [0], [False]
         self.runs: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
+        self.blocks: list[int] = []
+        self.opened: Counter[str] = Counter()
         self.silent = self.links = 0
         self.feed(html)
         self.close()
@@ -60,41 +70,52 @@ class _Tree(HTMLParser):
         for tag, _ in self.open[depth:]:
             self.silent -= tag in SILENT
             self.links -= tag == "a"
+            self.opened[tag] -= 1
         del self.open[depth:]
+        while self.blocks and self.blocks[-1] >= depth:
+            self.blocks.pop()
+
+    def parse_marked_section(self, i, report=1):
+        """Sections such as ``<![if x]>`` are comments up to the next ``>``, as in browsers."""
+        return self.rawdata.find(">", i) + 1 or -1
 
     def handle_starttag(self, tag, attrs):
         if tag in EMPTY:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        if tag in ("html", "body") and any(name == tag for name, _ in self.open):
+        if tag == "html" or tag == "body" and self.opened[tag]:
             return
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.open[depth][0]
-            if name == "p" and tag in BLOCKS or tag in _ENDS.get(name, ()):
-                self._end(depth)
-            elif name in BLOCKS:
+        while self.blocks:
+            name = self.open[self.blocks[-1]][0]
+            if not (name == "p" and tag in BLOCKS or tag in _ENDS.get(name, ())):
                 break
+            self._end(self.blocks[-1])
         node = self.open[-1][1]
         if tag in BLOCKS:
             values = dict(attrs)
             names = " ".join(values.get(name) or "" for name in ("class", "id", "role")).lower()
-            label = values.get("data-main")
+            label = values.get("data-main") if self.labelled else None
             self.parents.append(node)
-            self.features.append(self._describe(tag, names))
+            kinds = self._describe(tag, names)
+            self.features.append(kinds)
+            self.within.append(not any(map(kinds.__getitem__, _OTHER)) and (self.within[node] or any(map(kinds.__getitem__, _MAIN))))
             self.labels.append(self.labels[node] if label is None else int(label))
             self.letters.append(0)
             self.linked.append(0)
             node = len(self.parents) - 1
+            self.blocks.append(len(self.open))
         self.open.append((tag, node))
+        self.opened[tag] += 1
         self.silent += tag in SILENT
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                self._end(depth)
-                return
+        if self.opened[tag]:
+            depth = len(self.open) - 1
+            while self.open[depth][0] != tag:
+                depth -= 1
+            self._end(depth)
 
     def handle_data(self, data):
         if self.silent:
@@ -108,13 +129,19 @@ class _Tree(HTMLParser):
         self.linked[node] += size if self.links else 0
 
     def table(self) -> np.ndarray:
-        """A row of features for each block: kinds, names and the share of linked text below it."""
+        """A row of features for each block: kinds and names, and outside of articles also lines and the share of linked text."""
         letters, linked = self.letters.copy(), self.linked.copy()
         for node in range(len(self.parents) - 1, 0, -1):
             letters[self.parents[node]] += letters[node]
             linked[self.parents[node]] += linked[node]
         letters, linked = np.array(letters, float), np.array(linked, float)
-        return np.c_[np.array(self.features), linked / np.maximum(letters, 1), np.ones(len(letters))]
+        lines = np.zeros((len(letters), len(_LINES)))
+        for node, parts in self.runs:
+            if self.letters[node] <= _LINE:
+                text = " ".join("".join(parts).split())
+                lines[node] = np.maximum(lines[node], [bool(line.search(text)) for line in _LINES])
+        outside = ~np.array(self.within)
+        return np.c_[np.array(self.features), self.within, lines * outside[:, None], outside * linked / np.maximum(letters, 1), np.ones(len(letters))]
 
 
 def _labels(tree: _Tree) -> list[int]:
@@ -130,7 +157,7 @@ class PageModel:
     """Log odds of a block by its features, and log potentials between a parent's and a child's label."""
 
     def __init__(self, pages: list[str]):
-        trees = [_Tree(page) for page in pages]
+        trees = [_Tree(page, labelled=True) for page in pages]
         table = np.concatenate([tree.table() for tree in trees])
         marked = [_labels(tree) for tree in trees]
         labels = np.concatenate(marked).astype(float)

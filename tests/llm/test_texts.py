@@ -1,6 +1,8 @@
 """Models over texts and pages, on made-up rows and on held-out labels of the test tables."""
 
 import os
+import re
+from html import unescape
 
 from pyspark.sql import functions as F
 
@@ -72,3 +74,29 @@ def test_page_text(spark):
     table = spark.createDataFrame([(i, "u", html) for i, html, _ in pages], "page_id long, url string, html string")
     assert {row.page_id: (row.text, row.n_chars) for row in extract_text(table).collect()} == {
         i: (text, len(text)) for i, _, text in pages}
+
+
+LINE = "Engineers found the northern pier cracked from the waterline down to the bed of the river last week again."
+
+
+def test_main_text_of_unusual_pages(spark):
+    """Linked paragraphs, attributes of the training pages, odd mark-up, and pages of plain blocks."""
+    linked = '<p><a href="b">Read the full report of the council here</a></p>'
+    report = "Read the full report of the council here"
+    cases = [('<div data-main="true"><p>Hello there my friend.</p></div>', "Hello there my friend."),
+             ("<article><p>a <![foo[ x ]]> b</p><![CDATA[ y ]]><p>c</p><![if", None),
+             (f"<nav><a href=x>Menu</a></nav><article><p>{LINE}</p>{linked}</article><footer>Imprint</footer>", f"{LINE}\n{report}"),
+             (f"<article>{linked}<p>{LINE}</p>{linked}</article>", f"{report}\n{LINE}\n{report}"),
+             (f"<div>Home | News</div><div>{LINE}</div><div>{LINE}</div><div>&copy; 2024 Harbour Post</div>", f"{LINE}\n{LINE}"),
+             *[(tags * 100_000, "") for tags in ("<b>", "<b></i>", "<p><b>", "<li>")], ("<![x" * 100_000, None)]
+    pages = spark.createDataFrame([(i, "u", html) for i, (html, _) in enumerate(cases)], "page_id long, url string, html string")
+    got = {row.page_id: row.text for row in extract_text(pages).collect()}
+    assert all(want is None or got[i] == want for i, (_, want) in enumerate(cases))
+
+
+def test_main_text_equals_the_articles_of_the_test_pages(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    html = {row.page_id: row.html for row in queries.table(spark, folder, "pages").collect()}
+    for row in queries.page_text(spark, folder).collect():
+        article = re.search("<article[^>]*>(.*?)</article>", html[row.page_id], re.DOTALL)[1]
+        assert "".join(row.text.split()) == "".join(unescape(re.sub("<[^>]+>", "", article)).split())
