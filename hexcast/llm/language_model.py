@@ -1,7 +1,8 @@
 """Log probabilities of texts by a hashed maximum-entropy model with a class-factored softmax.
 
-A word's class is its ending, hashed to one of ``CLASSES``.  The class follows from the context by a
-softmax over hashed features: the word before, the word before that (a skip), and the endings of both.
+A word's class is its ending, hashed to one of ``CLASSES``.  The class follows from the context in two choices, of
+a group of classes and of the class within it, each by a softmax over ``GROUP`` outcomes.  Both have hashed features:
+the word before, the word before that (a skip), and the endings of both.
 Within its class a word has indicator features alone; their maximum-entropy solution is its relative
 frequency, so that factor is counted and not descended to.  Both factors sum to one over all words and
 one unseen word in each class.
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from ..session import new_workspace
 from .words import batches_of, hash_words, mix, text_rows
 
-CLASSES = 64
+GROUP = 8
+CLASSES = GROUP * GROUP
+#: Rows of weights of each feature: one for the choice of a group, and one for the choice within each group.
+CHOICES = 1 + GROUP
 #: Least and most rows of weights for each of the three kinds of features; between, one for four known words.
 FEATURES = 1 << 12, 1 << 16
 ROUNDS = 3
@@ -30,10 +34,11 @@ FREQUENT_WORDS = 1 << 17
 #: Tokens of one gradient step, and its rate.
 STEP_TOKENS = 8192
 RATE = 0.3
-_ONES = np.ones(CLASSES, np.float32)
+_ONES = np.ones(GROUP, np.float32)
 _START = np.uint64(0x5354415254)
 _COUNT = pa.schema([("word", pa.int64()), ("class", pa.int32()), ("uses", pa.int64())])
-_WEIGHTS = pa.schema([("row", pa.int32()), ("uses", pa.int64()), ("weights", pa.binary())])
+_CHANGES = pa.schema([("share", pa.int32()), ("rows", pa.binary()), ("uses", pa.binary()), ("changes", pa.binary())])
+_CHANGES_SQL = "share int, rows binary, uses binary, changes binary"
 _TEXT = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("row", pa.int64()), ("n_tokens", pa.int64()),
                    ("known", pa.int64()), ("words_log", pa.float64()), ("classes_log", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
@@ -59,40 +64,59 @@ def contexts(words: np.ndarray, classes: np.ndarray, rows: int) -> np.ndarray:
     return np.stack([before[1:] % size, size + mix(before[:-1]) % size, np.uint64(2) * size + pair % size]).astype(np.int64)
 
 
-def _odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Logarithms of the classes' odds for each token, at most 0."""
-    odds = np.take(weights, features[0], axis=0)
-    odds += np.take(weights, features[1], axis=0)
-    odds += np.take(weights, features[2], axis=0)
-    odds += bias
+def choices(features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of weights and the outcomes of all tokens' choices of a group, then of those within the groups."""
+    group, member = np.divmod(classes, GROUP)
+    return np.concatenate([features * CHOICES, features * CHOICES + 1 + group], axis=1), np.concatenate([group, member])
+
+
+def _odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Logarithms of the outcomes' odds for each choice, at most 0."""
+    odds = np.take(weights, rows[0], axis=0)
+    odds += np.take(weights, rows[1], axis=0)
+    odds += np.take(weights, rows[2], axis=0)
+    odds += np.take(bias, rows[0] % CHOICES, axis=0)
     odds -= odds.max(axis=1, keepdims=True)
     return odds
 
 
 def log_likelihood(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> float:
     """The sum of the log10 probabilities of the tokens' classes."""
-    odds = _odds(weights, bias, features)
-    chosen = odds[np.arange(len(classes)), classes].astype(np.float64)
+    rows, outcomes = choices(features, classes)
+    odds = _odds(weights, bias, rows)
+    chosen = odds[np.arange(len(outcomes)), outcomes].astype(np.float64)
     return float((chosen - np.log(np.exp(odds, out=odds) @ _ONES)).sum() / np.log(10))
 
 
-def descend(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
+def distinct_rows(rows: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the place of each row among them, without sorting; ``scratch`` has a cell for any row."""
+    each = np.arange(len(rows), dtype=np.int32)
+    scratch[rows] = each
+    last = scratch[rows]
+    chosen = np.flatnonzero(last == each)
+    each[chosen] = np.arange(len(chosen), dtype=np.int32)
+    return rows[chosen], each[last]
+
+
+def descend(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray, scratch: np.ndarray) -> None:
     """One adaptive gradient step for the likelihood of some tokens' classes."""
-    slope = _odds(weights, bias, features)
+    rows, outcomes = choices(features, classes)
+    slope = _odds(weights, bias, rows)
     np.exp(slope, out=slope)
     slope *= (1 / (slope @ _ONES))[:, None]
-    slope[np.arange(len(classes)), classes] -= 1
+    slope[np.arange(len(outcomes)), outcomes] -= 1
     slope = slope.astype(np.float64).ravel()
-    each = np.arange(CLASSES)
-    for kind in features:
-        rows, place = np.unique(kind, return_inverse=True)
-        # One count over (feature, class) places is many times faster than sorting and summing runs.
-        places = (place * CLASSES)[:, None] + each
-        total = np.bincount(places.ravel(), slope, len(rows) * CLASSES).astype(np.float32).reshape(-1, CLASSES)
-        squares[rows] += total * total
+    each = np.arange(GROUP)
+    for kind in rows:
+        distinct, place = distinct_rows(kind, scratch)
+        # One count over (row, outcome) places is many times faster than sorting and summing runs.
+        places = (place.astype(np.int64) * GROUP)[:, None] + each
+        total = np.bincount(places.ravel(), slope, len(distinct) * GROUP).astype(np.float32).reshape(-1, GROUP)
+        sums = squares[distinct] + total * total
+        squares[distinct] = sums
         total *= np.float32(RATE)
-        total /= np.sqrt(squares[rows] + np.float32(1))
-        weights[rows] -= total
+        total /= np.sqrt(sums + np.float32(1))
+        weights[distinct] -= total
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -121,58 +145,74 @@ def _count_rows(parts):
     yield from batches_of(_COUNT, [{"word": words.view(np.int64), "class": classes, "uses": uses}])
 
 
-def _train(start):
+def _train(start, shares: int):
     def train(batches):
         weights, bias = start.value[0].copy(), start.value[1]
         squares, uses, waiting, size = np.zeros_like(weights), np.zeros(len(weights), np.int64), [], 0
+        scratch, features_of_a_kind = np.zeros(len(weights), np.int32), len(weights) // CHOICES // 3
 
         def step():
             features = np.concatenate([part for part, _ in waiting], axis=1)
             classes = np.concatenate([part for _, part in waiting])
-            np.add.at(uses, features.ravel(), 1)
+            np.add.at(uses, choices(features, classes)[0].ravel(), 1)
             for at in range(0, len(classes), STEP_TOKENS):
-                descend(weights, squares, bias, features[:, at:at + STEP_TOKENS], classes[at:at + STEP_TOKENS])
+                descend(weights, squares, bias, features[:, at:at + STEP_TOKENS], classes[at:at + STEP_TOKENS], scratch)
 
         for batch in batches:
             for text in text_rows(batch):
                 words, classes = tokens(text)
-                waiting.append((contexts(words, classes, len(weights) // 3), classes))
+                waiting.append((contexts(words, classes, features_of_a_kind), classes))
                 size += len(classes)
                 if size >= STEP_TOKENS:
                     step()
                     waiting, size = [], 0
         if waiting:
             step()
-        used = np.flatnonzero(uses)
-        for at in range(0, len(used), STEP_TOKENS):
-            rows = used[at:at + STEP_TOKENS]
-            yield from batches_of(_WEIGHTS, [{"row": rows, "uses": uses[rows], "weights": [row.tobytes() for row in weights[rows]]}])
+        weights -= start.value[0]
+        for share in range(shares):
+            rows = share + shares * np.flatnonzero(uses[share::shares])
+            if len(rows):
+                yield from batches_of(_CHANGES, [_packed(share, rows, uses[rows], weights[rows], np.float16)])
     return train
 
 
-def _sum_rows(batches):
-    """Sums of the tasks' weights for each feature row."""
-    sums: dict[int, list] = {}
-    for batch in batches:
-        for row, uses, weights in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            total = sums.setdefault(row, [0, np.zeros(CLASSES)])
-            total[0] += uses
-            total[1] += np.frombuffer(weights, np.float32).astype(float) * uses
-    if sums:
-        yield from batches_of(_WEIGHTS, [{"row": list(sums), "uses": [uses for uses, _ in sums.values()],
-                                          "weights": [(total / uses).astype(np.float32).tobytes() for uses, total in sums.values()]}])
+def _packed(share: int, rows: np.ndarray, uses: np.ndarray, changes: np.ndarray, kind) -> dict:
+    return {"share": [share], "rows": [rows.astype(np.int32).tobytes()], "uses": [uses.tobytes()], "changes": [changes.astype(kind).tobytes()]}
+
+
+def _mean_changes(size: int, shares: int):
+    """Means of the tasks' changes to each row of weights, by its uses in the tasks."""
+    def mean(batches):
+        sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for share, rows, uses, changes in zip(*batch.columns, strict=True):
+                share, uses = share.as_py(), np.frombuffer(uses.as_py(), np.int64)
+                held = -(-(size - share) // shares)
+                total, weight = sums.setdefault(share, (np.zeros((held, GROUP)), np.zeros(held, np.int64)))
+                places = np.frombuffer(rows.as_py(), np.int32) // shares
+                total[places] += np.frombuffer(changes.as_py(), np.float16).reshape(-1, GROUP) * uses[:, None].astype(float)
+                weight[places] += uses
+        for share, (total, weight) in sums.items():
+            places = np.flatnonzero(weight)
+            yield from batches_of(_CHANGES, [_packed(share, share + shares * places, weight[places], total[places] / weight[places, None], np.float32)])
+    return mean
 
 
 def _fit(training: DataFrame, bias: np.ndarray, size: int) -> np.ndarray:
-    """Weights after ``ROUNDS`` rounds; each starts from the mean of the last, by the uses of each row."""
-    context, schema = training.sparkSession.sparkContext, "row int, uses long, weights binary"
-    weights = np.zeros((3 * size, CLASSES), np.float32)
+    """Weights after ``ROUNDS`` rounds; each starts from the mean of the last, by the uses of each row.
+
+    Tasks send their changes alone, in half precision and in as many shares as there are shuffle partitions.
+    """
+    context = training.sparkSession.sparkContext
+    shares = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weights = np.zeros((3 * size * CHOICES, GROUP), np.float32)
     for _ in range(ROUNDS):
         start = context.broadcast((weights, bias))
-        means = training.mapInArrow(_train(start), schema).repartition(F.col("row")).mapInArrow(_sum_rows, schema).toArrow()
+        means = (training.mapInArrow(_train(start, shares), _CHANGES_SQL).repartition(F.col("share"))
+                 .mapInArrow(_mean_changes(len(weights), shares), _CHANGES_SQL).toArrow())
         weights = weights.copy()
-        if means.num_rows:
-            weights[means["row"].to_numpy()] = np.frombuffer(b"".join(means["weights"].to_pylist()), np.float32).reshape(-1, CLASSES)
+        for rows, changes in zip(means["rows"].to_pylist(), means["changes"].to_pylist()):
+            weights[np.frombuffer(rows, np.int32)] += np.frombuffer(changes, np.float32).reshape(-1, GROUP)
     return weights
 
 
@@ -183,7 +223,7 @@ def _score(model):
             out: dict[str, list] = {name: [] for name in _TEXT.names[3:]}
             for text in text_rows(batch):
                 words, classes = tokens(text)
-                features, likely = contexts(words, classes, len(weights) // 3), 0.0
+                features, likely = contexts(words, classes, len(weights) // CHOICES // 3), 0.0
                 for at in range(0, len(words), STEP_TOKENS):
                     part = slice(at, at + STEP_TOKENS)
                     likely += log_likelihood(weights, bias, features[:, part], classes[part])
@@ -218,7 +258,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     for row in words.groupBy("class").agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).collect():
         sizes[:, row["class"]] = row.uses, row.words
     n, v = sizes.sum(axis=1)
-    bias = np.log((sizes[0] + 1) / (n + CLASSES)).astype(np.float32)
+    shares = ((sizes[0] + 1) / (n + CLASSES)).reshape(GROUP, GROUP)
+    bias = np.log(np.r_[shares.sum(axis=1, keepdims=True).T, shares]).astype(np.float32)
     weights = _fit(training, bias, int(np.clip(1 << int(np.log2(v / 4 + 1)), *FEATURES)))
     top = words.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS).select("word", "uses").toPandas()
     frequent = top["word"].to_numpy(np.int64).view(np.uint64)

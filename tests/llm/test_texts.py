@@ -1,7 +1,9 @@
 """Models over texts and pages, on made-up rows and on held-out labels of the test tables."""
 
+import math
 import os
 import re
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import functions as F
@@ -100,3 +102,17 @@ def test_main_text_equals_the_articles_of_the_test_pages(spark):
     for row in queries.page_text(spark, folder).collect():
         article = re.search("<article[^>]*>(.*?)</article>", html[row.page_id], re.DOTALL)[1]
         assert "".join(row.text.split()) == "".join(unescape(re.sub("<[^>]+>", "", article)).split())
+
+
+def test_word_frequencies_against_counting_them(spark):
+    rows = [(1, "The lake the LAKE"), (2, None), (3, ""), (4, "a lake\tin É"), (5, "held out lake"), (5, "held out lake"), (6, "word " * 30_000), (None, "lake")]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, uses int")
+    held = {5, 2}
+    words = {doc: [*(text or "").lower().split(), ""] for doc, text in rows}
+    counts = Counter(word for doc, text in rows if doc not in held for word in words[doc])
+    total, distinct = counts.total(), len(counts)
+    want = sorted(((doc or 0), doc in held, len(words[doc]), sum(counts[word] > 0 for word in words[doc]), total,
+                   round(sum(math.log10((counts[word] + 1) / (total + distinct + 1)) for word in words[doc]), 3)) for doc, _ in rows)
+    got = score_texts(docs, F.coalesce(F.col("doc_id").isin(*held), F.lit(False))).collect()
+    assert sorted((row.doc_id or 0, row.held_out, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 3)) for row in got) == want
+    assert all(math.isfinite(row.score) and row.score < 0 for row in got)
