@@ -147,7 +147,7 @@ def _count_rows(parts):
 
 def _train(start, shares: int):
     def train(batches):
-        weights, bias = start.value[0].copy(), start.value[1]
+        weights, bias = start.value[0].astype(np.float32), start.value[1]
         squares, uses, waiting, size = np.zeros_like(weights), np.zeros(len(weights), np.int64), [], 0
         scratch, features_of_a_kind = np.zeros(len(weights), np.int32), len(weights) // CHOICES // 3
 
@@ -170,14 +170,24 @@ def _train(start, shares: int):
             step()
         weights -= start.value[0]
         for share in range(shares):
-            rows = share + shares * np.flatnonzero(uses[share::shares])
+            places = np.flatnonzero(uses[share::shares])
+            rows = share + shares * places
             if len(rows):
-                yield from batches_of(_CHANGES, [_packed(share, rows, uses[rows], weights[rows], np.float16)])
+                yield from batches_of(_CHANGES, [_packed(share, places, uses[rows], weights[rows])])
     return train
 
 
-def _packed(share: int, rows: np.ndarray, uses: np.ndarray, changes: np.ndarray, kind) -> dict:
-    return {"share": [share], "rows": [rows.astype(np.int32).tobytes()], "uses": [uses.tobytes()], "changes": [changes.astype(kind).tobytes()]}
+def _packed(share: int, places: np.ndarray, uses: np.ndarray, changes: np.ndarray) -> dict:
+    """Changes of a share's rows, each in steps of a 127th of its greatest one; places as gaps, which compress well."""
+    steps = np.maximum(np.abs(changes).max(axis=1), 1e-30) / 127
+    return {"share": [share], "rows": [np.diff(places, prepend=0).astype(np.int32).tobytes()], "uses": [uses.astype(np.int32).tobytes()],
+            "changes": [steps.astype(np.float32).tobytes() + np.rint(changes / steps[:, None]).astype(np.int8).tobytes()]}
+
+
+def _unpacked(rows: bytes, changes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    places = np.cumsum(np.frombuffer(rows, np.int32))
+    steps = np.frombuffer(changes, np.float32, len(places))
+    return places, np.frombuffer(changes, np.int8, offset=4 * len(places)).reshape(-1, GROUP) * steps[:, None]
 
 
 def _mean_changes(size: int, shares: int):
@@ -186,39 +196,43 @@ def _mean_changes(size: int, shares: int):
         sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for share, rows, uses, changes in zip(*batch.columns, strict=True):
-                share, uses = share.as_py(), np.frombuffer(uses.as_py(), np.int64)
+                share, uses = share.as_py(), np.frombuffer(uses.as_py(), np.int32)
                 held = -(-(size - share) // shares)
                 total, weight = sums.setdefault(share, (np.zeros((held, GROUP)), np.zeros(held, np.int64)))
-                places = np.frombuffer(rows.as_py(), np.int32) // shares
-                total[places] += np.frombuffer(changes.as_py(), np.float16).reshape(-1, GROUP) * uses[:, None].astype(float)
+                places, changes = _unpacked(rows.as_py(), changes.as_py())
+                total[places] += changes * uses[:, None].astype(float)
                 weight[places] += uses
         for share, (total, weight) in sums.items():
             places = np.flatnonzero(weight)
-            yield from batches_of(_CHANGES, [_packed(share, share + shares * places, weight[places], total[places] / weight[places, None], np.float32)])
+            yield from batches_of(_CHANGES, [_packed(share, places, np.ones(len(places)), total[places] / weight[places, None])])
     return mean
 
 
 def _fit(training: DataFrame, bias: np.ndarray, size: int) -> np.ndarray:
     """Weights after ``ROUNDS`` rounds; each starts from the mean of the last, by the uses of each row.
 
-    Tasks send their changes alone, in half precision and in as many shares as there are shuffle partitions.
+    Weights are sent out in half precision.  Tasks return their changes alone, in one byte each and in as many shares as
+    there are shuffle partitions.
     """
     context = training.sparkSession.sparkContext
     shares = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weights = np.zeros((3 * size * CHOICES, GROUP), np.float32)
+    weights = np.zeros((3 * size * CHOICES, GROUP), np.float16)
     for _ in range(ROUNDS):
         start = context.broadcast((weights, bias))
         means = (training.mapInArrow(_train(start, shares), _CHANGES_SQL).repartition(F.col("share"))
                  .mapInArrow(_mean_changes(len(weights), shares), _CHANGES_SQL).toArrow())
+        start.destroy()
         weights = weights.copy()
-        for rows, changes in zip(means["rows"].to_pylist(), means["changes"].to_pylist()):
-            weights[np.frombuffer(rows, np.int32)] += np.frombuffer(changes, np.float32).reshape(-1, GROUP)
+        for share, rows, _, changes in zip(*(column.to_pylist() for column in means.columns), strict=True):
+            places, changes = _unpacked(rows, changes)
+            weights[share + shares * places] += changes.astype(np.float16)
     return weights
 
 
 def _score(model):
     def score(batches):
         weights, bias, class_size, frequent, logs = model.value
+        weights = weights.astype(np.float32)
         for batch in batches:
             out: dict[str, list] = {name: [] for name in _TEXT.names[3:]}
             for text in text_rows(batch):
