@@ -10,6 +10,7 @@ example after a stop) adds nothing.  Plain Parquet allows one writer at a time.
 from __future__ import annotations
 
 import functools
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -142,28 +143,63 @@ def _cluster_for_write(rows: DataFrame) -> DataFrame:
 def append_to_store(spark: SparkSession, store_path: str, new: DataFrame) -> int:
     """Append snapshots to the store, first write wins; returns the number of rows appended.
 
-    ``new`` needs the snapshot columns plus ``seq`` (arrival order among new rows).  The stored
-    side of the anti-join is pruned to the new rows' service types and dates (partition
-    pruning); the store's files are listed when the job is planned, so the rows being written
-    are never read back by the same job.  Rows are clustered by type and date so each task
-    writes few files.
+    ``new`` needs the snapshot columns plus ``seq`` (arrival order among new rows).  Stored keys are read from the date
+    partitions that the new rows span.  The rows are prepared in a hidden folder of the store before any of them is
+    added: when a stop leaves only some of them there, the next append first adds the rest of that same set, since
+    running totals prepared anew would build on the rows already added.
     """
+    finish_appends(spark, store_path)
     stored = read_store(spark, store_path)
-    touched = new.select("service_type", F.to_date("period_start").alias("period_date")).distinct()
-    relevant = _join_keys(stored, touched, ["service_type", "period_date"], "left_semi")
-    # The new rows feed the seed lookup and the write; kept so their (possibly expensive)
-    # upstream runs once.  Deterministic inputs make lost blocks recomputable.
-    fresh = merge_new(relevant, new).persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept, so that the (possibly expensive) upstream of the new rows runs once.
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ready = prepare_new(stored, fresh).withColumn("period_date", F.to_date("period_start"))
-        appended = Observation("store_append")
-        clustered = _cluster_for_write(ready)
-        # Counted after the exchange, in the write job only.
-        (clustered.observe(appended, F.count(F.lit(1)).alias("rows"))
-         .write.mode("append").partitionBy("service_type", "period_date").parquet(store_path))
-        return int(appended.get.get("rows", 0))
+        fresh = merge_new(_stored_beside(stored, new), new).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pending = f"{store_path}/_pending/{uuid.uuid4().hex}"
+            prepare_new(stored, fresh).withColumn("period_date", F.to_date("period_start")).write.parquet(pending)
+        finally:
+            fresh.unpersist()
     finally:
-        fresh.unpersist()
+        new.unpersist()
+    appended = _add_rows(spark.read.schema(STORE_SCHEMA).parquet(pending), store_path)
+    folder, files = _folder(spark, pending)
+    files.delete(folder, True)
+    return appended
+
+
+def _stored_beside(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of the store on the dates that ``rows`` span, as a filter that prunes partitions."""
+    date = F.to_date("period_start")
+    span = rows.agg(F.min(date).alias("first"), F.max(date).alias("last"), F.count(F.when(date.isNull(), 1)).alias("undated")).first()
+    inside = F.col("period_date").between(F.lit(span["first"]), F.lit(span["last"])) if span["last"] else F.lit(False)
+    return stored.where(inside | F.col("period_date").isNull() if span.undated else inside)
+
+
+def _add_rows(rows: DataFrame, store_path: str) -> int:
+    appended = Observation("store_append")
+    # Counted after the exchange, in the write job only.
+    (_cluster_for_write(rows).observe(appended, F.count(F.lit(1)).alias("rows"))
+     .write.mode("append").partitionBy("service_type", "period_date").parquet(store_path))
+    return int(appended.get.get("rows", 0))
+
+
+def _folder(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finish_appends(spark: SparkSession, store_path: str) -> None:
+    """Add what stopped appends had prepared and not yet added; sets whose preparation was stopped are left alone."""
+    pattern, files = _folder(spark, f"{store_path}/_pending/*/_SUCCESS")
+    for found in files.globStatus(pattern) or []:
+        folder = found.getPath().getParent()
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_ADDED")
+        if not files.exists(done):
+            rows = spark.read.schema(STORE_SCHEMA).parquet(folder.toString())
+            stored = _stored_beside(read_store(spark, store_path), rows).select(*KEY, "period_start")
+            _add_rows(_join_keys(rows, stored, [*KEY, "period_start"], "left_anti"), store_path)
+            files.create(done).close()
 
 
 def store_rows(spark: SparkSession, store_path: str) -> DataFrame:

@@ -124,3 +124,35 @@ def test_append_twice_with_null_keys(spark, odd, scratch):
     once = sorted(map(str, snap.store_rows(spark, args[0]).collect()))
     q.backfill_forecast(spark, odd, store_path=args[0], output_path=os.path.join(scratch, "second")).count()
     assert sorted(map(str, snap.store_rows(spark, args[0]).collect())) == once
+
+
+def test_stored_keys_are_read_from_the_touched_dates_alone(spark, sf01, scratch):
+    store = os.path.join(scratch, "store")
+    snap.write_store_rows(spark.read.parquet(f"{sf01}/snapshots.parquet"), store)
+    part = snap._stored_beside(snap.read_store(spark, store), _rows(spark, [1.0], [None]))
+    filters = next(line for line in part._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line)
+    assert "period_date" in filters.partition("PartitionFilters")[2].partition("]")[0]
+    assert {str(row.period_date) for row in part.select("period_date").distinct().collect()} == {"2026-03-02"}
+
+
+def test_a_stopped_append_is_finished_with_the_same_rows(spark, scratch, monkeypatch):
+    old = _rows(spark, [1.0, 2.0], [None, 10.0]).withColumn("seq", F.lit(0).cast("bigint"))
+    new = _rows(spark, [3.0, 4.0, 5.0], [None, None, None], start_minute=2).withColumn("seq", F.lit(1).cast("bigint"))
+    whole, stopped = os.path.join(scratch, "whole"), os.path.join(scratch, "stopped")
+    for store in (whole, stopped):
+        snap.append_to_store(spark, store, old)
+    snap.append_to_store(spark, whole, new)
+    add = snap._add_rows
+
+    def add_one_and_stop(rows, store):
+        # The latest row alone: totals prepared anew would take it for the series' newest.
+        add(rows.orderBy(F.desc("period_start")).limit(1), store)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(snap, "_add_rows", add_one_and_stop)
+    with pytest.raises(RuntimeError):
+        snap.append_to_store(spark, stopped, new)
+    monkeypatch.setattr(snap, "_add_rows", add)
+    for _ in range(2):
+        assert snap.append_to_store(spark, stopped, new) == 0
+        assert_same(snap.store_rows(spark, stopped).toPandas(), snap.store_rows(spark, whole).toPandas(), KEY3)
