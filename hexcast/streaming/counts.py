@@ -1,10 +1,11 @@
 """Live distinct-member counts per period, cell and service from the counter-member stream.
 
-``mode='update'`` (exact, nothing dropped): a streaming de-duplication of (period, cell,
-service, kind, member) keeps its state keyed by the member, so a hot cell's members spread over
-all state partitions; each micro-batch then holds only members seen for the first time, and
-their per-period counts are appended as increments (partially aggregated before the shuffle).
-The counts at any moment are the sums of the increments.
+``mode='update'`` (exact, nothing dropped): the members seen so far lie in a table by date, and a
+micro-batch looks only at the dates that it touches.  Members that it is the first to see are added
+there, and their per-period counts are appended as increments.  The stream itself keeps no state, so
+it stays flat however long it runs, and a member that comes days late still counts.  The member is
+part of the shuffle key, so a hot cell spreads over all tasks.  The counts at any moment are the sums
+of the increments.
 
 ``mode='append'`` with a watermark: a windowed aggregate keeps the member sets of each open
 period, emits each period once when the watermark closes it, and evicts its state.
@@ -14,12 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import period_start
 from ..operators.signals import COUNTER_KINDS
+from ..sources.tables import read_or_empty
 from .runner import run_to_end, write_batch
 
 KEY = ["period_start", "hexagon", "service"]
@@ -45,19 +47,13 @@ def period_member_sets(members: DataFrame, seconds: int = 450, lateness: str | N
 
 def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str,
                          checkpoint: str, seconds: int = 450, mode: str = "update",
-                         lateness: str = "30 minutes", timeout_seconds: float | None = None,
-                         evict_after: str | None = None) -> DataFrame:
+                         lateness: str = "30 minutes", timeout_seconds: float | None = None) -> DataFrame:
     """Run the live counts over ``members`` (a stream) into ``sink_path``; returns the counts.
 
     In update mode the exact counts so far are the sums of the increments under ``sink_path``,
     and each period's final counts are also written once, when it closes (``lateness`` after
     its end, judged by the newest period seen), under ``sink_path + '_closed'``; members that
     arrive for a period after it closed still reach the exact counts.
-
-    ``evict_after`` (for example '6 hours') bounds the de-duplication state on an endless
-    stream: it puts a watermark of that delay on event_time and forgets members once it passes,
-    so members arriving later than that are dropped and repeats seen after eviction count again.
-    Without it (the default) nothing is dropped and the state keeps every distinct member.
     """
     if mode == "append":
         counts = period_member_sets(members, seconds, lateness)
@@ -65,20 +61,11 @@ def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str
         run_to_end(writer, checkpoint, timeout_seconds)
         return spark.read.parquet(sink_path)
     rows = members.where(F.col("kind").isin(*COUNTER_KINDS))
-    dedupe_keys = ["period_start", "hexagon", "service", "kind", "member"]
-    if evict_after:
-        first_seen = (rows.withWatermark("event_time", evict_after)
-                      .select("event_time", period_start(F.col("event_time"), seconds).alias("period_start"),
-                              "hexagon", "service", "kind", "member")
-                      .dropDuplicatesWithinWatermark(dedupe_keys)
-                      .drop("event_time"))
-    else:
-        first_seen = (rows.select(period_start(F.col("event_time"), seconds).alias("period_start"),
-                                  "hexagon", "service", "kind", "member")
-                      .dropDuplicates(dedupe_keys))
+    rows = rows.select(period_start(F.col("event_time"), seconds).alias("period_start"), "hexagon", "service", "kind", "member")
     lateness_s = _seconds(lateness)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = add_first_seen(spark, batch, batch_id, f"{sink_path}_members")
         increments = (batch.groupBy(*KEY).agg(
             *[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k) for k in COUNTER_KINDS])
             .withColumn("period_date", F.to_date("period_start")))
@@ -86,10 +73,31 @@ def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str
             f"{sink_path}/batch_id={batch_id}")
         emit_closed_periods(spark, batch, batch_id, sink_path, seconds, lateness_s)
 
-    run_to_end(first_seen.writeStream.foreachBatch(per_batch), checkpoint, timeout_seconds)
+    run_to_end(rows.writeStream.foreachBatch(per_batch), checkpoint, timeout_seconds)
     return period_counts_from_increments(spark, sink_path)
 
 
+MEMBERS_SCHEMA = ("period_start timestamp, hexagon bigint, service int, kind string, member string, batch_id bigint, "
+                  "period_date date")
+
+
+def add_first_seen(spark: SparkSession, batch: DataFrame, batch_id: int, members_path: str) -> DataFrame:
+    """The members that no earlier micro-batch has seen, stored under this one's id (again on a replay)."""
+    keys = [*KEY, "kind", "member"]
+    new = batch.select(*keys).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dates = [row.d for row in new.select(F.to_date("period_start").alias("d")).distinct().collect()]
+        known = read_or_empty(spark, members_path, MEMBERS_SCHEMA).where(
+            (F.col("batch_id") < batch_id) & F.col("period_date").isin(dates))
+        first = (new.withColumn("_known", F.lit(False)).unionByName(known.select(*keys, F.lit(True).alias("_known")))
+                 .groupBy(*keys).agg(F.bool_or("_known").alias("_known")).where("NOT _known").drop("_known"))
+        (first.withColumn("period_date", F.to_date("period_start"))
+         .write.mode("overwrite").partitionBy("period_date").parquet(f"{members_path}/batch_id={batch_id}"))
+    finally:
+        new.unpersist()
+    return spark.read.schema(MEMBERS_SCHEMA).parquet(members_path).where(F.col("batch_id") == batch_id)
+
+
 def _seconds(interval: str) -> int:
     """Seconds of an interval such as '30 minutes' or '90 seconds'."""
     number, unit = interval.split()
@@ -109,18 +117,14 @@ def emit_closed_periods(spark: SparkSession, batch: DataFrame, batch_id: int, si
     so a replayed batch recomputes the same result and overwrites its own output.
     """
     progress_path = f"{sink_path}_progress"
-    try:
-        before = (spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path)
-                  .where(F.col("batch_id") < batch_id)
-                  .agg(F.max("seen_until").alias("seen"), F.max("closed_until").alias("closed")).first())
-    except AnalysisException:
-        before = None
+    before = (read_or_empty(spark, progress_path, PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id)
+              .agg(F.max("seen_until").alias("seen"), F.max("closed_until").alias("closed")).first())
     newest = batch.agg(F.max("period_start").alias("p")).first().p
-    seen = max([t for t in (newest, before.seen if before else None) if t is not None], default=None)
+    seen = max([t for t in (newest, before.seen) if t is not None], default=None)
     if seen is None:
         return
     closed_until = seen - dt.timedelta(seconds=lateness_s + seconds)
-    previous = before.closed if before and before.closed is not None else None
+    previous = before.closed
     progress = spark.createDataFrame([(seen, max(closed_until, previous) if previous else closed_until,
                                        batch_id)], PROGRESS_SCHEMA)
     if previous is None or closed_until > previous:
@@ -143,11 +147,7 @@ def period_counts_from_increments(spark: SparkSession, sink_path: str) -> DataFr
     """Current counts from an increments log: the sum of every micro-batch's increments."""
     schema = ("period_start timestamp, hexagon bigint, service int, "
               + ", ".join(f"{k} bigint" for k in COUNTER_KINDS) + ", period_date date, batch_id bigint")
-    try:
-        log = spark.read.schema(schema).parquet(sink_path)
-    except AnalysisException:
-        log = spark.createDataFrame([], schema)
-    return log.groupBy(*KEY).agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTER_KINDS])
+    return read_or_empty(spark, sink_path, schema).groupBy(*KEY).agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTER_KINDS])
 
 
 def approx_period_counts(members: DataFrame, seconds: int = 450, method: str = "hash",

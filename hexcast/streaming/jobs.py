@@ -12,6 +12,7 @@ from ..operators import forecast as fc
 from ..operators import snapshots as snap
 from ..plans.ingest import sync_tasks
 from ..schemas import LOG_COLUMNS, SNAPSHOT_COLUMNS
+from ..sources.tables import read_or_empty
 from .runner import latest_per_key, run_to_end, write_batch
 
 
@@ -118,10 +119,7 @@ def stream_incremental_export(spark: SparkSession, log: DataFrame, messages_path
         write_batch(summary, cursor_path, pass_id)
 
     run_to_end(log.writeStream.foreachBatch(per_pass), checkpoint, timeout_seconds, poll)
-    try:
-        return spark.read.parquet(sent_path).select("seq", "from")
-    except AnalysisException:
-        return spark.createDataFrame([], "seq bigint, `from` timestamp")
+    return read_or_empty(spark, sent_path, "seq bigint, `from` timestamp").select("seq", "from")
 
 
 def stream_forecast_refresh(spark: SparkSession, snapshots: DataFrame, store_path: str,
@@ -150,6 +148,8 @@ def stream_forecast_refresh(spark: SparkSession, snapshots: DataFrame, store_pat
                "surge_delta_percent", "confidence"]
     try:
         return latest_per_key(forecasts_path, spark, key).select(*columns)
-    except AnalysisException:
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
         return spark.createDataFrame([], fc.demand_forecast(
             spark.createDataFrame([], snap.STORE_SCHEMA)).schema)

@@ -219,12 +219,13 @@ def test_stream_training_counts_and_guard(spark, sf01, scratch):
     assert run("2026-03-10", 3).status == "skipped"
 
 
-def test_period_counts_with_bounded_state(spark, sf01, scratch):
-    """With an eviction delay longer than the data's disorder the counts stay exact."""
+def test_period_counts_keep_no_stream_state(spark, sf01, scratch):
+    """The stream's checkpoint holds no state, and members that come in any order are counted exactly."""
     tables = _tables_with(sf01, scratch, "counter_members", 3, "event_time")
     members = stream_table(spark, tables, "counter_members", max_files_per_trigger=1)
     got = counts.stream_period_counts(spark, members, os.path.join(scratch, "sink"),
-                                      os.path.join(scratch, "ckpt"), evict_after="30 days")
+                                      os.path.join(scratch, "ckpt"))
+    assert not os.path.exists(os.path.join(scratch, "ckpt", "state"))
     from hexcast.operators.signals import distinct_member_counts
     want = distinct_member_counts(spark.read.parquet(os.path.join(sf01, "counter_members.parquet")))
     assert_same(got.toPandas(), want.select(*got.columns).toPandas(), ["period_start", "hexagon", "service"])
