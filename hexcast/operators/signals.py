@@ -184,6 +184,28 @@ def price_counts(members: DataFrame, catalog: DataFrame, seconds: int = 450) ->
                        F.coalesce("get_prices", F.lit(0)).cast("bigint").alias("get_prices"))
 
 
+def proxy_signal_accuracy(log: DataFrame, members: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The counts estimated from the pricing log against the true ones, per service type and kind of count.
+
+    All three sets of counts are stacked and summed by series and period, so a count missing on one side is 0 and rows
+    of the log without a service type keep a group of their own.  ``factor`` would correct the estimates in total.
+    """
+    key = ["hexagon", "service_type", "period_start"]
+    sides = [(proxy_signal_counts(log), "_guess", COUNTER_KINDS), (acceptance_counts(members), "_true", ("requests", "accepts")),
+             (price_counts(members, catalog), "_true", ("ride_requests", "get_prices"))]
+    stacked = None
+    for counts, side, kinds in sides:
+        rows = counts.select(*key, *[F.col(kind).alias(f"{side}_{kind}") for kind in kinds])
+        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
+    per_kind = F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), *[F.coalesce(F.sum(f"{side}_{kind}"), F.lit(0)).alias(side) for side in ("_true", "_guess")])
+        for kind in COUNTER_KINDS]))
+    return (stacked.groupBy(*key).agg(per_kind.alias("_k")).select("service_type", "_k.*").groupBy("service_type", "kind")
+            .agg(F.count(F.lit(1)).alias("periods"), F.sum("_true").alias("true_total"), F.sum("_guess").alias("estimated_total"),
+                 F.avg(F.abs(F.col("_guess") - F.col("_true"))).alias("mae"))
+            .withColumn("factor", F.try_divide("true_total", "estimated_total")))
+
+
 def active_series(active: DataFrame) -> DataFrame:
     """Series named by the recent-activity sets, ranked per period by score then member, descending."""
     parts = F.split(F.col("member"), ":")
