@@ -33,6 +33,23 @@ def add_lags(rows: DataFrame, order: Sequence[str] = ("period_start",)) -> DataF
             .withColumn("lag_acceptance", F.lag("acceptance_rate").over(w)))
 
 
+def add_lags_by_hour(rows: DataFrame, order: Sequence[str] = ("period_start",)) -> DataFrame:
+    """The columns of ``add_lags`` for series of any length: each hour of a series is sorted on its own.
+
+    An hour starts with the last row of the series' hour before it, which is found by an aggregate and leaves again once
+    the others have seen it.  ``order`` starts with ``period_start`` and has no nulls.
+    """
+    signals = ["demand_signal", "supply_signal", "acceptance_rate"]
+    hours = rows.withColumn("_hour", F.date_trunc("hour", "period_start"))
+    ends = hours.groupBy(*KEY, "_hour").agg(F.max_by(F.struct(*signals), F.struct(*order)).alias("_last"))
+    handed = (ends.withColumn("_last", F.lag("_last").over(Window.partitionBy(*KEY).orderBy("_hour")))
+              .where(F.col("_last").isNotNull()).select(*KEY, "_hour", "_last.*", F.lit(True).alias("_handed")))
+    both = hours.withColumn("_handed", F.lit(False)).unionByName(handed, allowMissingColumns=True)
+    w = Window.partitionBy(*KEY, "_hour").orderBy(F.col("_handed").desc(), *order)
+    lags = [F.lag(name).over(w).alias(lag) for name, lag in zip(signals, LAG_FEATURES)]
+    return both.select("*", *lags).where(~F.col("_handed")).drop("_hour", "_handed")
+
+
 def complete_rows(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=["lag_demand", "lag_supply", "lag_acceptance",
                                "price_conversion", "demand_signal"])

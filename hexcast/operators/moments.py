@@ -31,19 +31,29 @@ def no_rows(columns: int) -> Moments:
     return Moments(0, np.zeros(columns), np.zeros((columns, columns)))
 
 
-def grouped_moments(rows: DataFrame, by: Column, columns: Sequence[str]) -> list[tuple[object, Moments]]:
-    """The moments of each group in ascending order; for groups such as days, whose number is bounded."""
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    sums = (rows.groupBy(by.alias("_group"))
+def moment_rows(rows: DataFrame, by: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """The groups' columns with ``_n``, ``_mean`` and ``_products``, from which ``unpack`` makes their moments."""
+    pairs = _pairs(len(columns))
+    return (rows.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("_n"), F.array(*[F.avg(name) for name in columns]).alias("_mean"),
                  F.array(*[F.covar_pop(columns[i], columns[j]) for i, j in pairs]).alias("_products")))
-    out = []
-    for row in sums.orderBy("_group").collect():
-        products = np.zeros((len(columns), len(columns)))
-        for (i, j), value in zip(pairs, row["_products"], strict=True):
-            products[i, j] = products[j, i] = value * row["_n"]
-        out.append((row["_group"], Moments(row["_n"], np.array(row["_mean"]), products)))
-    return out
+
+
+def _pairs(columns: int) -> list[tuple[int, int]]:
+    return [(i, j) for i in range(columns) for j in range(i, columns)]
+
+
+def unpack(n: int, mean: Sequence[float], covariances: Sequence[float]) -> Moments:
+    products = np.zeros((len(mean), len(mean)))
+    for (i, j), value in zip(_pairs(len(mean)), covariances, strict=True):
+        products[i, j] = products[j, i] = value * n
+    return Moments(int(n), np.array(mean), products)
+
+
+def grouped_moments(rows: DataFrame, by: Column, columns: Sequence[str]) -> list[tuple[object, Moments]]:
+    """The moments of each group in ascending order; for groups such as days, whose number is bounded."""
+    sums = moment_rows(rows, [by.alias("_group")], columns)
+    return [(row["_group"], unpack(row["_n"], row["_mean"], row["_products"])) for row in sums.orderBy("_group").collect()]
 
 
 def solve_elastic_net(moments: Moments, alpha: float, l1_ratio: float, tol: float = 1e-13, sweeps: int = 100_000) -> tuple[float, list[float]]:

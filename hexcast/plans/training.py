@@ -16,6 +16,8 @@ from ..operators import features as ft
 from ..operators import ledger as lg
 from ..operators import linear
 from ..operators import moments as mo
+from ..operators import tuning
+from ..session import new_workspace
 from ..sources.tables import read_table
 
 # A fixed linear demand model used by the scoring queries: intercept, then the weights of
@@ -208,6 +210,22 @@ def elastic_net_walk_forward(spark: SparkSession, tables_dir: str, service_types
     return walk_forward(lag_training_rows(spark, tables_dir, service_types), alpha, l1_ratio)
 
 
+def elastic_net_tuning(spark: SparkSession, tables_dir: str, models_path: str | None = None,
+                       alphas: Sequence[float] = tuning.ALPHAS, l1_ratios: Sequence[float] = tuning.L1_RATIOS) -> DataFrame:
+    """Choose the demand model's penalties for each service type by testing every day against a model of all others.
+
+    The model with the chosen pair, fitted on all rows of its type, is added to the table at ``models_path`` (a new one by
+    default): service_type, alpha, l1_ratio, train_rows, intercept and weights.
+    """
+    rows = lag_training_rows(spark, tables_dir)
+    models = tuning.left_out_models(rows, alphas, l1_ratios).checkpoint()
+    errors = tuning.tuning_errors(rows, models).checkpoint()
+    (models.where(F.col("day").isNull()).join(errors.where("chosen"), ["service_type", "alpha", "l1_ratio"], "left_semi")
+     .select("service_type", "alpha", "l1_ratio", "train_rows", "intercept", "weights")
+     .write.mode("append").parquet(models_path or f"{new_workspace(spark, 'tuned-models')}/models"))
+    return errors
+
+
 _LAGS = """
 SELECT hexagon, service_type, period_start, acceptance_rate, price_conversion, demand_signal,
        supply_signal, lag_demand, lag_supply, lag_acceptance

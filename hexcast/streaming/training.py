@@ -18,11 +18,11 @@ ORDER = ("period_start", "msg_id", "position")
 def envelope_training_rows(rows: DataFrame, service_types: Sequence[int] | None = (1,)) -> DataFrame:
     """Lag rows from collected envelope rows: signals of the chosen types (filtered after the type
     is parsed), lags along each series by (period_start, msg_id, position) with no period
-    de-duplication, incomplete rows dropped."""
+    de-duplication, incomplete rows dropped.  One series may hold a large share of all rows."""
     sig = env.rows_to_signals(rows)
     if service_types:
         sig = sig.where(F.col("service_type").isin([int(s) for s in service_types]))
-    return ft.complete_rows(ft.add_lags(sig, ORDER))
+    return ft.complete_rows(ft.add_lags_by_hour(sig, ORDER))
 
 
 def stream_train_elastic_net(spark: SparkSession, messages: DataFrame, staging_path: str,
