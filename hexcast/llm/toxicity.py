@@ -1,14 +1,16 @@
-"""Toxicity of texts by learned word weights, summed over clauses.
-
-Each clause sums the weights of its insults.  The sums count apart where the clause also addresses a person,
-negates or reports speech, and threats count where a person is addressed.  These marks hold for the whole
-clause: the order of its words and what exactly a negation refers to don't count.  An insult entry is a whole
-word or a word's beginning, so inflected and compound forms are known too; the entries and all weights are
-learned from labelled texts.
+"""Toxicity of texts by a weighted finite-state grammar of clauses.
+
+Small transducers read a clause word by word.  Each passes every symbol on and marks those in its scope: the words
+after a negation up to the next comma, all after a verb of saying, those soon after an addressed person, and persons
+named soon after a threat or an insult.  They are composed into one table, each reading what those before it marked: a
+negated threat threatens nobody.  A text's score adds up the insults' weights by how they are marked, so "you are an
+idiot" counts for more than "nobody said idiot".  An insult entry is a whole word or a word's beginning, so inflected and
+compound forms are known too; the entries and all weights are learned from labelled texts.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -28,12 +30,58 @@ THREATS = frozenset("kill hurt destroy beat töten umbringen schlagen tuer frapp
 
 #: Lengths of the word beginnings that may become entries of the insult lexicon.
 BEGINNINGS = range(4, 9)
-LEXICON_SIZE = 20_000
 _CACHED_WORDS = 500_000
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_CLAUSE = re.compile(r"[.!?;:\n]+")
+_SYMBOL = re.compile(_WORD.pattern + "|,")
+_CLAUSE = re.compile(r"[.!?;\n]+")
 _COUNT = pa.schema([("pattern", pa.string()), ("uses", pa.int64())])
-_FEATURES = ("outright", "targeted", "negated", "reported", "threat", "density")
+_FEATURES = ("outright", "targeted", "negated", "reported", "threatened", "addressed", "density")
+_SYMBOLS = ("word", "insult", "threat", "target", "negation", "report", "pause")
+_KNOWN = {word: _SYMBOLS.index(symbol) for symbol, words in [("threat", THREATS), ("report", REPORTS), ("negation", NEGATIONS),
+                                                             ("target", TARGETS), ("pause", [","])] for word in words}
+
+
+@dataclass(frozen=True)
+class Scope:
+    """A transducer that marks the next ``reach`` symbols after an opening one; its state is how many are left."""
+
+    opener: str
+    mark: str
+    reach: float
+    closer: str = ""
+
+    def step(self, state: float, symbol: frozenset[str]) -> tuple[float, frozenset[str]]:
+        if self.closer in symbol:
+            return 0, symbol
+        opens = self.opener in symbol and "negated" not in symbol
+        return self.reach if opens else max(0, state - 1), symbol | {self.mark} if state else symbol
+
+
+#: Each reads the marks of those before it.
+SCOPES = (Scope("negation", "negated", 4, closer="pause"), Scope("report", "reported", math.inf), Scope("target", "targeted", 5),
+          Scope("threat", "threatened", 3), Scope("insult", "addressed", 3))
+
+
+def compose(scopes: tuple[Scope, ...]) -> list[list[tuple[int, frozenset[str]]]]:
+    """One transducer for all: for each state it can reach and each symbol, the next state and the marked symbol."""
+    states = {(0,) * len(scopes): 0}
+    table = []
+    for state in (queue := list(states)):
+        row = []
+        for name in _SYMBOLS:
+            symbol, following = frozenset([name]), []
+            for scope, left in zip(scopes, state):
+                left, symbol = scope.step(left, symbol)
+                following.append(left)
+            if tuple(following) not in states:
+                states[tuple(following)] = len(states)
+                queue.append(tuple(following))
+            row.append((states[tuple(following)], symbol))
+        table.append(row)
+    return table
+
+
+_TABLE = compose(SCOPES)
 
 
 def patterns(word: str) -> list[str]:
@@ -59,24 +107,31 @@ class Grammar:
         return found
 
     def features(self, text: str) -> np.ndarray:
-        """Sums of clause weights by how they are said, damped so that long texts don't gain by length."""
-        sums = np.zeros(len(_FEATURES))
+        """Sums of insult weights by their marks, damped so that long texts don't gain by length."""
+        sums = dict.fromkeys(_FEATURES, 0.0)
         text = text.lower()
         words = _WORD.findall(text)
-        if not any(self.insult(word) or word in THREATS for word in words):
-            return sums
-        for clause in _CLAUSE.split(text):
-            said = _WORD.findall(clause)
-            weight = sum(map(self.insult, said))
-            context = TARGETS.intersection(said)
+        if any(self.insult(word) or word in THREATS for word in words):
+            for clause in _CLAUSE.split(text):
+                self._read(_SYMBOL.findall(clause), sums)
+        sums["density"] = 100 * sums["outright"] / (len(words) + 20)
+        return np.log1p(list(sums.values()))
+
+    def _read(self, said: list[str], sums: dict[str, float]) -> None:
+        """Runs the composed transducer over a clause that holds an insult or a threat."""
+        weights = [self.insult(word) for word in said]
+        if not any(weights) and THREATS.isdisjoint(said):
+            return
+        state = 0
+        for word, weight in zip(said, weights):
+            state, marks = _TABLE[state][_KNOWN.get(word, 1 if weight else 0)]
             if weight:
-                sums[0] += weight
-                sums[1] += weight * bool(context)
-                sums[2] += weight * (not NEGATIONS.isdisjoint(said))
-                sums[3] += weight * (not REPORTS.isdisjoint(said))
-            sums[4] += bool(context) and not THREATS.isdisjoint(said)
-        density = 100 * sums[0] / (len(words) + 20)
-        return np.log1p(np.r_[sums[:5], density])
+                sums["outright"] += weight
+                for mark in marks & {"targeted", "negated", "reported"}:
+                    sums[mark] += weight
+            if "target" in marks:
+                for mark in marks & {"threatened", "addressed"}:
+                    sums[mark] += 1
 
     def score(self, text: str) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.features(text) @ self.weights + self.bias, -30, 30))))
@@ -94,7 +149,10 @@ def _count_patterns(known=None):
 
 
 def _learn_insults(labelled: DataFrame) -> dict[str, float]:
-    """Entries that toxic texts use far more often than others, with their shrunken log odds."""
+    """Entries that toxic texts use far more often than others, with their shrunken log odds.
+
+    Their number is bounded by the words of the labelled sample.
+    """
     spark = labelled.sparkSession
 
     def uses(label: int, known=None) -> DataFrame:
@@ -102,15 +160,12 @@ def _learn_insults(labelled: DataFrame) -> dict[str, float]:
                 .mapInArrow(_count_patterns(known), "pattern string, uses long")
                 .groupBy("pattern").agg(F.sum("uses").alias("uses")))
 
-    toxic = {r.pattern: r.uses for r in uses(1).where("uses >= 3").orderBy(F.desc("uses"), "pattern")
-             .limit(5 * LEXICON_SIZE).collect()}
+    toxic = {r.pattern: r.uses for r in uses(1).where("uses >= 3").collect()}
     clean = {r.pattern: r.uses for r in uses(0, spark.sparkContext.broadcast(toxic)).collect()}
     totals = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     ratio = totals.get(1, 0) / max(1, totals.get(0, 0))
     odds = {p: np.log((n + 2 * ratio) / ((clean.get(p, 0) + 2) * max(ratio, 1e-9))) for p, n in toxic.items()}
-    best = sorted((p for p, weight in odds.items() if weight > 2 * np.log(2) and toxic[p] > clean.get(p, 0)),
-                  key=lambda p: (-odds[p], p))
-    return {p: float(odds[p]) for p in best[:LEXICON_SIZE]}
+    return {p: float(weight) for p, weight in odds.items() if weight > 2 * np.log(2) and toxic[p] > clean.get(p, 0)}
 
 
 def _fit(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
