@@ -12,7 +12,10 @@ and an item is found once all its parts count in neighbouring passages.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ PART_WORDS = 64
 CLUE_WORDS = 16
 #: Items indexed and broadcast at a time; more items take further passes over the texts.
 ITEMS_PER_PASS = 20_000
+#: Cells of the largest table of text halves by blocks; longer texts are gone through in sections.
+_TABLE_CELLS = 1 << 20
 _SHINGLE = 5
 _BLOCK_PARTS = 8
 _K1, _B = 1.2, 0.75
@@ -90,13 +95,21 @@ def cut_items(items: list[tuple[int, str]]) -> list[Part]:
     return parts
 
 
+class Usage(NamedTuple):
+    """Over all parts of a benchmark: their number, their words in total, and how many parts hold each word."""
+    parts: int
+    words: int
+    found: dict[bytes, int]
+
+
 class Index:
     """Postings by word, in blocks of neighbouring parts with the largest impact of each block.
 
-    ``share`` is the least share of its own score with which a part is retrieved.
+    ``share`` is the least share of its own score with which a part is retrieved.  Words weigh by ``usage``, so a part
+    scores the same whichever others are indexed with it.
     """
 
-    def __init__(self, parts: list[Part], share: float):
+    def __init__(self, parts: list[Part], share: float, usage: Usage):
         self.parts, self.share = parts, share
         self.vocabulary: dict[bytes, int] = {}
         rows = []
@@ -105,10 +118,10 @@ class Index:
                 rows.append((self.vocabulary.setdefault(word, len(self.vocabulary)), number))
         pairs, uses = np.unique(np.array(rows, np.int64).reshape(-1, 2), axis=0, return_counts=True)
         word, self.part = pairs.T
-        found = np.bincount(word, minlength=len(self.vocabulary))
-        idf = np.log1p((len(parts) - found + 0.5) / (found + 0.5))
+        found = np.array([usage.found[known] for known in self.vocabulary], float)
+        idf = np.log1p((usage.parts - found + 0.5) / (found + 0.5))
         length = np.array([len(part.words) for part in parts], float)
-        damp = _K1 * (1 - _B + _B * length / max(1.0, length.mean() if len(parts) else 1.0))
+        damp = _K1 * (1 - _B + _B * length * usage.parts / max(1, usage.words))
         impact = idf[word] * uses * (_K1 + 1) / (uses + damp[self.part])
         self.impact = impact / np.bincount(self.part, impact, len(parts))[self.part]
         # A part's most common words can't reach half the share; its other words must bring the rest.
@@ -134,8 +147,17 @@ class Index:
         sizes = ends - starts
         return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
-    def open_blocks(self, numbers: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """Passages of a text, by their first word, with the blocks whose maxima reach the share there."""
+    def open_blocks(self, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Passages of a text, by their first word, with the blocks whose maxima reach the share there.
+
+        A section of the text is looked at together with the half passage that follows it.
+        """
+        section = max(1, _TABLE_CELLS // max(1, self.blocks)) * PART_WORDS
+        for start in range(0, len(numbers), section):
+            for at, blocks in self._open_in(numbers[start:start + section + PART_WORDS], section // PART_WORDS):
+                yield start + at, blocks
+
+    def _open_in(self, numbers: np.ndarray, passages: int) -> list[tuple[int, np.ndarray]]:
         known = np.flatnonzero(numbers >= 0)
         if not len(known):
             return []
@@ -147,7 +169,7 @@ class Index:
         halves = len(numbers) // PART_WORDS + 2
         limits = np.bincount(np.repeat(half, ends - starts) * self.blocks + self.block[entries],
                              self.block_limit[entries], halves * self.blocks).reshape(halves, self.blocks)
-        reached = limits[:-1] + limits[1:] >= 1
+        reached = (limits[:-1] + limits[1:] >= 1)[:passages]
         return [(int(at) * PART_WORDS, np.flatnonzero(reached[at])) for at in np.flatnonzero(reached.any(axis=1))]
 
     def retrieve(self, words: np.ndarray, blocks: np.ndarray) -> list[tuple[int, float]]:
@@ -180,25 +202,49 @@ class Index:
                     yield self.parts[part].item, *hit
 
 
-def _indexes(benchmark: DataFrame, share: float):
-    """Broadcast indexes of at most about ``ITEMS_PER_PASS`` items each."""
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
-    passes = -(-items.count() // ITEMS_PER_PASS)
-    for number in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).orderBy("item_id", "text").collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(Index(cut_items([(row.item_id, row.text) for row in rows]), share))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each pass and word, the parts that hold it; the null word stands for all parts and their words."""
+    schema = pa.schema([("pass", pa.int64()), ("word", pa.binary()), ("parts", pa.int64()), ("words", pa.int64())])
+    for batch in batches:
+        parts, words = Counter(), Counter()
+        for number, text in zip(batch.column("pass").to_pylist(), text_rows(batch)):
+            for part in cut_items([(0, text.decode("utf-8"))]):
+                parts.update((number, word) for word in {None, *part.words})
+                words[number, None] += len(part.words)
+        yield from batches_of(schema, [{"pass": [number for number, _ in parts], "word": [word for _, word in parts],
+                                        "parts": list(parts.values()), "words": [words[key] for key in parts]}])
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, overlap: float = 0.8) -> DataFrame:
+def _indexes(benchmark: DataFrame, share: float, least_words: int):
+    """Broadcast indexes of at most about ``ITEMS_PER_PASS`` items each; words are counted over all items once."""
+    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
+    passes = -(-items.count() // ITEMS_PER_PASS)
+    if not passes:
+        return
+    items = items.withColumn("pass", F.pmod(F.xxhash64("text"), F.lit(passes)))
+    counts = (items.mapInArrow(_count_words, "pass long, word binary, parts long, words long").groupBy("word")
+              .agg(F.sum("parts").alias("parts"), F.sum("words").alias("words"), F.collect_set("pass").alias("passes")).persist())
+    total = counts.where("word IS NULL").first()
+    for number in range(passes if total else 0):
+        found = {bytes(row.word): row.parts for row in counts.where(F.col("word").isNotNull() & F.array_contains("passes", number)).collect()}
+        rows = items.where(F.col("pass") == number).orderBy("item_id", "text").collect()
+        known = [(row.item_id, row.text) for row in rows if len(plain_words(row.text)) >= least_words]
+        yield benchmark.sparkSession.sparkContext.broadcast(Index(cut_items(known), share, Usage(total.parts, total.words, found)))
+    counts.unpersist()
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, overlap: float = 0.8,
+                         least_words: int = _SHINGLE) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, start (first word of the best
     passage), score (share of the item part's own BM25 score), question_overlap and answer_overlap.
 
     ``benchmark`` has item_id and text.  Null and empty texts and items match nothing, repeated rows
-    match like any other, and an empty benchmark finds nothing.
+    match like any other, and an empty benchmark finds nothing.  Items of fewer than ``least_words`` words, such as
+    "Yes.", stand in any text and match nothing.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, start long, score double, "
                                                   "question_overlap double, answer_overlap double")
-    for index in _indexes(benchmark, share):
+    for index in _indexes(benchmark, share, least_words):
         def search(batches, index=index):
             for batch in batches:
                 best: dict[tuple, tuple] = {}
@@ -213,9 +259,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, overlap: float = 0.8) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, overlap: float = 0.8,
+                      least_words: int = _SHINGLE) -> DataFrame:
     """``docs`` without the documents in which a benchmark item is found; rows and columns stay as they are."""
-    for index in _indexes(benchmark, share):
+    for index in _indexes(benchmark, share, least_words):
         def clean(batches, index=index):
             for batch in batches:
                 keep = [next(index.value.search(text.decode("utf-8"), overlap), None) is None

@@ -2,17 +2,19 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 from html import unescape
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from hexcast.llm import queries
+from hexcast.llm import decontamination, queries
 from hexcast.llm.decontamination import drop_contaminated, find_benchmark_items
 from hexcast.llm.language_model import score_texts
 from hexcast.llm.page_text import extract_text
-from hexcast.llm.toxicity import learn_grammar, score_toxicity
+from hexcast.llm.toxicity import Grammar, learn_grammar, score_toxicity
 from tests.helpers import data_root
 
 ITEM = "The old ferry crosses the lake twice a day in summer. How often does it cross in winter? It never does."
@@ -29,6 +31,25 @@ def test_benchmark_items_are_found_in_any_case_and_place(spark):
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_score_alike_in_any_number_of_passes(spark, monkeypatch):
+    rng = random.Random(2)
+    say = lambda n: " ".join(f"w{int(rng.expovariate(0.01))}" for _ in range(n))
+    items = [(i, f"{say(14)}? {say(4)}.") for i in range(60)] + [(60, "w1."), (61, "")]
+    rows = [(i, f"{say(rng.randrange(200))} {items[i][1] if i % 2 else ''} {say(rng.randrange(200))}") for i in range(60)]
+    rows.append((60, " ".join([say(3000), items[5][1], say(3000), items[7][1]])))
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+
+    def find():
+        return sorted(tuple(row) for row in find_benchmark_items(docs, benchmark).collect())
+
+    whole = find()
+    assert {row[:2] for row in whole} == {(i, i) for i in range(1, 60, 2)} | {(60, 5), (60, 7)}
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 9)
+    monkeypatch.setattr(decontamination, "_TABLE_CELLS", 16)
+    assert [row[:3] for row in find()] == [row[:3] for row in whole]
+    assert np.allclose([row[3:] for row in find()], [row[3:] for row in whole])
+
+
 def test_long_benchmark_items_are_known_by_question_and_answer(spark):
     background = " ".join(f"Fact {i} of the harbour says that crane{i} lifts load{i}." for i in range(8))
     end = "Which of the northern harbour cranes was painted green after the great storm? The smallest crane by the old customs house."
@@ -48,6 +69,17 @@ def test_toxicity_on_held_out_labels(spark):
     assert right > 0.97
 
 
+def test_insults_count_by_what_stands_around_them():
+    # Made-up insult and sentences.
+    grammar = Grammar({"grumble": 1.0}, np.zeros(7), 0.0)
+    said = {text: dict(zip(("outright", "targeted", "negated", "reported", "threatened", "addressed"), np.expm1(grammar.features(text)).round(6)))
+            for text in ["You are a grumblewort", "You are not a grumblewort", "You are not alone, grumblewort", "She said: grumblewort",
+                         "We will kill you", "We will never kill you", "grumblewort. You there"]}
+    marks = {text: {mark for mark, value in found.items() if value} for text, found in said.items()}
+    assert list(marks.values()) == [{"outright", "targeted"}, {"outright", "targeted", "negated"}, {"outright", "targeted"},
+                                    {"outright", "targeted", "reported"}, {"threatened"}, set(), {"outright"}]
+
+
 def test_toxicity_without_labels_or_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "fine")], "doc_id long, text string")
     grammar = learn_grammar(docs, spark.createDataFrame([], "doc_id long, toxic int"))
