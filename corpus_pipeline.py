@@ -6,7 +6,7 @@ return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexcast.llm.decontamination import drop_contaminated
@@ -19,25 +19,34 @@ from hexcast.llm.toxicity import learn_grammar, score_toxicity
 from hexcast.session import new_workspace
 
 
+def narrow(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the other columns in one, so that no name clashes with what an operation adds."""
+    return docs.select("doc_id", "text", F.struct(*[name for name in docs.columns if name not in ("doc_id", "text")]).alias("_rest"))
+
+
+def widen(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them changed."""
+    own = {name: F.col(name if name in ("doc_id", "text") else f"_rest.`{name}`") for name in docs.columns}
+    return rows.select(*[column.alias(name) for name, column in (own | changed).items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the documents that are more likely harmless than toxic."""
     labels = table(spark, tables_dir, "labels").where(~in_fold("doc_id", 5, 0))
-    return score_toxicity(docs, learn_grammar(docs, labels)).where("score < 0.5").select(*docs.columns)
+    return widen(score_toxicity(narrow(docs), learn_grammar(docs, labels)).where("score < 0.5"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group whose 5-word shingles are at least 80 % alike."""
     kept = near_copies(docs, length=5, percent=80).where("kept").select(F.col("row").alias("_row"))
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(kept, "_row", "left_semi")
-            .dropDuplicates(["_row"]).select(*docs.columns))
+    rows = narrow(docs).withColumn("_row", F.xxhash64("doc_id", "text"))
+    return widen(rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]), docs)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes passages of 35 or more words that occur more than once; other texts stay as they are."""
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return (remove_repeats(docs, window=35)
-            .withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
-            .select(*docs.columns))
+    return widen(remove_repeats(narrow(docs), window=35), docs, text=text, n_chars=F.char_length(text).cast("long"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
