@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hexcast.plans import envelopes, exports, forecasting, ingest, logs, sequence, streams, tasks, training
+from hexcast.plans import envelopes, exports, forecasting, ingest, insight, logs, sequence, streams, tasks, training
 
 QUERIES = [
     forecasting.demand_forecast, forecasting.series_trend, forecasting.history_tail,
@@ -18,6 +18,7 @@ QUERIES = [
     training.elastic_net_score, training.regression_metrics, training.pending_training_rows,
     training.ledger_summary, training.untrained_dates, envelopes.envelopes_to_rows,
     envelopes.envelope_signals, streams.approx_period_counts, sequence.sequence_samples,
+    insight.driver_move_plan, insight.surge_price_response, insight.feature_drift, insight.proxy_signal_accuracy,
 ]
 PYTHON_NODES = re.compile(r"EvalPython|InPandas|PythonUDF|MapInArrow")
 
