@@ -167,15 +167,19 @@ def service_types_with_category(catalog: DataFrame, extra_types: DataFrame | Non
 
 def price_counts(members: DataFrame, catalog: DataFrame, seconds: int = 450) -> DataFrame:
     """Distinct ride requests per service type and distinct price views per service category."""
-    counts = distinct_member_counts(members, ("ride_requests", "get_prices"), seconds)
+    # Types seen with ride requests come from a two-column scan, not from the counts, so the distinct
+    # aggregation does not run twice.
+    seen = (members.where(F.col("kind") == "ride_requests")
+            .select(F.col("service").alias("service_type")).distinct())
+    return price_counts_by_type(distinct_member_counts(members, ("ride_requests", "get_prices"), seconds), catalog, seen)
+
+
+def price_counts_by_type(counts: DataFrame, catalog: DataFrame, seen: DataFrame) -> DataFrame:
+    """Counts per service, with price views given to every type of their category; ``seen`` lists the types in use."""
     rr = (counts.where(F.col("ride_requests") > 0)
           .select("period_start", "hexagon", F.col("service").alias("service_type"), "ride_requests"))
     gp = (counts.where(F.col("get_prices") > 0)
           .select("period_start", "hexagon", F.col("service").alias("service_category"), "get_prices"))
-    # Types seen with ride requests come from a two-column scan, not from the counts above, so the
-    # distinct aggregation does not run twice.
-    seen = (members.where(F.col("kind") == "ride_requests")
-            .select(F.col("service").alias("service_type")).distinct())
     types = service_types_with_category(catalog, seen)
     gp_by_type = gp.join(types, "service_category").drop("service_category")
     both = rr.join(gp_by_type, ["period_start", "hexagon", "service_type"], "full_outer")

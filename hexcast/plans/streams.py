@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import envelopes as env
 from ..session import new_workspace
 from ..sources.tables import read_table
-from ..streaming import activity, counts, jobs
+from ..streaming import activity, counts, jobs, watch
 from ..streaming.runner import stream_table
+from .logs import PRICE_COUNTS_SQL
 from .tasks import TASK_DECODE_SQL, task_sync_sql
 
 
@@ -67,6 +68,12 @@ def stream_forecast_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         f"{work}/store", f"{work}/forecasts", f"{work}/checkpoint")
 
 
+def stream_demand_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live demand of every series against the twelve periods before, with alerts."""
+    return watch.stream_demand_watch(spark, stream_table(spark, tables_dir, "counter_members"),
+                                     read_table(spark, tables_dir, "service_catalog"), new_workspace(spark, "demand-watch"))
+
+
 def stream_active_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The active series of each period, ranked live from the stream of updates to the activity sets."""
     work = new_workspace(spark, "active-series")
@@ -103,3 +110,18 @@ STREAM_INCREMENTAL_EXPORT_SQL = 'SELECT seq, "from" FROM surge_log'
 
 STREAM_TASK_INGEST_SQL = task_sync_sql(
     TASK_DECODE_SQL.replace("FROM task_messages", "FROM task_messages WHERE queue = 'main'"))
+
+STREAM_DEMAND_WATCH_SQL = f"""
+WITH d AS (
+  SELECT hexagon, service_type, period_start, ride_requests + 0.5::DOUBLE * get_prices AS demand FROM ({PRICE_COUNTS_SQL}) p
+), s AS (
+  SELECT d.hexagon, d.service_type, d.period_start, d.demand, coalesce(sum(b.demand), 0) / 12 AS usual,
+         coalesce(sum(b.demand * b.demand), 0) / 12 AS squares
+  FROM d LEFT JOIN d b ON b.hexagon = d.hexagon AND b.service_type = d.service_type AND b.period_start < d.period_start
+                      AND b.period_start >= d.period_start - INTERVAL 5400 SECOND
+  GROUP BY ALL
+)
+SELECT hexagon, service_type, period_start, demand, usual, sqrt(greatest(squares - usual * usual, 0)) AS spread,
+       demand > usual + 3 * greatest(sqrt(greatest(squares - usual * usual, 0)), 1) AS alert
+FROM s
+"""
