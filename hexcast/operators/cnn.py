@@ -7,7 +7,7 @@ The model has 14,147 weights, so the forward and backward passes are plain NumPy
 Training runs one Spark job per epoch: samples sit in fixed hash shards (written once to the
 shared checkpoint folder); every shard starts the epoch from the broadcast weights and Adam
 moments, runs local Adam over its own shuffled mini-batches, and returns its state and sample
-count; the driver averages the states by count (federated averaging, McMahan et al., 2017).
+count; samples are held as single-precision arrays, a bounded number at a time; the driver averages the states by count (federated averaging, McMahan et al., 2017).
 Only weights, moments and loss sums reach the driver.
 """
 
@@ -19,18 +19,21 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The per-shard training and scoring functions run in Python workers; shipping this module by
-# value means executors need NumPy and pandas but not this package installed.
+# value means executors need NumPy, pandas and PyArrow but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHANNELS = 8
 HIDDEN = 64
 WIDTH = 3
 DROPOUT = 0.15
+#: Samples that go through the layers at once when scoring.
+PREDICT_ROWS = 1024
 PARAM_NAMES = ("w1", "b1", "w2", "b2", "w3", "b3")
 
 
@@ -145,42 +148,64 @@ def stored_params(conv1_weight, conv1_bias, conv2_weight, conv2_bias, fc_weight,
             "w3": np.array(fc_weight, dtype=np.float64).reshape(-1, HIDDEN).T, "b3": np.array(fc_bias, dtype=np.float64)}
 
 
-def inputs_array(pdf: pd.DataFrame) -> np.ndarray:
-    return np.stack([np.stack(list(seq)) for seq in pdf["inputs"]]).astype(np.float64)
+def _values(lists: pa.Array) -> np.ndarray:
+    """The numbers of a column of (nested) lists, without an object for each list."""
+    while pa.types.is_list(lists.type) or pa.types.is_large_list(lists.type):
+        lists = lists.flatten()
+    return lists.to_numpy(zero_copy_only=False)
 
 
-def to_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return inputs_array(pdf), np.stack(list(pdf["targets"])).astype(np.float64)
+def inputs_array(batch: pa.RecordBatch) -> np.ndarray:
+    """The inputs of a batch's samples: (samples, steps, 8)."""
+    return _values(batch.column("inputs")).reshape(batch.num_rows, -1, CHANNELS)
 
 
-def _local_epoch(state_blob: bytes, epoch: int, batch_size: int, lr: float, seed: int):
-    """mapInPandas body: local Adam over one shard, returning its state and counts."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        x, y = to_arrays(pdf)
-        shard = int(pdf["shard"].iloc[0])
+def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Samples in blocks of ``rows`` (the last may hold fewer), each with the shard of its first sample."""
+    held, n = [], 0
+    for batch in batches:
+        while batch.num_rows:
+            part = batch.slice(0, rows - n)
+            batch = batch.slice(part.num_rows)
+            # Copies, so that the batches themselves can go.
+            held.append((part.column("shard")[0].as_py(), inputs_array(part).copy(),
+                         _values(part.column("targets")).reshape(part.num_rows, -1).copy()))
+            n += part.num_rows
+            if n == rows:
+                yield held[0][0], np.concatenate([x for _, x, _ in held]), np.concatenate([y for _, _, y in held])
+                held, n = [], 0
+    if n:
+        yield held[0][0], np.concatenate([x for _, x, _ in held]), np.concatenate([y for _, _, y in held])
+
+
+def _local_epoch(state_blob: bytes, epoch: int, batch_size: int, lr: float, seed: int, block_rows: int):
+    """mapInArrow body: local Adam over one shard, returning its state and counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = unpack(state_blob)
         params = {k: state[k] for k in PARAM_NAMES}
         m = {k: state["m_" + k] for k in PARAM_NAMES}
         v = {k: state["v_" + k] for k in PARAM_NAMES}
         step = int(state["step"])
-        rng = np.random.default_rng([seed, epoch, shard])
-        order = rng.permutation(len(x))
-        loss_sum = 0.0
-        for i in range(0, len(order), batch_size):
-            idx = order[i:i + batch_size]
-            loss, grads = mse_and_grad(params, x[idx], y[idx], rng)
-            step = adam_step(params, grads, m, v, step, lr)
-            loss_sum += loss * len(idx)
+        rng, shard, n, loss_sum = None, 0, 0, 0.0
+        for first, x, y in _blocks(batches, block_rows):
+            if rng is None:
+                shard = first
+                rng = np.random.default_rng([seed, epoch, shard])
+            order = rng.permutation(len(x))
+            for i in range(0, len(order), batch_size):
+                idx = order[i:i + batch_size]
+                loss, grads = mse_and_grad(params, x[idx].astype(np.float64), y[idx].astype(np.float64), rng)
+                step = adam_step(params, grads, m, v, step, lr)
+                loss_sum += loss * len(idx)
+            n += len(x)
+        if not n:
+            return
         out = dict(params)
         out.update({"m_" + k: m[k] for k in PARAM_NAMES})
         out.update({"v_" + k: v[k] for k in PARAM_NAMES})
         out["step"] = np.array(step)
-        yield pd.DataFrame({"shard": [shard], "state": [pack(out)], "n": [len(x)],
-                            "loss_sum": [loss_sum]})
+        yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([pack(out)], pa.binary()), pa.array([n], pa.int64()),
+                                          pa.array([loss_sum], pa.float64())], names=["shard", "state", "n", "loss_sum"])
     return run
 
 
@@ -207,8 +232,8 @@ def train(samples: DataFrame, horizons: int = 3, epochs: int = 25, batch_size: i
           lr: float = 1e-3, seed: int = 42, shard_rows: int = 50_000,
           shards: int | None = None) -> tuple[dict, list[float]]:
     """Train on ``samples`` (inputs, targets); returns the averaged weights and per-epoch
-    training losses.  Shards hold at most ``shard_rows`` samples each (a shard is held in one
-    task's memory while it trains, about 2 KB per sample as decoded arrays)."""
+    training losses.  Shards are meant to hold at most ``shard_rows`` samples each; where equal samples
+    make one larger, its task trains on that many at a time, so it never holds more (about 400 bytes each)."""
     spark = samples.sparkSession
     n = samples.count()
     if shards is None:
@@ -227,8 +252,8 @@ def train(samples: DataFrame, horizons: int = 3, epochs: int = 25, batch_size: i
     # (a two-level tree), so the driver receives few states per epoch.
     groups = int(np.ceil(np.sqrt(shards))) if shards > 16 else 0
     for epoch in range(epochs):
-        body = _local_epoch(pack(state), epoch, batch_size, lr, seed)
-        states = sharded.mapInPandas(body, "shard int, state binary, n long, loss_sum double")
+        body = _local_epoch(pack(state), epoch, batch_size, lr, seed, shard_rows)
+        states = sharded.mapInArrow(body, "shard int, state binary, n long, loss_sum double")
         if groups:
             states = (states.groupBy(F.pmod(F.col("shard"), F.lit(groups)).alias("_g"))
                       .applyInPandas(_merge_group, "state binary, n long, loss_sum double"))
@@ -241,20 +266,22 @@ def train(samples: DataFrame, horizons: int = 3, epochs: int = 25, batch_size: i
 def predict(samples: DataFrame, params: dict, keep: list[str]) -> DataFrame:
     """Predictions at every horizon for every sample, dropout off (``predicted`` array<float>)."""
     blob = pack(params)
+    fields = [f for f in samples.schema.fields if f.name in keep]
+    names = [f.name for f in fields]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = unpack(blob)
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            pred, _ = forward(p, inputs_array(pdf))
-            out = pdf[keep].copy()
-            out["predicted"] = list(pred.astype(np.float32))
-            yield out
+        for batch in batches:
+            # The layers' outputs take about 50 KB a sample.
+            for i in range(0, batch.num_rows, PREDICT_ROWS):
+                part = batch.slice(i, PREDICT_ROWS)
+                pred, _ = forward(p, inputs_array(part).astype(np.float64))
+                ends = np.arange(len(pred) + 1, dtype=np.int32) * pred.shape[1]
+                predicted = pa.ListArray.from_arrays(pa.array(ends), pa.array(pred.astype(np.float32).ravel()))
+                yield pa.RecordBatch.from_arrays([*[part.column(name) for name in names], predicted], names=[*names, "predicted"])
 
-    fields = [f for f in samples.schema.fields if f.name in keep]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return samples.mapInPandas(run, f"{schema}, predicted array<float>")
+    return samples.mapInArrow(run, f"{schema}, predicted array<float>")
 
 
 def pooled_metrics(scored: DataFrame, split_col: str | None = "split") -> DataFrame:

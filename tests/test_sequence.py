@@ -131,3 +131,18 @@ def test_saved_weights_score_like_the_trained_model(spark):
     a = cnn.predict(df, params, ["k"]).orderBy("k").toPandas()
     b = cnn.predict(df, loaded, ["k"]).orderBy("k").toPandas()
     assert np.allclose(np.stack(a.predicted.to_list()), np.stack(b.predicted.to_list()))
+
+
+def test_a_shard_is_held_in_blocks():
+    """However many samples reach one task, it holds a block of them at a time and trains on all."""
+    import pyarrow as pa
+    x = np.arange(25 * 12 * 8, dtype=np.float32).reshape(25, 12, 8)
+    batch = pa.RecordBatch.from_pydict({"shard": pa.array([3] * 25, pa.int32()), "inputs": x.tolist(), "targets": x[:, 0, :3].tolist()})
+    blocks = list(cnn._blocks(iter([batch.slice(0, 12), batch.slice(12, 0), batch.slice(12)]), 10))
+    assert [len(inputs) for _, inputs, _ in blocks] == [10, 10, 5] and {shard for shard, _, _ in blocks} == {3}
+    assert np.array_equal(np.concatenate([inputs for _, inputs, _ in blocks]), x)
+    assert np.array_equal(np.concatenate([targets for _, _, targets in blocks]), x[:, 0, :3])
+    state = cnn.init_params(3)
+    state |= {p + k: np.zeros_like(v) for k, v in cnn.init_params(3).items() for p in ("m_", "v_")} | {"step": np.array(0)}
+    (out,) = cnn._local_epoch(cnn.pack(state), 0, 4, 1e-3, 1, 10)(iter([batch]))
+    assert out.to_pydict()["n"] == [25] and cnn.unpack(out.column("state")[0].as_py())["step"] == 3 + 3 + 2
