@@ -15,9 +15,12 @@ from ..operators.tasks import TASK_COLUMNS, decode_payloads
 from ..schemas import SNAPSHOT_COLUMNS, SNAPSHOTS, SURGE_LOG
 from ..session import use_utc
 
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "mode": "FAILFAST"}
+#: A quoted field with its end, and the start of one.
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
+_QUOTED_START = r'(?:^|,)"'
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,12 +61,22 @@ def _typed(name: str, dtype: T.DataType) -> Column:
     return F.trim(c).try_cast(dtype)
 
 
+def files_with_line_breaks(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Names of the CSV files in which a quoted field goes on after the end of its line."""
+    quoted = spark.read.text(paths).select("value", F.col("_metadata.file_name").alias("name")).where(F.contains("value", F.lit('"')))
+    still_open = F.regexp_replace("value", _QUOTED_FIELD, "$1").rlike(_QUOTED_START)
+    return {row.name for row in quoted.where(still_open).select("name").distinct().collect()}
+
+
 def scan_log_csv(spark: SparkSession, folder: str, schema: T.StructType = SURGE_LOG) -> DataFrame:
     """Every ``*.csv`` in ``folder`` (name order), bound to columns by header name.
 
     Files are grouped by header, each group is one CSV read with all-string columns in that
     header's order, values are typed by name (times to UTC, empty text to null), and the groups
     are unioned by name with absent columns as null.  No CSV file is an error.
+
+    Large files are read by many tasks.  Only a file with line breaks inside quoted fields is read by
+    one, since a line's end doesn't tell there whether a record ends.
     """
     use_utc(spark)
     files = list_files(spark, folder, "*.csv")
@@ -73,10 +86,15 @@ def scan_log_csv(spark: SparkSession, folder: str, schema: T.StructType = SURGE_
     for f in files:
         groups.setdefault(tuple(read_header(spark, f)), []).append(f)
     types = {f.name: f.dataType for f in schema.fields}
-    parts = []
+    whole = files_with_line_breaks(spark, files)
+    by_reading: dict[tuple, list[str]] = {}
     for header, paths in groups.items():
+        for path in paths:
+            by_reading.setdefault((header, path.rsplit("/", 1)[-1] in whole), []).append(path)
+    parts = []
+    for (header, multi_line), paths in by_reading.items():
         raw = T.StructType([T.StructField(h, T.StringType()) for h in header])
-        df = spark.read.options(**CSV_OPTIONS).schema(raw).csv(paths)
+        df = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).schema(raw).csv(paths)
         parts.append(df.select(*[_typed(h, types[h]).alias(h) for h in header if h in types]))
     out = parts[0]
     for p in parts[1:]:

@@ -41,6 +41,22 @@ def test_csv_folder_binds_by_header_name(spark, scratch):
     assert len(files.scan_log_csv(spark, folder).columns) == 22
 
 
+def test_large_csv_file_is_read_by_many_tasks(spark, scratch):
+    """Quoted commas and quotes don't hinder it; a line break in a quoted field still stays in its row."""
+    lines = [f'{i},"a, ""b"" {i}"\n' for i in range(20_000)]
+    _write(os.path.join(scratch, "large.csv"), "seq,reason\n" + "".join(lines))
+    _write(os.path.join(scratch, "broken.csv"), 'seq,reason\n-1,"one\ntwo, ""three"",\nfour"\n-2,5" pipe\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        df = files.scan_log_csv(spark, scratch)
+        assert df.where("seq >= 0").rdd.getNumPartitions() > 5
+        rows = {r.seq: r.reason for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == {i: f'a, "b" {i}' for i in range(20_000)} | {-1: 'one\ntwo, "three",\nfour', -2: '5" pipe'}
+
+
 def test_csv_folder_without_files_fails(spark, scratch):
     with pytest.raises(FileNotFoundError):
         files.scan_log_csv(spark, scratch)
