@@ -14,13 +14,17 @@ of all others meets its counts in a join.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_workspace
-from .words import batches_of, hash_words, mix, text_rows
+from .words import batches_of, mix, text_rows
 
 GROUP = 8
 CLASSES = GROUP * GROUP
@@ -34,146 +38,207 @@ FREQUENT_WORDS = 1 << 17
 #: Tokens of one gradient step, and its rate.
 STEP_TOKENS = 8192
 RATE = 0.3
-_ONES = np.ones(GROUP, np.float32)
+#: Texts are read in blocks of about so many bytes, whose tokens are handled together.
+BLOCK_BYTES = 1 << 20
+#: Longer words are hashed one by one.
+LONG_WORD = 64
+#: The bits of a word's number that hold its class.
+_CLASS = np.uint64(CLASSES - 1)
 _START = np.uint64(0x5354415254)
-_COUNT = pa.schema([("word", pa.int64()), ("class", pa.int32()), ("uses", pa.int64())])
+_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+#: Hashes of the endings of two words, ``CLASSES`` standing for no word.
+_PAIRS = mix(np.arange(1, (CLASSES + 1) ** 2 + 1, dtype=np.uint64)).astype(np.int64)
+_COUNT = pa.schema([("word", pa.int64()), ("uses", pa.int64())])
 _CHANGES = pa.schema([("share", pa.int32()), ("rows", pa.binary()), ("uses", pa.binary()), ("changes", pa.binary())])
 _CHANGES_SQL = "share int, rows binary, uses binary, changes binary"
 _TEXT = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("row", pa.int64()), ("n_tokens", pa.int64()),
                    ("known", pa.int64()), ("words_log", pa.float64()), ("classes_log", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
 
-def tokens(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and classes of a text's words and its end, which is the empty word."""
-    words = [*text.lower().split(), b""]
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    # Each word's last three bytes as one number, zero before a shorter word's start.
-    letters, ends = np.frombuffer(b"   " + b" ".join(words), np.uint8), np.cumsum(sizes + 1) + 1
-    endings = np.zeros(len(words), np.uint64)
-    for back in range(3):
-        endings |= np.where(sizes > back, letters[ends - back], 0).astype(np.uint64) << np.uint64(8 * back)
-    return hash_words(words), (mix(endings) % np.uint64(CLASSES)).astype(np.int32)
+def blocks(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
+    """The batch's texts in runs of about ``BLOCK_BYTES``."""
+    block, size = [], 0
+    for text in text_rows(batch):
+        block.append(text)
+        size += len(text) + 1
+        if size >= BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
 
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of all words of the texts, with an end after each text, and the place of each text's first token.
 
-def contexts(words: np.ndarray, classes: np.ndarray, rows: int) -> np.ndarray:
-    """The three feature rows of each token, out of ``rows`` for each kind."""
-    before = np.r_[_START, _START, words[:-1]]
-    endings = np.r_[CLASSES, CLASSES, classes[:-1]].astype(np.uint64)
-    pair = mix(endings[1:] * np.uint64(CLASSES + 1) + endings[:-1] + np.uint64(1))
-    size = np.uint64(rows)
-    return np.stack([before[1:] % size, size + mix(before[:-1]) % size, np.uint64(2) * size + pair % size]).astype(np.int64)
+    A word's number is a hash whose lowest bits are its class, a hash of its last three bytes.  The end is the empty word.
+    """
+    joined = b"   " + b" ".join(texts).lower() + b"        "
+    letters = np.frombuffer(joined, np.uint8)
+    white = (letters == 32) | (letters - np.uint8(9) < 5)
+    edges = np.flatnonzero(white[1:] != white[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    sizes = ends - starts
+
+    eights = np.ndarray(len(letters) - 7, "<u8", joined, strides=(1,))
+    hashes = mix((eights[starts] & _MASKS[np.minimum(sizes, 8)]) ^ mix(sizes.astype(np.uint64)))
+    for at in range(8, LONG_WORD, 8):
+        longer = np.flatnonzero(sizes > at)
+        part = eights[starts[longer] + at] & _MASKS[np.minimum(sizes[longer] - at, 8)]
+        hashes[longer] = mix(hashes[longer] ^ part)
+    for word in np.flatnonzero(sizes > LONG_WORD):
+        hashes[word] = xxhash.xxh3_64_intdigest(joined[starts[word]:ends[word]])
+    endings = letters[ends - 1].astype(np.uint64)
+    for back in (1, 2):
+        endings |= np.where(sizes > back, letters[ends - 1 - back], 0).astype(np.uint64) << np.uint64(8 * back)
+
+    text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1) + 2
+    places = np.searchsorted(starts, text_ends) + np.arange(len(texts))
+    words, is_word = np.zeros(len(starts) + len(texts), np.uint64), np.ones(len(starts) + len(texts), bool)
+    is_word[places] = False
+    words[is_word] = (hashes & ~_CLASS) | (mix(endings) & _CLASS)
+    return words, np.r_[0, places[:-1] + 1]
+
+
+def classes_of(words: np.ndarray) -> np.ndarray:
+    return (words & _CLASS).astype(np.int64)
+
+
+def contexts(words: np.ndarray, firsts: np.ndarray, rows: int) -> np.ndarray:
+    """The three feature rows of each token, out of ``rows`` for each kind, a power of two."""
+    def shifted(values: np.ndarray, start: int) -> np.ndarray:
+        before = np.empty_like(values)
+        before[1:] = values[:-1]
+        before[firsts] = start
+        return before
+
+    before, ending = shifted(words, _START), shifted(classes_of(words), CLASSES)
+    skipped, pair = shifted(before, _START), ending * (CLASSES + 1) + shifted(ending, CLASSES)
+    last = rows - 1
+    return np.stack([(before >> np.uint64(6)).astype(np.int64) & last, rows + ((skipped >> np.uint64(32)).astype(np.int64) & last),
+                     2 * rows + (_PAIRS[pair] & last)])
 
 
 def choices(features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows of weights and the outcomes of all tokens' choices of a group, then of those within the groups."""
-    group, member = np.divmod(classes, GROUP)
-    return np.concatenate([features * CHOICES, features * CHOICES + 1 + group], axis=1), np.concatenate([group, member])
+    group, member = classes // GROUP, classes % GROUP
+    first = features * CHOICES
+    return np.concatenate([first, first + (1 + group)], axis=1), np.concatenate([group, member])
 
 
-def _odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Logarithms of the outcomes' odds for each choice, at most 0."""
-    odds = np.take(weights, rows[0], axis=0)
-    odds += np.take(weights, rows[1], axis=0)
-    odds += np.take(weights, rows[2], axis=0)
-    odds += np.take(bias, rows[0] % CHOICES, axis=0)
-    odds -= odds.max(axis=1, keepdims=True)
-    return odds
+def _odds(weights: list[np.ndarray], places: np.ndarray, bias: np.ndarray, tokens: int, outcomes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The odds of each outcome (down) for each choice (across), and the logarithm of the chosen outcome's odds.
 
-
-def log_likelihood(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> float:
-    """The sum of the log10 probabilities of the tokens' classes."""
+    ``places`` has the rows of weights of each kind; the first ``tokens`` choices are of groups.
+    """
+    logs = np.take(weights[0], places[0], axis=0)
+    for kind in (1, 2):
+        logs += np.take(weights[kind], places[kind], axis=0)
+    logs[:tokens] += bias[0]
+    logs[tokens:] += np.take(bias, 1 + outcomes[:tokens], axis=0)
+    if max(logs.max(), -logs.min()) > 60:  # Their exponentials might leave single precision.
+        logs -= logs.max(axis=1, keepdims=True)
+    chosen = logs.ravel()[np.arange(0, logs.size, GROUP) + outcomes]
+    return np.exp(logs.T, order="C"), chosen
+
+
+def log_likelihoods(weights: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The log10 probability of each token's class."""
     rows, outcomes = choices(features, classes)
-    odds = _odds(weights, bias, rows)
-    chosen = odds[np.arange(len(outcomes)), outcomes].astype(np.float64)
-    return float((chosen - np.log(np.exp(odds, out=odds) @ _ONES)).sum() / np.log(10))
+    odds, chosen = _odds([weights] * 3, rows, bias, len(classes), outcomes)
+    logs = (chosen - np.log(odds.sum(axis=0))).astype(np.float64)
+    return (logs[:len(classes)] + logs[len(classes):]) / np.log(10)
 
 
 def distinct_rows(rows: np.ndarray, scratch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows and the place of each row among them, without sorting; ``scratch`` has a cell for any row."""
     each = np.arange(len(rows), dtype=np.int32)
     scratch[rows] = each
-    last = scratch[rows]
+    last = np.take(scratch, rows)
     chosen = np.flatnonzero(last == each)
     each[chosen] = np.arange(len(chosen), dtype=np.int32)
-    return rows[chosen], each[last]
+    return np.take(rows, chosen), np.take(each, last).astype(np.int64)
 
 
-def descend(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray, scratch: np.ndarray) -> None:
-    """One adaptive gradient step for the likelihood of some tokens' classes."""
+def descend(table: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray, uses: np.ndarray, scratch: np.ndarray) -> None:
+    """One adaptive gradient step for the likelihood of some tokens' classes.
+
+    Each row of ``table`` has the weights of ``GROUP`` outcomes and then the sums of their squared slopes.  It is read and
+    written once in a step, whatever the number of tokens that use it.  ``uses`` counts the uses of each row.
+    """
     rows, outcomes = choices(features, classes)
-    slope = _odds(weights, bias, rows)
-    np.exp(slope, out=slope)
-    slope *= (1 / (slope @ _ONES))[:, None]
-    slope[np.arange(len(outcomes)), outcomes] -= 1
-    slope = slope.astype(np.float64).ravel()
-    each = np.arange(GROUP)
-    for kind in rows:
-        distinct, place = distinct_rows(kind, scratch)
-        # One count over (row, outcome) places is many times faster than sorting and summing runs.
-        places = (place.astype(np.int64) * GROUP)[:, None] + each
-        total = np.bincount(places.ravel(), slope, len(distinct) * GROUP).astype(np.float32).reshape(-1, GROUP)
-        sums = squares[distinct] + total * total
-        squares[distinct] = sums
+    parts = np.split(table, 3)
+    rows -= np.arange(3)[:, None] * len(parts[0])
+    distinct, places = zip(*(distinct_rows(kind, scratch) for kind in rows), strict=True)
+    held = [np.take(part, kind, axis=0) for part, kind in zip(parts, distinct, strict=True)]
+    odds, _ = _odds([kind[:, :GROUP].copy() for kind in held], places, bias, len(classes), outcomes)
+    odds /= odds.sum(axis=0)
+    odds.ravel()[outcomes * len(outcomes) + np.arange(len(outcomes))] -= 1
+    slopes = odds.astype(np.float64)
+    for part, used, kind, place, values in zip(parts, np.split(uses, 3), distinct, places, held, strict=True):
+        total = np.array([np.bincount(place, slope, len(kind)) for slope in slopes], np.float32).T.copy()
+        squares = total * total
+        squares += values[:, GROUP:]
+        values[:, GROUP:] = squares
+        squares += np.float32(1)
         total *= np.float32(RATE)
-        total /= np.sqrt(sums + np.float32(1))
-        weights[distinct] -= total
+        total /= np.sqrt(squares, out=squares)
+        values[:, :GROUP] -= total
+        # As single items, rows are written several times faster.
+        item = f"V{values.itemsize * values.shape[1]}"
+        part.view(item)[:, 0][kind] = values.view(item)[:, 0]
+        used[kind] += np.bincount(place)
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    words, classes, uses = (np.concatenate(columns) for columns in zip(*parts, strict=True))
-    distinct, first, place = np.unique(words, return_index=True, return_inverse=True)
-    return [(distinct, classes[first], np.bincount(place, uses).astype(np.int64))]
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("uses", "sum")]).rename_columns(_COUNT.names)
 
 
 def _count_words(batches):
-    parts: list[tuple] = []
+    parts, size = [], 0
     for batch in batches:
-        for text in text_rows(batch):
-            words, classes = tokens(text)
-            parts.append((words, classes, np.ones(len(words))))
-        if parts:
-            parts = _merged(parts)
-        if parts and len(parts[0][0]) > 2_000_000:
-            yield from _count_rows(parts)
-            parts = []
+        for block in blocks(batch):
+            counts = pc.value_counts(pa.array(tokens(block)[0].view(np.int64)))
+            parts.append(pa.Table.from_arrays(counts.flatten(), schema=_COUNT))
+            size += len(counts)
+            if size > 2_000_000:
+                parts = [_summed(parts)]
+                size = len(parts[0])
+                if size > 1_000_000:
+                    yield from parts[0].to_batches()
+                    parts, size = [], 0
     if parts:
-        yield from _count_rows(parts)
-
-
-def _count_rows(parts):
-    (words, classes, uses), = parts
-    yield from batches_of(_COUNT, [{"word": words.view(np.int64), "class": classes, "uses": uses}])
+        yield from _summed(parts).to_batches()
 
 
 def _train(start, shares: int):
     def train(batches):
-        weights, bias = start.value[0].astype(np.float32), start.value[1]
-        squares, uses, waiting, size = np.zeros_like(weights), np.zeros(len(weights), np.int64), [], 0
-        scratch, features_of_a_kind = np.zeros(len(weights), np.int32), len(weights) // CHOICES // 3
+        first, bias = start.value
+        table = np.empty((len(first), 2 * GROUP), np.float32)
+        table[:, :GROUP], table[:, GROUP:] = first, 0
+        uses, scratch = np.zeros(len(table), np.int32), np.zeros(len(table) // 3, np.int32)
+        features, classes = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
 
-        def step():
-            features = np.concatenate([part for part, _ in waiting], axis=1)
-            classes = np.concatenate([part for _, part in waiting])
-            np.add.at(uses, choices(features, classes)[0].ravel(), 1)
-            for at in range(0, len(classes), STEP_TOKENS):
-                descend(weights, squares, bias, features[:, at:at + STEP_TOKENS], classes[at:at + STEP_TOKENS], scratch)
+        def step(part: slice) -> None:
+            descend(table, bias, features[:, part], classes[part], uses, scratch)
 
         for batch in batches:
-            for text in text_rows(batch):
-                words, classes = tokens(text)
-                waiting.append((contexts(words, classes, features_of_a_kind), classes))
-                size += len(classes)
-                if size >= STEP_TOKENS:
-                    step()
-                    waiting, size = [], 0
-        if waiting:
-            step()
-        weights -= start.value[0]
-        for share in range(shares):
-            places = np.flatnonzero(uses[share::shares])
-            rows = share + shares * places
-            if len(rows):
-                yield from batches_of(_CHANGES, [_packed(share, places, uses[rows], weights[rows])])
+            for block in blocks(batch):
+                words, firsts = tokens(block)
+                features = np.concatenate([features, contexts(words, firsts, len(table) // CHOICES // 3)], axis=1)
+                classes = np.concatenate([classes, classes_of(words)])
+                whole = len(classes) // STEP_TOKENS * STEP_TOKENS
+                for at in range(0, whole, STEP_TOKENS):
+                    step(slice(at, at + STEP_TOKENS))
+                features, classes = features[:, whole:], classes[whole:]
+        if len(classes):
+            step(slice(None))
+        rows = np.flatnonzero(uses)
+        rows = rows[np.argsort(rows % shares, kind="stable")]
+        for part in np.split(rows, np.flatnonzero(np.diff(rows % shares)) + 1):
+            if len(part):
+                changes = np.take(table, part, axis=0)[:, :GROUP] - np.take(first, part, axis=0)
+                yield from batches_of(_CHANGES, [_packed(part[0] % shares, part // shares, uses[part], changes)])
     return train
 
 
@@ -234,21 +299,24 @@ def _score(model):
         weights, bias, class_size, frequent, logs = model.value
         weights = weights.astype(np.float32)
         for batch in batches:
-            out: dict[str, list] = {name: [] for name in _TEXT.names[3:]}
-            for text in text_rows(batch):
-                words, classes = tokens(text)
-                features, likely = contexts(words, classes, len(weights) // CHOICES // 3), 0.0
+            done = 0
+            for block in blocks(batch):
+                words, firsts = tokens(block)
+                classes, features = classes_of(words), contexts(words, firsts, len(weights) // CHOICES // 3)
+                likely = -class_size[classes]
                 for at in range(0, len(words), STEP_TOKENS):
                     part = slice(at, at + STEP_TOKENS)
-                    likely += log_likelihood(weights, bias, features[:, part], classes[part])
+                    likely[part] += log_likelihoods(weights, bias, features[:, part], classes[part])
                 place = np.minimum(np.searchsorted(frequent, words), max(0, len(frequent) - 1))
                 found = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
-                out["n_tokens"].append(len(words))
-                out["known"].append(int(found.sum()))
-                out["words_log"].append(float(logs[place[found]].sum()))
-                out["classes_log"].append(likely - float(class_size[classes].sum()))
-                out["rare"].append(words[~found].view(np.int64))
-            yield from batches_of(_TEXT, [{name: batch.column(name) for name in _TEXT.names[:3]} | out])
+                words_log = np.zeros(len(words))
+                words_log[found] = logs[place[found]]
+                n_tokens, known = np.diff(firsts, append=len(words)), np.add.reduceat(found.astype(np.int64), firsts)
+                rare = pa.ListArray.from_arrays(np.r_[0, np.cumsum(n_tokens - known)].astype(np.int32), words[~found].view(np.int64))
+                yield from batches_of(_TEXT, [{name: batch.column(name).slice(done, len(block)) for name in _TEXT.names[:3]} | {
+                    "n_tokens": n_tokens, "known": known, "words_log": np.add.reduceat(words_log, firsts),
+                    "classes_log": np.add.reduceat(likely, firsts), "rare": rare}])
+                done += len(block)
     return score
 
 
@@ -264,12 +332,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     keyed = docs.select("doc_id", held_out.alias("held_out"), F.xxhash64("doc_id", "text").alias("row"), "text")
     training = keyed.where("NOT held_out").select("text")
     folder = new_workspace(spark, "language-model")
-    (training.mapInArrow(_count_words, "word long, class int, uses long")
-     .groupBy("word").agg(F.first("class").alias("class"), F.sum("uses").alias("uses")).write.parquet(f"{folder}/words"))
+    (training.mapInArrow(_count_words, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+     .write.parquet(f"{folder}/words"))
     words = spark.read.parquet(f"{folder}/words")
 
     sizes = np.zeros((2, CLASSES))
-    for row in words.groupBy("class").agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).collect():
+    for row in words.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class")).agg(F.sum("uses").alias("uses"), F.count("*").alias("words")).collect():
         sizes[:, row["class"]] = row.uses, row.words
     n, v = sizes.sum(axis=1)
     shares = ((sizes[0] + 1) / (n + CLASSES)).reshape(GROUP, GROUP)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hexcast.llm import decontamination, queries
 from hexcast.llm.decontamination import drop_contaminated, find_benchmark_items
-from hexcast.llm.language_model import score_texts
+from hexcast.llm.language_model import LONG_WORD, score_texts, tokens
 from hexcast.llm.page_text import extract_text
 from hexcast.llm.toxicity import Grammar, learn_grammar, score_toxicity
 from tests.helpers import data_root
@@ -100,6 +100,17 @@ def test_contexts_of_one_source_are_learned_beside_others(spark):
     assert (score - base) / tokens > 1
 
 
+def test_texts_are_split_into_words_together():
+    """Words of all lengths, some of which differ in their last letter, or in a byte of zero, alone."""
+    words = [b"a" * size + last for size in range(LONG_WORD + 9) for last in (b"b", b"c", b"\0", b"")]
+    texts = [b"", b" \t", b"\n".join(words), b"The THE\x0bthe ", "É é".encode(), b" ".join(reversed(words)) + b"\r"]
+    want = [[*text.lower().split(), b""] for text in texts]
+    numbers, firsts = tokens(texts)
+    assert firsts.tolist() == [sum(map(len, want[:i])) for i in range(len(texts))]
+    pairs = set(zip([word for text in want for word in text], numbers.tolist(), strict=True))
+    assert len(pairs) == len({word for word, _ in pairs}) == len({number for _, number in pairs})
+
+
 def test_page_text(spark):
     pages = [(1, "<nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><p>One\n two<p>Three</article><footer>Imprint</footer>", "A & B\nOne two\nThree"),
              (2, None, ""), (3, "", ""), (4, "<script>var a = '<p>no</p>'</script>", ""), (5, "plain text", "plain text"),
