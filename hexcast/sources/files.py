@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import csv
+import functools
 import io
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.jsontext import json_object
 from ..functions.periods import parse_time
 from ..operators.tasks import TASK_COLUMNS, decode_payloads
 from ..schemas import SNAPSHOT_COLUMNS, SNAPSHOTS, SURGE_LOG
 from ..session import use_utc
+from .jsonarray import array_elements
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -138,18 +139,24 @@ def read_task_file(spark: SparkSession, path: str) -> DataFrame:
     """A task file: one JSON array of task payloads, decoded in file order (position from 0).
 
     Any element that fails to decode, or a file that is not a JSON array, fails the load.
-    A JSON array is one document, so each file is parsed by one task.
+    A large file is read by many tasks, however its lines are broken.  In a folder, each file is an array of its own.
     """
     use_utc(spark)
-    text = spark.read.text(path, wholetext=True)
-    # Inside an object, so that text after the array and strings for tasks are told from whole ones.
-    document = json_object(F.concat(F.lit('{"tasks":'), F.col("value"), F.lit("}")))
-    arr = text.select(F.from_json(document, "tasks array<string>")["tasks"].alias("_a"))
-    if arr.where(F.col("_a").isNull()).take(1):
+    fs, place = _fs(spark, path)
+    paths = list_files(spark, path, "[^._]*") if fs.exists(place) and fs.isDirectory(place) else [path]
+    tasks = [_read_task_array(spark, p) for p in paths]
+    if not tasks:
+        raise ValueError(f"no task file in {path}")
+    return functools.reduce(DataFrame.unionByName, tasks)
+
+
+def _read_task_array(spark: SparkSession, path: str) -> DataFrame:
+    elements = array_elements(spark, path)
+    if elements is None:
         raise ValueError(f"task file is not a JSON array: {path}")
-    items = arr.select(F.posexplode("_a").alias("position", "body"))
-    decoded = decode_payloads(items).checkpoint(eager=True)
+    inner, edges = elements
+    decoded = decode_payloads(inner).unionByName(decode_payloads(edges)).checkpoint(eager=True)
     bad = decoded.where(~F.col("valid")).select("position").take(1)
     if bad:
         raise ValueError(f"task at position {bad[0].position} of {path} does not decode")
-    return decoded.select(F.col("position").cast("bigint"), *TASK_COLUMNS)
+    return decoded.select("position", *TASK_COLUMNS)

@@ -1,6 +1,7 @@
 """File sources on small inputs built here (all rows are made up for the tests)."""
 
 import datetime as dt
+import gzip
 import json
 import math
 import os
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hexcast.sources import files
+from hexcast.sources import files, jsonarray
 
 UTC = dt.timezone.utc
 
@@ -93,3 +94,39 @@ def test_task_file_in_order(spark, scratch):
     assert got[1].period_start == dt.datetime(2026, 3, 2, 0, 0)
     assert got[1].collect_end == dt.datetime(2026, 3, 2, 0, 5, 30)
     assert (got[0].collect_end, got[1].pc_weight, got[1].ar_weight) == (dt.datetime(2026, 3, 2, 0, 7, 30), 1.5, 1.0)
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_large_task_file_is_read_by_many_tasks(spark, scratch, indent):
+    path = os.path.join(scratch, "tasks.json")
+    # Made-up payloads whose notes look like the array's own marks.
+    notes = ["", "}, {", '"}]', "\\", '\\"{[', "é}\n", "]" * 90]
+    period = {"from": "2026-03-02T00:00:00Z", "to": "2026-03-02T00:07:30Z"}
+    tasks = [{"hexagon": i, "service_type": 1, "note": notes[i % 7], "period": period, "more": [{}, [i]]} for i in range(60)]
+    text = json.dumps(tasks, indent=indent, ensure_ascii=False)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    try:
+        _write(path, text)
+        assert jsonarray._pieces(spark, path, False).rdd.getNumPartitions() > 5
+        got = files.read_task_file(spark, path).orderBy("position").collect()
+        assert [(r.position, r.hexagon) for r in got] == [(i, i) for i in range(60)]
+        for broken in (text + "}", text + "]", text[:-1], text[1:], text.replace("}, {", "} {", 1) if indent is None else text + "x"):
+            _write(path, broken)
+            with pytest.raises(ValueError):
+                files.read_task_file(spark, path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_small_and_packed_task_files(spark, scratch):
+    task = '{"hexagon": 1, "service_type": 1, "period": {"from": "2026-03-02T00:00:00Z", "to": "2026-03-02T00:07:30Z"}}'
+    for name, text, rows in (("none", " [ ]\n", 0), ("one", f"[{task}]", 1), ("two", f"\n[{task}\n,{task}] ", 2)):
+        _write(os.path.join(scratch, name), text)
+        with gzip.open(os.path.join(scratch, f"{name}.gz"), "wt") as out:
+            out.write(text)
+        for path in (name, f"{name}.gz"):
+            assert files.read_task_file(spark, os.path.join(scratch, path)).count() == rows
+    for text in ("", "[", "{}", f"[{task},]", f"[{task}] 1", f"[1, {task}]", f"[{task}, null]", f"{task}", f"[[{task}]]"):
+        _write(os.path.join(scratch, "bad"), text)
+        with pytest.raises(ValueError):
+            files.read_task_file(spark, os.path.join(scratch, "bad"))
