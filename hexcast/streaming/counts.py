@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.periods import period_start
@@ -66,7 +65,7 @@ def stream_period_counts(spark: SparkSession, members: DataFrame, sink_path: str
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = add_first_seen(spark, batch, batch_id, f"{sink_path}_members")
-        increments = (batch.groupBy(*KEY).agg(
+        increments = (dealt_groups(batch, KEY).agg(
             *[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k) for k in COUNTER_KINDS])
             .withColumn("period_date", F.to_date("period_start")))
         increments.write.mode("overwrite").partitionBy("period_date").parquet(
@@ -81,20 +80,25 @@ MEMBERS_SCHEMA = ("period_start timestamp, hexagon bigint, service int, kind str
                   "period_date date")
 
 
+def dealt_groups(rows: DataFrame, keys: list[str]) -> GroupedData:
+    """Groups of rows that are dealt out by key first.
+
+    Few rows share a key here, so grouping them before the shuffle would hold nearly all rows of a part of a file in one
+    task, and a part of a well-packed file has tens of millions.
+    """
+    return rows.repartition(*keys).groupBy(*keys)
+
+
 def add_first_seen(spark: SparkSession, batch: DataFrame, batch_id: int, members_path: str) -> DataFrame:
     """The members that no earlier micro-batch has seen, stored under this one's id (again on a replay)."""
     keys = [*KEY, "kind", "member"]
-    new = batch.select(*keys).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        dates = [row.d for row in new.select(F.to_date("period_start").alias("d")).distinct().collect()]
-        known = read_or_empty(spark, members_path, MEMBERS_SCHEMA).where(
-            (F.col("batch_id") < batch_id) & F.col("period_date").isin(dates))
-        first = (new.withColumn("_known", F.lit(False)).unionByName(known.select(*keys, F.lit(True).alias("_known")))
-                 .groupBy(*keys).agg(F.bool_or("_known").alias("_known")).where("NOT _known").drop("_known"))
-        (first.withColumn("period_date", F.to_date("period_start"))
-         .write.mode("overwrite").partitionBy("period_date").parquet(f"{members_path}/batch_id={batch_id}"))
-    finally:
-        new.unpersist()
+    dates = [row.d for row in batch.select(F.to_date("period_start").alias("d")).distinct().collect()]
+    known = read_or_empty(spark, members_path, MEMBERS_SCHEMA).where(
+        (F.col("batch_id") < batch_id) & F.col("period_date").isin(dates))
+    rows = batch.select(*keys, F.lit(False).alias("_known")).unionByName(known.select(*keys, F.lit(True).alias("_known")))
+    first = dealt_groups(rows, keys).agg(F.bool_or("_known").alias("_known")).where("NOT _known").drop("_known")
+    (first.withColumn("period_date", F.to_date("period_start"))
+     .write.mode("overwrite").partitionBy("period_date").parquet(f"{members_path}/batch_id={batch_id}"))
     return spark.read.schema(MEMBERS_SCHEMA).parquet(members_path).where(F.col("batch_id") == batch_id)
 
 
@@ -137,7 +141,7 @@ def emit_closed_periods(spark: SparkSession, batch: DataFrame, batch_id: int, si
         if lo is not None:
             window = window & (F.col("period_start") > F.lit(lo))
             dates = dates & (F.col("period_date") >= F.lit(lo.date()))
-        closed = (log.where(dates & window).groupBy(*KEY)
+        closed = (dealt_groups(log.where(dates & window), KEY)
                   .agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTER_KINDS]))
         closed.write.mode("overwrite").parquet(f"{sink_path}_closed/batch_id={batch_id}")
     progress.write.mode("overwrite").parquet(f"{progress_path}/batch_id={batch_id}")
@@ -147,7 +151,7 @@ def period_counts_from_increments(spark: SparkSession, sink_path: str) -> DataFr
     """Current counts from an increments log: the sum of every micro-batch's increments."""
     schema = ("period_start timestamp, hexagon bigint, service int, "
               + ", ".join(f"{k} bigint" for k in COUNTER_KINDS) + ", period_date date, batch_id bigint")
-    return read_or_empty(spark, sink_path, schema).groupBy(*KEY).agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTER_KINDS])
+    return dealt_groups(read_or_empty(spark, sink_path, schema), KEY).agg(*[F.sum(k).cast("bigint").alias(k) for k in COUNTER_KINDS])
 
 
 def approx_period_counts(members: DataFrame, seconds: int = 450, method: str = "hash",

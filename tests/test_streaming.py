@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -229,3 +230,14 @@ def test_period_counts_keep_no_stream_state(spark, sf01, scratch):
     from hexcast.operators.signals import distinct_member_counts
     want = distinct_member_counts(spark.read.parquet(os.path.join(sf01, "counter_members.parquet")))
     assert_same(got.toPandas(), want.select(*got.columns).toPandas(), ["period_start", "hexagon", "service"])
+
+
+def test_period_counts_are_grouped_after_the_shuffle(spark, scratch):
+    start = dt.datetime(2026, 3, 2)
+    rows = [(start, 7, 1, 2, 0, 1, 0, start.date(), batch) for batch in (0, 1)]
+    spark.createDataFrame(rows, "period_start timestamp, hexagon bigint, service int, requests bigint, accepts bigint, "
+                          "ride_requests bigint, get_prices bigint, period_date date, batch_id bigint").write.parquet(f"{scratch}/counts")
+    got = counts.period_counts_from_increments(spark, f"{scratch}/counts")
+    plan = got._jdf.queryExecution().sparkPlan().toString() + got._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[1]
+    assert [tuple(row)[1:] for row in got.collect()] == [(7, 1, 4, 0, 2, 0)]
