@@ -159,4 +159,4 @@ def _read_task_array(spark: SparkSession, path: str) -> DataFrame:
     bad = decoded.where(~F.col("valid")).select("position").take(1)
     if bad:
         raise ValueError(f"task at position {bad[0].position} of {path} does not decode")
-    return decoded.select("position", *TASK_COLUMNS)
+    return decoded.select("position", *TASK_COLUMNS).orderBy("position")
