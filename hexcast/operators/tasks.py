@@ -9,13 +9,13 @@ that the tasks use, mostly one, and a hot cell is spread over all its bins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.jsontext import json_object
 from ..functions.numeric import nan_or_null_to_zero, strict_double, strict_int, strict_long
 from ..functions.periods import iso_utc, parse_time, shift_back
-from .signals import proxy_counts, service_types_with_category
+from .signals import COUNTER_KINDS, proxy_counts
 
 TASK_COLUMNS = ["hexagon", "service_type", "city_id", "period_start", "period_end",
                 "collect_end", "pc_weight", "ar_weight"]
@@ -165,37 +165,42 @@ def task_counter_join(tasks: DataFrame, members: DataFrame, catalog: DataFrame,
     """The four distinct-member counts of each task's cell, service and exact period.
 
     requests, accepts and ride_requests match the task's service type; get_prices matches the
-    type's service category (the type itself when the catalog does not list it).  Members of
-    one (cell, bin) are spread over ``salt`` join keys by a hash of the member, and each task
-    row is repeated per salt, so a hot cell's bin never lands in a single task.  A ``window``
-    (see ``time_window``) bounds the members scan so Parquet row groups outside it are skipped,
-    which matters when tasks arrive in small batches.
+    type's service category (the type itself when the catalog does not list it).  Each period is
+    counted once, however many tasks ask for it.  A member counts where it was first added inside
+    the period, that is, where its previous addition lies before the period's start; so counts
+    add up over bins and no list of matched members is kept.  Members of one (cell, bin) are
+    spread over ``salt`` join keys by a hash of the member, and each period is repeated per salt,
+    so a hot cell's bin never lands in a single task.  A ``window`` (see ``time_window``) bounds
+    the members scan so Parquet row groups outside it are skipped, which matters when tasks
+    arrive in small batches.
     """
     if window is not None:
         members = members.where((F.col("event_time") >= F.lit(window[0]))
                                 & (F.col("event_time") < F.lit(window[1])))
-    types = service_types_with_category(catalog, tasks.select("service_type").distinct())
-    t = tasks.join(types, "service_type", "left")
-    keyed = t.select("msg_id", "hexagon", "period_start", "period_end",
-                     F.explode(F.array(
-                         F.struct(F.lit("ar").alias("grp"), F.col("service_type").alias("service")),
-                         F.struct(F.lit("gp").alias("grp"), F.col("service_category").alias("service")))).alias("k"),
+    period = ["hexagon", "service_type", "period_start", "period_end"]
+    listed = F.broadcast(catalog.select("service_type", "service_category").distinct())
+    keyed = (tasks.select(*period).distinct().join(listed, "service_type", "left")
+             .select(*period, F.explode(F.array(
+                 F.struct(F.lit("ar").alias("grp"), F.col("service_type").alias("service")),
+                 F.struct(F.lit("gp").alias("grp"),
+                          F.coalesce("service_category", "service_type").alias("service")))).alias("k"))
+             .select(*period, "k.grp", "k.service",
                      F.explode(_bins(F.col("period_start"), F.col("period_end"))).alias("bin"))
-    keyed = keyed.select("msg_id", "hexagon", "period_start", "period_end",
-                         F.col("k.grp").alias("grp"), F.col("k.service").alias("service"), "bin",
-                         _salts(salt))
-    m = (members.where(F.col("kind").isin("requests", "accepts", "ride_requests", "get_prices"))
+             .select("*", _salts(salt)))
+    additions = Window.partitionBy("hexagon", "service", "kind", "member").orderBy("event_time")
+    m = (members.where(F.col("kind").isin(*COUNTER_KINDS))
          .select("hexagon", "service", "kind", "member", "event_time",
+                 F.lag("event_time").over(additions).alias("previous_time"))
+         .select("hexagon", "service", "kind", "event_time", "previous_time",
                  F.when(F.col("kind") == "get_prices", F.lit("gp")).otherwise(F.lit("ar")).alias("grp"),
                  F.explode(_bins_of(F.col("event_time"), _levels(tasks))).alias("bin"),
                  F.pmod(F.xxhash64("member"), F.lit(max(1, salt))).cast("int").alias("salt")))
-    matched = (m.join(keyed, ["hexagon", "service", "grp", "bin", "salt"])
-               .where((F.col("event_time") >= F.col("period_start")) & (F.col("event_time") < F.col("period_end")))
-               .select("msg_id", "kind", "member").distinct())
-    counts = matched.groupBy("msg_id").agg(
-        *[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k)
-          for k in ("requests", "accepts", "ride_requests", "get_prices")])
-    out = tasks.join(counts, "msg_id", "left")
+    first_inside = ((F.col("event_time") >= F.col("period_start")) & (F.col("event_time") < F.col("period_end"))
+                    & (F.col("previous_time").isNull() | (F.col("previous_time") < F.col("period_start"))))
+    counts = (m.join(keyed, ["hexagon", "service", "grp", "bin", "salt"]).where(first_inside)
+              .groupBy(*period)
+              .agg(*[F.count(F.when(F.col("kind") == k, F.lit(1))).alias(k) for k in COUNTER_KINDS]))
+    out = tasks.join(counts, period, "left")
     return out.select("msg_id", "hexagon", "service_type", "period_start",
                       *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k)
                         for k in ("requests", "accepts", "ride_requests", "get_prices")])

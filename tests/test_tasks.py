@@ -93,6 +93,34 @@ def test_counter_join_brute_force(spark, request, where):
     assert_same(got, want, ["msg_id"])
 
 
+def test_counter_join_keeps_no_list_of_matches(spark):
+    from hexcast.operators import tasks as tk
+    start = dt.datetime(2026, 3, 2)
+
+    def at(seconds):
+        return start + dt.timedelta(seconds=seconds)
+
+    # made-up members, some added again in the same period, the next bin or later
+    additions = [("a", 10), ("a", 10), ("a", 440), ("a", 460), ("b", 300), ("b", 900), ("c", 899)]
+    members = spark.createDataFrame(
+        [(7, service, kind, member, at(seconds)) for member, seconds in additions
+         for service, kind in ((4, "requests"), (1, "get_prices"), (4, "get_prices"))],
+        "hexagon long, service int, kind string, member string, event_time timestamp")
+    periods = [(0, 450), (0, 450), (200, 650), (450, 900), (11, 440), (0, 901), (901, 1000)]
+    tasks = spark.createDataFrame([(i, 7, 4, at(lo), at(hi)) for i, (lo, hi) in enumerate(periods)],
+                                  "msg_id long, hexagon long, service_type int, period_start timestamp, period_end timestamp")
+    catalog = spark.createDataFrame([(4, 1)], "service_type int, service_category int")
+    counted = tk.task_counter_join(tasks, members, catalog)
+    want = {i: len({m for m, t in additions if lo <= t < hi}) for i, (lo, hi) in enumerate(periods)}
+    rows = counted.collect()
+    assert {row.msg_id: row.requests for row in rows} == want
+    assert {row.msg_id: row.get_prices for row in rows} == want
+    # Grouping matches by member would hold one row per task and member.
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    groupings = [line for line in plan.split("\n") if "Aggregate(keys=" in line]
+    assert groupings and not [line for line in groupings if "member#" in line.split("functions=")[0]]
+
+
 @pytest.mark.parametrize("where", ["sf01", "odd"])
 def test_interval_join_brute_force(spark, request, where):
     import duckdb
